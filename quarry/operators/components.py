@@ -1,0 +1,41 @@
+"""Connected components of a membership graph, by distributed label propagation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.session import ensure_checkpoint_dir
+
+
+def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 100) -> DataFrame:
+    """``(node, component)`` where component is the smallest node id linked to it.
+
+    Two nodes are linked when they share a group; links are followed
+    transitively.  Each round gives every group the smallest label of its
+    members and every node the smallest label of its groups, until no label
+    changes.  Rounds aggregate with map-side combining, so a group holding a
+    large share of the nodes is reduced before it is shuffled, and each
+    round's labels are checkpointed to the shared folder, which keeps the
+    lineage short and lets a lost executor recover from the last round.
+    """
+    ensure_checkpoint_dir(memberships.sparkSession)
+    edges = memberships.select(F.col(node).alias("_node"), F.col(group).alias("_group")).distinct()
+    edges = edges.checkpoint(eager=True)
+    labels = edges.select("_node").distinct().withColumn("_label", F.col("_node"))
+    for _ in range(max_iterations):
+        group_labels = edges.join(labels, "_node").groupBy("_group").agg(F.min("_label").alias("_glabel"))
+        new_labels = (
+            edges.join(group_labels, "_group").groupBy("_node").agg(F.min("_glabel").alias("_label"))
+            .checkpoint(eager=True)
+        )
+        changed = (
+            new_labels.join(labels.withColumnRenamed("_label", "_old"), "_node")
+            .where(F.col("_label") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
+        labels = new_labels
+        if changed == 0:
+            return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
