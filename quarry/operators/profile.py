@@ -427,7 +427,7 @@ def profile_alerts(df: DataFrame, share: float = 0.95, high_cardinality: float =
                   F.count(c).alias(f"_nn{i}")]
         if isinstance(f.dataType, StringType):
             is_date = well_formed_month(c) | (
-                F.coalesce(c.rlike(ISO_DATE), F.lit(False)) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+                F.coalesce(c.rlike(ISO_DATE), F.lit(False)) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
             )
             exprs += [F.count_if(F.trim(c).rlike(DECIMAL_NUMBER)).alias(f"_num{i}"),
                       F.count_if(is_date).alias(f"_date{i}")]

@@ -28,6 +28,8 @@ from quarry.plans.resale import (
 )
 from quarry.sources.extracts import read_extract, source_fingerprint
 from quarry.sources.lake import fingerprint
+from quarry.streaming import feed
+from quarry.streaming.feed import FeedJob
 
 AS_OF = dt.date(2026, 7, 17)
 TEXT_COLUMNS = ["month", "town", "flat_type", "block", "street_name", "storey_range", "flat_model"]
@@ -680,3 +682,38 @@ def sale_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
         RECORD_ID, F.col("component").alias("cluster_id"), "cluster_size"
     )
 
+
+
+# ================================================================ delivery feed
+
+
+def _feed_job(spark: SparkSession, source_dir: str) -> FeedJob:
+    """Checkpoints and sinks of the feed jobs for ``source_dir``, under the shared folder."""
+    srcs = ResaleSources.in_folder(source_dir)
+    cur = _cur(spark, source_dir)
+    return FeedJob(spark, srcs.feed, srcs.domain_values, f"{cur.lake.root}/feed")
+
+
+def feed_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed read as a stream with re-delivered messages dropped."""
+    return feed.dedup_feed(_feed_job(spark, source_dir))
+
+
+def feed_validate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct feed messages passing the rules with the owner's domains; failures quarantined."""
+    return feed.validate_feed(_feed_job(spark, source_dir))
+
+
+def feed_monthly_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid feed messages per month, on time versus late (late ones also to a side sink)."""
+    return feed.monthly_counts(_feed_job(spark, source_dir))
+
+
+def feed_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid feed sales merged into a keyed table, the best message per sale key."""
+    return feed.upsert_sales(_feed_job(spark, source_dir))
+
+
+def feed_outlier_flags_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid feed prices flagged against the fences of published 2016 sales per flat type."""
+    return feed.outlier_flags(_feed_job(spark, source_dir), _cur(spark, source_dir).hashed())

@@ -161,16 +161,20 @@ class Lake:
         )
         rows = self.spark.read.schema(df.schema).parquet(data_dir).count()
         record = {
-            "zone": zone,
             "data_dir": data_dir,
             "fingerprint": fp,
             "partition_by": list(partition_by),
             "schema": df.select(*columns).schema.json(),
             "rows": rows,
-            "committed_at_ns": time.time_ns(),
         }
+        return self.commit_record(zone, record)
+
+    def commit_record(self, zone: str, record: dict) -> Commit:
+        """Make ``record`` (data_dir, fingerprint, partition_by, schema, rows) the zone's newest commit."""
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        body = dict(record, zone=zone, committed_at_ns=time.time_ns())
         self.files.write_text_atomically(
-            f"{self.zone_dir(zone)}/{COMMITS}/{run}.json", json.dumps(record, sort_keys=True)
+            f"{self.zone_dir(zone)}/{COMMITS}/{run}.json", json.dumps(body, sort_keys=True)
         )
         return self.latest(zone)
 
