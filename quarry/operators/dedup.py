@@ -1,19 +1,21 @@
 """Deterministic deduplication and key-multiplicity audits.
 
 Keys are compared null-safe (null equals null) and NaN equals NaN, which is
-what Spark's grouping does.  Every operator here aggregates first: partial
-(map-side) aggregation collapses a hot key on each mapper before the shuffle,
-so a key holding a large share of the rows never lands whole in one task.
-Rows are then matched back on a key struct, which joins null-safe, and
-adaptive execution splits a skewed join partition when one key is hot.
+what Spark's grouping and window partitioning do.  Every operator here
+reduces before it shuffles: counts use partial (map-side) aggregation, and
+the keep-the-best dedup uses ``row_number() = 1``, which Spark plans with a
+partial window group limit so each map task forwards at most one candidate
+per key.  A key holding a large share of the rows therefore never lands
+whole in one task.  Rows are matched back on a key struct, which joins
+null-safe, and adaptive execution splits a skewed join partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import best_first
+from quarry.functions import usable_number
 from quarry.operators.validate import Split
 
 KEY = "_key"
@@ -27,12 +29,24 @@ def key_struct(keys: list[str]) -> Column:
 def best_per_key(df: DataFrame, keys: list[str], value: str, tie_breakers: list[str]) -> DataFrame:
     """Exactly one row per key: highest usable ``value``, then smallest tie-breakers.
 
-    Expressed as ``min`` over a (rank, row) struct per key, so the winner is
-    picked by a partial aggregation instead of a sort of every key's rows.
+    Expressed as ``row_number() = 1`` over the key, which Spark plans with a
+    partial window group limit before the shuffle: each map task keeps only
+    its best row per key, so a hot key is reduced map-side just like a
+    partial aggregation, and only candidates cross the network.
     """
-    packed = F.struct(best_first(value, tie_breakers).alias("rank"), F.struct(*df.columns).alias("row"))
-    winners = df.groupBy(key_struct(keys).alias(KEY)).agg(F.min(packed).alias("_best"))
-    return winners.select("_best.row.*")
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*best_first_order(value, tie_breakers))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def best_first_order(value: str, tie_breakers: list[str | Column]) -> list[Column]:
+    """Sort order putting the highest usable ``value`` first (null and NaN last),
+    then the smallest tie-breakers."""
+    usable = usable_number(value)
+    return [
+        F.when(usable, F.lit(0)).otherwise(F.lit(1)).asc(),
+        F.col(value).desc_nulls_last(),
+        *[(F.col(t) if isinstance(t, str) else t).asc_nulls_last() for t in tie_breakers],
+    ]
 
 
 def keep_best(df: DataFrame, keys: list[str], value: str, id_col: str, tie_breakers: list[str] | None = None) -> Split:

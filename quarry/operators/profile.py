@@ -124,6 +124,38 @@ def describe_counts(counts: DataFrame, x: str) -> DataFrame:
 # ------------------------------------------------------------------ whole-table profile
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A column's values as text for exact distinct counting (-0.0 folded into 0.0)."""
+    c = F.col(column)
+    if df.schema[column].dataType.simpleString() in ("double", "float"):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame, columns: list[str] | None = None, include_null: bool = False) -> DataFrame:
+    """Exact distinct values per column: ``(column_name, n_distinct)``.
+
+    All columns are unpivoted into (column, value) pairs and de-duplicated in
+    one hash aggregation with map-side combining, instead of one distinct
+    aggregate per column (which Spark would expand into a copy of the table
+    per column).  NaN counts as one value; null counts only when
+    ``include_null``.
+    """
+    columns = columns or df.columns
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in columns
+    ])).alias("_kv")).select("_kv.*")
+    if not include_null:
+        long = long.where(F.col("value").isNotNull())
+    per_column = long.distinct().groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(per_column, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct")
+    )
+
+
 def profile_overview(df: DataFrame, exclude_from_duplicates: list[str]) -> DataFrame:
     """Rows, columns, missing cells (NaN is not missing) and fully duplicated rows."""
     compared = [c for c in df.columns if c not in exclude_from_duplicates]
@@ -150,7 +182,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         exprs += [
             F.count_if(c.isNull()).alias(f"_null{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
             F.min(c).cast("string").alias(f"_min{i}"),
             F.max(c).cast("string").alias(f"_max{i}"),
         ]
@@ -164,8 +195,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"_null{i}").alias("n_null"),
-            F.col(f"_nd{i}").alias("n_distinct"),
-            F.try_divide(F.col(f"_nd{i}"), F.col("_n")).cast("double").alias("distinct_ratio"),
+            F.col("_n").alias("_rows"),
             F.col(f"_min{i}").alias("min_value"),
             F.col(f"_max{i}").alias("max_value"),
             F.col(f"_minl{i}").cast("int").alias("min_length"),
@@ -173,7 +203,13 @@ def profile_columns(df: DataFrame) -> DataFrame:
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    return _rows_to_table(df.sparkSession, wide, rows)
+    table = _rows_to_table(df.sparkSession, wide, rows)
+    distinct = distinct_counts(df)
+    return table.join(distinct, "column_name").select(
+        "column_name", "data_type", "n_null", "n_distinct",
+        F.try_divide(F.col("n_distinct"), F.col("_rows")).cast("double").alias("distinct_ratio"),
+        "min_value", "max_value", "min_length", "max_length",
+    )
 
 
 def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -423,33 +459,40 @@ def profile_alerts(df: DataFrame, share: float = 0.95, high_cardinality: float =
     exprs = [F.count(F.lit(1)).alias("_n")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        exprs += [F.count_distinct(c).alias(f"_d{i}"), F.count_if(c.isNull()).alias(f"_null{i}"),
-                  F.count(c).alias(f"_nn{i}")]
+        exprs += [F.count_if(c.isNull()).alias(f"_null{i}"), F.count(c).alias(f"_nn{i}")]
         if isinstance(f.dataType, StringType):
             is_date = well_formed_month(c) | (
                 F.coalesce(c.rlike(ISO_DATE), F.lit(False)) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
             )
             exprs += [F.count_if(F.trim(c).rlike(DECIMAL_NUMBER)).alias(f"_num{i}"),
                       F.count_if(is_date).alias(f"_date{i}")]
-    wide = df.agg(*exprs)
-    structs = []
-    for i, f in enumerate(df.schema.fields):
-        d, n, nn = F.col(f"_d{i}"), F.col("_n"), F.col(f"_nn{i}")
-        text = isinstance(f.dataType, StringType)
-        checks = [
-            ("constant", d == 1),
-            ("unique", d == n),
-            ("high_cardinality", F.lit(text) & (d > high_cardinality * n) & (d != n)),
-            ("missing", F.col(f"_null{i}") > 0),
-        ]
-        if text:
-            checks += [
-                ("numbers_as_text", (nn > 0) & (F.col(f"_num{i}") >= share * nn)),
-                ("dates_as_text", (nn > 0) & (F.col(f"_date{i}") >= share * nn)),
-            ]
-        for name, cond in checks:
-            structs.append(F.when(cond, F.struct(F.lit(f.name).alias("column_name"), F.lit(name).alias("alert"))))
-    return wide.select(F.explode(F.array(*structs)).alias("_a")).where(F.col("_a").isNotNull()).select("_a.*")
+        else:
+            exprs += [F.lit(0).alias(f"_num{i}"), F.lit(0).alias(f"_date{i}")]
+    per_column = _rows_to_table(df.sparkSession, df.agg(*exprs), [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
+            F.col("_n").alias("n"),
+            F.col(f"_null{i}").alias("n_null"),
+            F.col(f"_nn{i}").alias("n_present"),
+            F.col(f"_num{i}").cast("bigint").alias("n_number"),
+            F.col(f"_date{i}").cast("bigint").alias("n_date"),
+        )
+        for i, f in enumerate(df.schema.fields)
+    ])
+    stats = per_column.join(distinct_counts(df), "column_name")
+    d, n, nn = F.col("n_distinct"), F.col("n"), F.col("n_present")
+    text = F.col("is_text")
+    checks = [
+        ("constant", d == 1),
+        ("unique", d == n),
+        ("high_cardinality", text & (d > high_cardinality * n) & (d != n)),
+        ("missing", F.col("n_null") > 0),
+        ("numbers_as_text", text & (nn > 0) & (F.col("n_number") >= share * nn)),
+        ("dates_as_text", text & (nn > 0) & (F.col("n_date") >= share * nn)),
+    ]
+    alerts = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
+    return stats.select("column_name", F.explode(alerts).alias("alert")).where(F.col("alert").isNotNull())
 
 
 def is_numeric(df: DataFrame, column: str) -> bool:

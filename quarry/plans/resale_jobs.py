@@ -28,6 +28,7 @@ from quarry.plans.resale import (
 )
 from quarry.sources.extracts import read_extract, source_fingerprint
 from quarry.sources.lake import fingerprint
+from quarry.sources.publish import publish
 from quarry.streaming import feed
 from quarry.streaming.feed import FeedJob
 
@@ -545,14 +546,8 @@ def hash_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_counts_hashed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct values per column of the hashed table (null and NaN count once)."""
     hashed = _cur(spark, source_dir).hashed()
-    exprs = [F.count(F.lit(1)).alias("_n")] + [
-        F.count_distinct(F.struct(F.col(c))).alias(f"_d{i}") for i, c in enumerate(hashed.columns)
-    ]
-    wide = hashed.agg(*exprs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct"), F.col("_n").alias("n_rows"))
-        for i, c in enumerate(hashed.columns)
-    ])))
+    n_rows = hashed.select(F.count(F.lit(1))).scalar()
+    return profile.distinct_counts(hashed, include_null=True).withColumn("n_rows", n_rows)
 
 
 def median_price_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -717,3 +712,73 @@ def feed_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_outlier_flags_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid feed prices flagged against the fences of published 2016 sales per flat type."""
     return feed.outlier_flags(_feed_job(spark, source_dir), _cur(spark, source_dir).hashed())
+
+
+# ================================================================ publishing and profiling stage
+
+# The published table: exact columns, types and partition keys.
+HASHED_CONTRACT = [
+    ("record_id", "string"), ("month", "string"), ("town", "string"), ("flat_type", "string"),
+    ("block", "string"), ("street_name", "string"), ("storey_range", "string"),
+    ("floor_area_sqm", "double"), ("flat_model", "string"), ("lease_commence_year", "bigint"),
+    ("resale_price", "double"), ("tabling_version", "int"), ("remaining_lease", "string"),
+    ("resale_identifier", "string"),
+]
+HASHED_PARTITIONS = ["tabling_version", "month"]
+
+
+def publish_hashed(spark: SparkSession, source_dir: str, view: str = "resale_hashed") -> DataFrame:
+    """Check the hashed zone against its contract; expose it as a SQL view only if it holds."""
+    cur = _cur(spark, source_dir)
+    cur.hashed()
+    return publish(spark, cur.lake, "hashed", view, HASHED_CONTRACT, HASHED_PARTITIONS)
+
+
+PROFILE_REPORTS = {
+    "rows_per_version": rows_per_version,
+    "sales_per_month": sales_per_month,
+    "latest_months_sales": latest_months_sales,
+    "month_span_per_version": month_span_per_version,
+    "monthly_count_stats": monthly_count_stats,
+    "month_gaps": month_gaps,
+    "year_coverage": year_coverage,
+    "schema_summary": schema_summary,
+    "flat_model_frequency": flat_model_frequency,
+    "flat_model_long_tail": flat_model_long_tail,
+    "cohort_fences": cohort_fences,
+    "outlier_rate_by_year": outlier_rate_by_year,
+    "outlier_rate_overall": outlier_rate_overall,
+    "profile_overview": profile_overview,
+    "profile_columns": profile_columns,
+    "profile_numeric": profile_numeric,
+    "profile_histogram": profile_histogram,
+    "profile_top_values": profile_top_values,
+    "numeric_correlations": numeric_correlations,
+    "rank_correlations": rank_correlations,
+    "categorical_association": categorical_association,
+    "profile_alerts": profile_alerts,
+    "value_shapes": value_shapes,
+    "case_variants": case_variants,
+}
+
+
+def profile_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole profiling stage over raw, each report committed to the lake.
+
+    Returns an index of the reports: name, row count and committed location.
+    Reports are recomputed only when raw has changed.
+    """
+    cur = _cur(spark, source_dir)
+    raw_fp = cur.lake.latest("raw").fingerprint if cur.lake.latest("raw") else None
+    if raw_fp is None:
+        cur.raw()
+        raw_fp = cur.lake.latest("raw").fingerprint
+    rows = []
+    for name, job in PROFILE_REPORTS.items():
+        zone = f"profile/{name}"
+        fp = fingerprint(resale.LOGIC_VERSION, "profile", name, raw_fp)
+        commit = cur.lake.latest(zone) if cur.lake.is_current(zone, fp) else None
+        if commit is None:
+            commit = cur.lake.write(zone, job(spark, source_dir), [], fp)
+        rows.append((name, commit.rows, commit.data_dir))
+    return spark.createDataFrame(rows, "report string, n_rows bigint, location string")
