@@ -44,7 +44,7 @@ def best_first_order(value: str, tie_breakers: list[str | Column]) -> list[Colum
     usable = usable_number(value)
     return [
         F.when(usable, F.lit(0)).otherwise(F.lit(1)).asc(),
-        F.col(value).desc_nulls_last(),
+        F.when(usable, F.col(value)).desc_nulls_last(),
         *[(F.col(t) if isinstance(t, str) else t).asc_nulls_last() for t in tie_breakers],
     ]
 

@@ -31,7 +31,11 @@ def lease_text_calendar(start: str | Column, as_of: dt.date, term: int = 99) ->
     """
     start = F.col(start) if isinstance(start, str) else start
     first_day = 1 if as_of.day == 1 else 0
-    t = F.greatest((start + F.lit(term - as_of.year)) * 12 - F.lit(as_of.month) + F.lit(first_day), F.lit(0))
+    # greatest() skips nulls, so a null start is kept null explicitly.
+    t = F.when(
+        start.isNotNull(),
+        F.greatest((start + F.lit(term - as_of.year)) * 12 - F.lit(as_of.month) + F.lit(first_day), F.lit(0)),
+    )
     return F.concat(
         F.floor(t / 12).cast("bigint").cast("string"), F.lit(" years, "),
         F.pmod(t, F.lit(12)).cast("string"), F.lit(" months"),

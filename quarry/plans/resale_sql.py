@@ -17,7 +17,10 @@ _CLEAN = (
     "record_id, month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, "
     "lease_commence_year, resale_price, tabling_version, remaining_lease"
 )
-_PRICE_RANK = "CASE WHEN resale_price IS NULL OR isnan(resale_price) THEN 1 ELSE 0 END, resale_price DESC, record_id"
+_PRICE_RANK = (
+    "CASE WHEN resale_price IS NULL OR isnan(resale_price) THEN 1 ELSE 0 END, "
+    "CASE WHEN NOT isnan(resale_price) THEN resale_price END DESC NULLS LAST, record_id"
+)
 _COMPOSITE = (
     "month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, "
     "lease_commence_year, remaining_lease"
@@ -188,8 +191,10 @@ GROUP_MEAN_PRICE_SQL = RESALE_CTES + "SELECT * FROM means"
 REMAINING_LEASE_TEXT_SQL = RESALE_CTES + """
 SELECT record_id, lease_commence_date AS lease_commence_year,
        (lease_commence_date + 99 - 2027)::VARCHAR || ' years, 4 months' AS lease_reference,
-       (greatest((lease_commence_date + 99 - 2026) * 12 - 7, 0) // 12)::VARCHAR || ' years, ' ||
-       (greatest((lease_commence_date + 99 - 2026) * 12 - 7, 0) % 12)::VARCHAR || ' months' AS lease_calendar
+       CASE WHEN lease_commence_date IS NOT NULL THEN
+           (greatest((lease_commence_date + 99 - 2026) * 12 - 7, 0) // 12)::VARCHAR || ' years, ' ||
+           (greatest((lease_commence_date + 99 - 2026) * 12 - 7, 0) % 12)::VARCHAR || ' months'
+       END AS lease_calendar
 FROM raw"""
 REMAINING_LEASE_FREQUENCY_SQL = RESALE_CTES + """
 SELECT remaining_lease, count(*) AS count, count(*) / (SELECT count(*) FROM cleaned) AS pcnt FROM cleaned GROUP BY 1"""

@@ -52,6 +52,8 @@ FEED_SCHEMA = StructType(
     ]
 )
 FEED_COLUMNS = FEED_SCHEMA.fieldNames()
+# The upsert target stores one folder per month, without the month column.
+MONTH_SCHEMA = StructType([f for f in FEED_SCHEMA.fields if f.name != "month"])
 SALE_KEY = [
     "month", "town", "flat_type", "block", "street_name", "storey_range", "floor_area_sqm",
     "flat_model", "lease_commence_date", "remaining_lease",
@@ -228,11 +230,14 @@ def upsert_sales(job: FeedJob) -> DataFrame:
         months = [r[0] for r in winners.select("month").distinct().collect()]
         if not months:
             return
-        current = [target.latest(f"month={m}") for m in months]
-        current_dirs = [c.data_dir for c in current if c is not None]
         pool = winners
-        if current_dirs:
-            pool = pool.unionByName(spark.read.schema(FEED_SCHEMA).parquet(*current_dirs))
+        for m in months:
+            current = target.latest(f"month={m}")
+            if current is not None:
+                pool = pool.unionByName(
+                    spark.read.schema(MONTH_SCHEMA).parquet(current.data_dir)
+                    .withColumn("month", F.lit(m)).select(*FEED_COLUMNS)
+                )
         merged = _best_per_sale(pool)
         stage = Lake(spark, f"{job.root}/tables/upsert-staging")
         commit = stage.write(f"batch-{batch_id}", merged, ["month"], f"batch-{batch_id}")
@@ -241,7 +246,7 @@ def upsert_sales(job: FeedJob) -> DataFrame:
                 "data_dir": f"{commit.data_dir}/month={m}",
                 "fingerprint": f"batch-{batch_id}",
                 "partition_by": [],
-                "schema": StructType([f for f in FEED_SCHEMA.fields if f.name != "month"]).json(),
+                "schema": MONTH_SCHEMA.json(),
                 "rows": -1,
             }
             target.commit_record(f"month={m}", record)
@@ -257,9 +262,8 @@ def read_month_zones(spark: SparkSession, lake: Lake) -> DataFrame:
     commits = [(m, c) for m, c in commits if c is not None]
     if not commits:
         return spark.createDataFrame([], FEED_SCHEMA)
-    month_schema = StructType([f for f in FEED_SCHEMA.fields if f.name != "month"])
     parts = [
-        spark.read.schema(month_schema).parquet(c.data_dir).withColumn("month", F.lit(m))
+        spark.read.schema(MONTH_SCHEMA).parquet(c.data_dir).withColumn("month", F.lit(m))
         for m, c in commits
     ]
     out = parts[0]
