@@ -22,6 +22,7 @@ from quarry.operators import dedup, derive, outliers, profile, unify, validate
 from quarry.operators.components import connected_components
 from quarry.operators.validate import Domains
 from quarry.plans import resale
+from quarry.plans.feed_fold import fold_feed
 from quarry.plans.resale import (
     COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RECORD_ID, RESALE_RULES,
     VERSION, ResaleSources, curation_for,
@@ -782,3 +783,13 @@ def profile_stage(spark: SparkSession, source_dir: str) -> DataFrame:
             commit = cur.lake.write(zone, job(spark, source_dir), [], fp)
         rows.append((name, commit.rows, commit.data_dir))
     return spark.createDataFrame(rows, "report string, n_rows bigint, location string")
+
+
+def feed_merge_into_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold validated feed months into cleaned, transformed and hashed zones incrementally.
+
+    The feed is validated as a stream first (exactly-once sink); only months
+    whose messages changed since the last fold are recomputed.
+    """
+    validated = feed.validate_feed(_feed_job(spark, source_dir))
+    return fold_feed(_cur(spark, source_dir), validated)

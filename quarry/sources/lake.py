@@ -22,6 +22,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
@@ -100,17 +101,31 @@ class HadoopFiles:
 
 @dataclass(frozen=True)
 class Commit:
+    """A zone's committed content.
+
+    Usually one data folder; a zone assembled from several committed folders
+    lists them in ``parts`` as ``{"path": ..., "values": {partition column: value}}``,
+    where ``values`` gives the partition values a folder stands for when it is
+    itself a partition folder.
+    """
+
     zone: str
     data_dir: str
     fingerprint: str
     partition_by: tuple[str, ...]
     schema_json: str
     rows: int
+    parts: tuple = ()
+    extra: str = "{}"
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def info(self) -> dict:
+        return json.loads(self.extra)
+
 
 class Lake:
     """A lake root holding named zones; see the module docstring."""
@@ -136,6 +151,8 @@ class Lake:
             partition_by=tuple(record["partition_by"]),
             schema_json=record["schema"],
             rows=int(record["rows"]),
+            parts=tuple(json.dumps(p, sort_keys=True) for p in record.get("parts", [])),
+            extra=json.dumps(record.get("info", {}), sort_keys=True),
         )
 
     def is_current(self, zone: str, fp: str) -> bool:
@@ -187,9 +204,35 @@ class Lake:
 
     def read_commit(self, commit: Commit) -> DataFrame:
         schema = commit.schema
-        df = (
-            self.spark.read.schema(schema)
-            .option("basePath", commit.data_dir)
-            .parquet(commit.data_dir)
-        )
+        if not commit.parts:
+            return self._read_folder(schema, commit.data_dir, {})
+        out = None
+        for text in commit.parts:
+            part = json.loads(text)
+            df = self._read_folder(schema, part["path"], part.get("values", {}))
+            out = df if out is None else out.unionByName(df)
+        return out
+
+    def _read_folder(self, schema: StructType, path: str, values: dict) -> DataFrame:
+        if not values:
+            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            return df.select(*schema.fieldNames())
+        inner = StructType([f for f in schema.fields if f.name not in values])
+        df = self.spark.read.schema(inner).parquet(path)
+        for name, value in values.items():
+            df = df.withColumn(name, F.lit(value).cast(schema[name].dataType))
         return df.select(*schema.fieldNames())
+
+    def commit_parts(self, zone: str, parts: list[dict], schema: StructType, partition_by: list[str],
+                     fp: str, rows: int, info: dict | None = None) -> Commit:
+        """Commit a zone made of already written folders (nothing is copied)."""
+        record = {
+            "data_dir": parts[0]["path"] if parts else "",
+            "parts": parts,
+            "fingerprint": fp,
+            "partition_by": list(partition_by),
+            "schema": schema.json(),
+            "rows": rows,
+            "info": info or {},
+        }
+        return self.commit_record(zone, record)
