@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.session import ensure_checkpoint_dir
 
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 100,
+                         seed: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` where component is the smallest node id linked to it.
 
     Two nodes are linked when they share a group; links are followed
@@ -18,11 +19,18 @@ def connected_components(memberships: DataFrame, node: str, group: str, max_iter
     large share of the nodes is reduced before it is shuffled, and each
     round's labels are checkpointed to the shared folder, which keeps the
     lineage short and lets a lost executor recover from the last round.
+
+    ``seed`` may give starting labels ``(node, label)``; each label must be a
+    node of the same component (for instance the smallest node of a known
+    sub-cluster).  A good seed cuts the rounds to the one that confirms it.
     """
     ensure_checkpoint_dir(memberships.sparkSession)
     edges = memberships.select(F.col(node).alias("_node"), F.col(group).alias("_group")).distinct()
     edges = edges.checkpoint(eager=True)
-    labels = edges.select("_node").distinct().withColumn("_label", F.col("_node"))
+    if seed is None:
+        labels = edges.select("_node").distinct().withColumn("_label", F.col("_node"))
+    else:
+        labels = seed.select(F.col(node).alias("_node"), F.col("label").alias("_label")).checkpoint(eager=True)
     for _ in range(max_iterations):
         group_labels = edges.join(labels, "_node").groupBy("_group").agg(F.min("_label").alias("_glabel"))
         new_labels = (

@@ -657,29 +657,39 @@ def sale_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each prepared row belongs to its composite-key group; each kept row also
     belongs to its identifier group.  Connected components of that bipartite
-    membership graph are found by distributed label propagation.
+    membership graph are found by distributed label propagation.  Because
+    every composite key keeps exactly one row, the component of a row is
+    reached in two hops (key -> its kept row's identifier); those two-hop
+    clusters seed the propagation, whose next round then confirms them.
     """
     cur = _cur(spark, source_dir)
     prepared = cur.prepared()
     kept_ids = resale.with_identifier(cur.cleaned()).select(RECORD_ID, "resale_identifier")
-    # A group is either a composite key or an identifier; the unused half is null.
-    by_key = prepared.select(
-        RECORD_ID,
-        F.struct(dedup.key_struct(COMPOSITE_KEY).alias("key"), F.lit(None).cast("string").alias("ident")).alias("group"),
-    )
+    # Groups are named by a digest of the key's JSON form (nulls and NaN included).
+    key_json = F.to_json(F.struct(*[
+        (F.col(c) + F.lit(0.0)).alias(c) if c == "floor_area_sqm" else F.col(c) for c in COMPOSITE_KEY
+    ]))
+    by_key = prepared.select(RECORD_ID, F.concat(F.lit("k:"), F.sha2(key_json, 256)).alias("group"))
     by_ident = kept_ids.where(F.col("resale_identifier").isNotNull()).select(
-        RECORD_ID,
-        F.struct(F.lit(None).cast(by_key.schema["group"].dataType["key"].dataType).alias("key"),
-                 F.col("resale_identifier").alias("ident")).alias("group"),
+        RECORD_ID, F.concat(F.lit("i:"), "resale_identifier").alias("group")
     )
-    labels = connected_components(by_key.unionByName(by_ident), RECORD_ID, "group")
+    # Two-hop seed: rows of a key take their kept row's identifier cluster, if any.
+    key_ident = by_key.join(by_ident.withColumnRenamed("group", "ident"), RECORD_ID).select(
+        F.col("group").alias("_kg"), "ident"
+    )
+    cluster = by_key.join(key_ident, by_key["group"] == key_ident["_kg"], "left").select(
+        RECORD_ID, F.coalesce("ident", "group").alias("_cluster")
+    )
+    seed = cluster.join(
+        cluster.groupBy("_cluster").agg(F.min(RECORD_ID).alias("label")), "_cluster"
+    ).select(RECORD_ID, "label")
+    labels = connected_components(by_key.unionByName(by_ident), RECORD_ID, "group", seed=seed)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         RECORD_ID, F.col("component").alias("cluster_id"), "cluster_size"
     )
 
 
-
 # ================================================================ delivery feed
 
 
