@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 
 def running_sum(df: DataFrame, partition_by: list[str], order_col: str, weight_col: str,
                 out: str = "running_before", num_partitions: int | None = None) -> DataFrame:
@@ -16,16 +17,18 @@ def running_sum(df: DataFrame, partition_by: list[str], order_col: str, weight_c
     Here rows are range-partitioned on (group, order), each range partition
     computes its local running sums, and the per-partition totals -- a table
     bounded by the number of partitions plus groups -- give every partition
-    its offset within the group.  The range-partitioned rows are persisted so
-    that totals and rows come from the same sampled bounds.
+    its offset within the group.  The range-partitioned rows are checkpointed
+    to the shared folder so that totals and rows come from the same sampled
+    bounds (and survive the loss of an executor).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(partition_by)
     ranged = (
         df.repartitionByRange(n, *keys, order_col)
         .withColumn("_part", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     local = Window.partitionBy("_part", *keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(local), F.lit(0)))

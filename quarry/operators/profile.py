@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from quarry.functions import normal_form, usable_number, value_shape, well_formed_month
 from quarry.operators.ordering import average_ranks
+from quarry.session import ensure_checkpoint_dir
 
 
 def _total(df: DataFrame) -> Column:
@@ -382,7 +383,9 @@ def rank_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     ).where(F.col("_c").isNotNull()).select("_c.*").groupBy("col_a", "col_b", "x", "y").agg(
         F.count(F.lit(1)).alias("w")
     )
-    cells = cells.persist()
+    # Both rank tables and the join read the cells: materialise them once.
+    ensure_checkpoint_dir(df.sparkSession)
+    cells = cells.checkpoint(eager=True)
     xr = average_ranks(cells.groupBy("col_a", "col_b", "x").agg(F.sum("w").alias("wx")),
                        ["col_a", "col_b"], "x", "wx", "rx").drop("wx")
     yr = average_ranks(cells.groupBy("col_a", "col_b", "y").agg(F.sum("w").alias("wy")),

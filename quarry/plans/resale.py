@@ -234,11 +234,20 @@ def complete_rows(df: DataFrame, exempt: tuple[str, ...] = ("remaining_lease",))
 
 
 def stratified_sample(df: DataFrame, n: int, seed: int, stratum: str = VERSION) -> DataFrame:
-    """min(round(n / s) half-even, stratum size) rows per stratum in seeded MD5 order."""
+    """min(round(n / s) half-even, stratum size) rows per stratum in seeded MD5 order.
+
+    The per-stratum size is computed first (one small aggregate) so that the
+    row-number filter has a literal bound, which lets Spark keep only that
+    many rows per stratum on each mapper before the shuffle.
+    """
+    from decimal import ROUND_HALF_EVEN, Decimal
+
     from pyspark.sql import Window
 
-    s = df.select(F.count_distinct(stratum)).scalar()
-    per = F.bround(F.lit(float(n)) / s, 0)
+    s = df.select(F.count_distinct(stratum)).first()[0]
+    if not s:
+        return df.limit(0)
+    per = int((Decimal(n) / Decimal(s)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
     w = Window.partitionBy(stratum).orderBy(seeded_hash(seed, RECORD_ID), RECORD_ID)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per).drop("_rn")
 

@@ -803,3 +803,32 @@ def feed_merge_into_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     validated = feed.validate_feed(_feed_job(spark, source_dir))
     return fold_feed(_cur(spark, source_dir), validated)
+
+
+# ================================================================ added reports
+
+
+def price_per_sqm_by_town_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and mean price per square metre per town and year of published sales.
+
+    Only sales with a usable price and a positive usable floor area count.
+    """
+    hashed = _cur(spark, source_dir).hashed()
+    usable = (
+        F.col(PRICE).isNotNull() & ~F.isnan(PRICE)
+        & F.col("floor_area_sqm").isNotNull() & ~F.isnan("floor_area_sqm") & (F.col("floor_area_sqm") > 0)
+    )
+    per_sqm = F.when(usable, F.col(PRICE) / F.col("floor_area_sqm"))
+    return hashed.groupBy("town", _year().alias("year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(per_sqm).alias("n_priced"),
+        F.percentile(per_sqm, F.lit(0.5)).cast("double").alias("median_price_per_sqm"),
+        F.avg(per_sqm).alias("mean_price_per_sqm"),
+    )
+
+
+def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed messages failing validation, with the columns that failed (the stream's quarantine sink)."""
+    job = _feed_job(spark, source_dir)
+    feed.validate_feed(job)
+    return spark.read.parquet(job.sink("quarantine"))

@@ -299,6 +299,13 @@ CASE_VARIANTS_SQL = RESALE_CTES + """
 SELECT column_name, normal_form, list_sort(list(DISTINCT value)) AS variants, count(*) AS n_rows
 FROM norm GROUP BY 1, 2 HAVING count(DISTINCT value) >= 2"""
 
+PRICE_PER_SQM_BY_TOWN_YEAR_SQL = RESALE_CTES + """
+, s AS (SELECT *, CASE WHEN NOT isnan(resale_price) AND NOT isnan(floor_area_sqm) AND floor_area_sqm > 0
+                       THEN resale_price / floor_area_sqm END AS per_sqm FROM hashed)
+SELECT town, substr(month, 1, 4) AS year, count(*) AS n, count(per_sqm) AS n_priced,
+       quantile_cont(per_sqm, 0.5) AS median_price_per_sqm, avg(per_sqm) AS mean_price_per_sqm
+FROM s GROUP BY 1, 2"""
+
 ORACLE_SQL = {
     "unify_extracts": UNIFY_EXTRACTS_SQL,
     "validate_quarantine": VALIDATE_QUARANTINE_SQL,
@@ -346,4 +353,5 @@ ORACLE_SQL = {
     "reject_reasons": REJECT_REASONS_SQL,
     "quality_by_month": QUALITY_BY_MONTH_SQL,
     "case_variants": CASE_VARIANTS_SQL,
+    "price_per_sqm_by_town_year": PRICE_PER_SQM_BY_TOWN_YEAR_SQL,
 }

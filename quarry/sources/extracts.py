@@ -21,14 +21,16 @@ def csv_ingest(
     spark: SparkSession,
     path: str,
     overrides: dict[str, DataType] | None = None,
-    sample_ratio: float = 0.1,
+    sample_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a headered CSV extract, inferring types but forcing ``overrides``.
 
     The inferred schema is patched by column name and the file is then read
     with that explicit schema, so the forced types hold for every row and the
     full read happens once.  CSV schemas bind by position, so the patched
-    schema keeps the header's column order.
+    schema keeps the header's column order.  Inference reads ``sample_ratio``
+    of the rows; very large extracts can lower it, at the risk of inferring a
+    narrower type than some unsampled row needs (such rows then read as null).
     """
     inferred = (
         spark.read.option("header", True)

@@ -354,3 +354,19 @@ def test_case_variants(spark):
     df = spark.createDataFrame([(r,) for r in rows], "town string")
     got = {r.normal_form: (r.variants, r.n_rows) for r in profile.case_variants(df, ["town"]).collect()}
     assert got == {"bedok": (["BEDOK", "Bedok", "bedok "], 4), "new town": (["NEW TOWN", "new town"], 2)}
+
+
+def test_csv_ingest_forces_types(spark, scratch_dir):
+    from pyspark.sql.types import DoubleType, StringType
+
+    from quarry.sources.extracts import csv_ingest
+
+    path = scratch_dir + "/extract.csv"
+    with open(path, "w") as fh:
+        fh.write("month,block,floor_area_sqm,resale_price,lease_commence_date\n")
+        fh.write("2012-01,19,70,230000,1986\n2012-02,0019A,68.5,240500,1990\n")
+    df = csv_ingest(spark, path, {"block": StringType(), "floor_area_sqm": DoubleType(), "resale_price": DoubleType()})
+    types = dict(df.dtypes)
+    assert types["block"] == "string" and types["resale_price"] == "double" and types["floor_area_sqm"] == "double"
+    assert types["lease_commence_date"] in ("int", "bigint")
+    assert [r.block for r in df.collect()] == ["19", "0019A"]
