@@ -306,6 +306,63 @@ SELECT town, substr(month, 1, 4) AS year, count(*) AS n, count(per_sqm) AS n_pri
        quantile_cont(per_sqm, 0.5) AS median_price_per_sqm, avg(per_sqm) AS mean_price_per_sqm
 FROM s GROUP BY 1, 2"""
 
+# Delivery feed: distinct messages, and those passing the rules with the owner's domains.
+FEED_CTES = """
+WITH msgs AS (
+    SELECT * REPLACE (timezone('UTC', delivered_at) AS delivered_at)
+    FROM resale_feed QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY delivered_at) = 1
+),
+passing AS (
+    SELECT * FROM msgs
+    WHERE coalesce(regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])'), false)
+      AND coalesce(regexp_full_match(storey_range, '[0-9]{2} TO [0-9]{2}'), false)
+      AND town IN (SELECT allowed_value FROM domain_values WHERE column_name = 'town')
+      AND flat_type IN (SELECT allowed_value FROM domain_values WHERE column_name = 'flat_type')
+      AND flat_model IN (SELECT allowed_value FROM domain_values WHERE column_name = 'flat_model')
+)
+"""
+FEED_DEDUP_STREAM_SQL = FEED_CTES + "SELECT * FROM msgs"
+FEED_VALIDATE_STREAM_SQL = FEED_CTES + "SELECT * FROM passing"
+FEED_MONTHLY_COUNTS_STREAM_SQL = FEED_CTES + """
+SELECT month,
+       count(*) FILTER (WHERE delivered_at < strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_on_time,
+       count(*) FILTER (WHERE delivered_at >= strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_late
+FROM passing GROUP BY month"""
+FEED_UPSERT_STREAM_SQL = FEED_CTES + """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model,
+                     lease_commence_date, remaining_lease
+        ORDER BY CASE WHEN resale_price IS NULL OR isnan(resale_price) THEN 1 ELSE 0 END,
+                 CASE WHEN NOT isnan(resale_price) THEN resale_price END DESC NULLS LAST,
+                 delivered_at, msg_id) AS rn
+    FROM passing
+) WHERE rn = 1"""
+FEED_OUTLIER_FLAGS_STREAM_SQL = RESALE_CTES + """
+, msgs AS (
+    SELECT * REPLACE (timezone('UTC', delivered_at) AS delivered_at)
+    FROM resale_feed QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY delivered_at) = 1
+),
+passing AS (
+    SELECT * FROM msgs
+    WHERE coalesce(regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])'), false)
+      AND coalesce(regexp_full_match(storey_range, '[0-9]{2} TO [0-9]{2}'), false)
+      AND town IN (SELECT allowed_value FROM domain_values WHERE column_name = 'town')
+      AND flat_type IN (SELECT allowed_value FROM domain_values WHERE column_name = 'flat_type')
+      AND flat_model IN (SELECT allowed_value FROM domain_values WHERE column_name = 'flat_model')
+),
+q AS (
+    SELECT flat_type,
+           quantile_cont(CASE WHEN NOT isnan(resale_price) THEN resale_price END, 0.25) AS q1,
+           quantile_cont(CASE WHEN NOT isnan(resale_price) THEN resale_price END, 0.75) AS q3
+    FROM hashed WHERE month LIKE '2016%' GROUP BY flat_type
+),
+fences AS (SELECT flat_type, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT p.msg_id, p.month, p.flat_type, p.resale_price, f.lower_fence, f.upper_fence,
+       coalesce(NOT isnan(p.resale_price) AND (p.resale_price < f.lower_fence OR p.resale_price > f.upper_fence),
+                false) AS is_outlier
+FROM passing p LEFT JOIN fences f ON p.flat_type = f.flat_type"""
+
 ORACLE_SQL = {
     "unify_extracts": UNIFY_EXTRACTS_SQL,
     "validate_quarantine": VALIDATE_QUARANTINE_SQL,
@@ -354,4 +411,9 @@ ORACLE_SQL = {
     "quality_by_month": QUALITY_BY_MONTH_SQL,
     "case_variants": CASE_VARIANTS_SQL,
     "price_per_sqm_by_town_year": PRICE_PER_SQM_BY_TOWN_YEAR_SQL,
+    "feed_dedup_stream": FEED_DEDUP_STREAM_SQL,
+    "feed_validate_stream": FEED_VALIDATE_STREAM_SQL,
+    "feed_monthly_counts_stream": FEED_MONTHLY_COUNTS_STREAM_SQL,
+    "feed_upsert_stream": FEED_UPSERT_STREAM_SQL,
+    "feed_outlier_flags_stream": FEED_OUTLIER_FLAGS_STREAM_SQL,
 }
