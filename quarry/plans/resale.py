@@ -322,7 +322,8 @@ class ResaleCuration:
             return self.lake.latest("raw")
         unified = unify_extracts(self.sources.read_extracts(self.spark), self.num_partitions)
         try:
-            return self.lake.write("raw", unified.df, ZONE_PARTITIONS["raw"], fp)
+            # Rows arrive range-partitioned by (version, line): already clustered.
+            return self.lake.write("raw", unified.df, ZONE_PARTITIONS["raw"], fp, clustered=True)
         finally:
             unified.release()
 
@@ -333,17 +334,22 @@ class ResaleCuration:
         fp_ok = self._fp("validated", raw_c.fingerprint, params)
         fp_bad = self._fp("validation_rejects", raw_c.fingerprint, params)
 
-        def split() -> Split:
+        if self.lake.is_current("validated", fp_ok) and self.lake.is_current("validation_rejects", fp_bad):
+            ok, bad = self.lake.latest("validated"), self.lake.latest("validation_rejects")
+        else:
             raw = self.lake.read_commit(raw_c)
             if self.inject_faults:
                 # Domains are learned before corruption, as an owner would supply them.
-                learned = Domains.learned_from(raw)
                 corrupted, _ = inject_default_faults(raw, self.fault_seed)
-                return validate_raw(corrupted, learned)
-            return validate_raw(raw)
-
-        ok = self._ensure("validated", fp_ok, lambda: split().kept)
-        bad = self._ensure("validation_rejects", fp_bad, lambda: split().failed)
+                flagged = validate.with_failures(corrupted, RESALE_RULES, Domains.learned_from(raw))
+            else:
+                flagged = validate.with_failures(raw, RESALE_RULES, Domains.learned())
+            flagged = flagged.withColumn("_passed", F.size("_failures") == 0).drop("_failures")
+            written = self.lake.write_split(
+                {"true": "validated", "false": "validation_rejects"}, flagged, "_passed",
+                ZONE_PARTITIONS["validated"], {"validated": fp_ok, "validation_rejects": fp_bad},
+            )
+            ok, bad = written["true"], written["false"]
         if ok.rows + bad.rows != raw_c.rows:
             raise InvariantError(
                 f"validation lost rows: {ok.rows} passed + {bad.rows} failed != {raw_c.rows} raw"

@@ -21,7 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -159,24 +159,58 @@ class Lake:
         commit = self.latest(zone)
         return commit is not None and commit.fingerprint == fp
 
-    def write(self, zone: str, df: DataFrame, partition_by: list[str], fp: str) -> Commit:
+    def write_split(self, zones: dict[str, str], df: DataFrame, flag: str,
+                    partition_by: list[str], fps: dict[str, str]) -> dict[str, Commit]:
+        """Write both halves of a split in one job and commit each as its own zone.
+
+        ``flag`` is a boolean column; ``zones`` maps 'true'/'false' to zone
+        names.  The rows are written once, partitioned by the flag and then by
+        ``partition_by``; each zone's commit names its half's folder.
+        """
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        data_dir = f"{self.root}/.split-{run}"
+        columns = [c for c in df.columns if c != flag]
+        observed = Observation(f"split-{run}")
+        counted = df.hint("rebalance", flag, *partition_by).observe(
+            observed,
+            F.count_if(F.col(flag)).alias("true"),
+            F.count_if(~F.col(flag)).alias("false"),
+        )
+        counted.write.mode("errorifexists").partitionBy(flag, *partition_by).parquet(data_dir)
+        counts = observed.get
+        schema = df.select(*columns).schema
+        present = set(self.files.list_names(data_dir))
+        commits = {}
+        for value, zone in zones.items():
+            folder = f"{flag}={value}"
+            parts = [{"path": f"{data_dir}/{folder}", "values": {}}] if folder in present else []
+            commits[value] = self.commit_parts(zone, parts, schema, partition_by, fps[zone], int(counts[value]))
+        return commits
+
+    def write(self, zone: str, df: DataFrame, partition_by: list[str], fp: str,
+              clustered: bool = False) -> Commit:
         """Write ``df`` as the new content of ``zone`` and commit it.
 
         Rows are clustered by the partition keys first so that each key value
         lands in few files instead of one file per task.  The rebalance hint
         lets adaptive execution split a partition key that holds a large share
-        of the rows over several tasks instead of one.
+        of the rows over several tasks instead of one.  Pass ``clustered`` when
+        ``df`` is already range-partitioned on the partition keys.
         """
         run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         data_dir = f"{self.zone_dir(zone)}/.data-{run}"
         columns = df.columns
-        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+        writer_df = df.hint("rebalance", *partition_by) if partition_by and not clustered else df
+        # Rows are counted while they are written.  The observation sits in the
+        # final stage (after the last exchange), whose successful tasks are
+        # never re-run, so recomputed upstream stages cannot count twice.
+        observed = Observation(f"rows-{run}")
         (
-            writer_df.write.mode("errorifexists")
+            writer_df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
             .partitionBy(*partition_by)
             .parquet(data_dir)
         )
-        rows = self.spark.read.schema(df.schema).parquet(data_dir).count()
+        rows = int(observed.get["rows"])
         record = {
             "data_dir": data_dir,
             "fingerprint": fp,
@@ -204,6 +238,8 @@ class Lake:
 
     def read_commit(self, commit: Commit) -> DataFrame:
         schema = commit.schema
+        if commit.data_dir == "" and not commit.parts:
+            return self.spark.createDataFrame([], schema)
         if not commit.parts:
             return self._read_folder(schema, commit.data_dir, {})
         out = None
@@ -227,7 +263,7 @@ class Lake:
                      fp: str, rows: int, info: dict | None = None) -> Commit:
         """Commit a zone made of already written folders (nothing is copied)."""
         record = {
-            "data_dir": parts[0]["path"] if parts else "",
+            "data_dir": parts[0]["path"] if parts else "",  # empty zone
             "parts": parts,
             "fingerprint": fp,
             "partition_by": list(partition_by),
