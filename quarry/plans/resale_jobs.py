@@ -832,3 +832,10 @@ def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     job = _feed_job(spark, source_dir)
     feed.validate_feed(job)
     return spark.read.parquet(job.sink("quarantine"))
+
+
+def feed_late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid feed messages delivered on or after their month's two-month deadline (the late side output)."""
+    job = _feed_job(spark, source_dir)
+    feed.monthly_counts(job)
+    return spark.read.schema(feed.FEED_SCHEMA).parquet(job.sink("late"))

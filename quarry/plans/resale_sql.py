@@ -328,6 +328,8 @@ SELECT month,
        count(*) FILTER (WHERE delivered_at < strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_on_time,
        count(*) FILTER (WHERE delivered_at >= strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_late
 FROM passing GROUP BY month"""
+FEED_LATE_MESSAGES_SQL = FEED_CTES + """
+SELECT * FROM passing WHERE delivered_at >= strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH"""
 FEED_UPSERT_STREAM_SQL = FEED_CTES + """
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -416,4 +418,5 @@ ORACLE_SQL = {
     "feed_monthly_counts_stream": FEED_MONTHLY_COUNTS_STREAM_SQL,
     "feed_upsert_stream": FEED_UPSERT_STREAM_SQL,
     "feed_outlier_flags_stream": FEED_OUTLIER_FLAGS_STREAM_SQL,
+    "feed_late_messages": FEED_LATE_MESSAGES_SQL,
 }
