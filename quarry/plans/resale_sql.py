@@ -325,11 +325,11 @@ FEED_DEDUP_STREAM_SQL = FEED_CTES + "SELECT * FROM msgs"
 FEED_VALIDATE_STREAM_SQL = FEED_CTES + "SELECT * FROM passing"
 FEED_MONTHLY_COUNTS_STREAM_SQL = FEED_CTES + """
 SELECT month,
-       count(*) FILTER (WHERE delivered_at < strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_on_time,
-       count(*) FILTER (WHERE delivered_at >= strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_late
+       count(*) FILTER (WHERE delivered_at < try_strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_on_time,
+       count(*) FILTER (WHERE delivered_at >= try_strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH) AS n_late
 FROM passing GROUP BY month"""
 FEED_LATE_MESSAGES_SQL = FEED_CTES + """
-SELECT * FROM passing WHERE delivered_at >= strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH"""
+SELECT * FROM passing WHERE delivered_at >= try_strptime(month || '-01', '%Y-%m-%d') + INTERVAL 2 MONTH"""
 FEED_UPSERT_STREAM_SQL = FEED_CTES + """
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
