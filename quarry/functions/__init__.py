@@ -4,7 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from built-in
 functions, so it stays inside whole-stage code generation.
 """
 
-from quarry.functions.keys import best_first, seeded_hash, usable_number
+from quarry.functions.keys import seeded_hash, usable_number
 from quarry.functions.text import (
     WELL_FORMED_MONTH,
     WHOLE_STOREY_RANGE,
@@ -18,7 +18,6 @@ from quarry.functions.text import (
 __all__ = [
     "WELL_FORMED_MONTH",
     "WHOLE_STOREY_RANGE",
-    "best_first",
     "matches_whole",
     "normal_form",
     "seeded_hash",

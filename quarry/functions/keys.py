@@ -12,22 +12,6 @@ def usable_number(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def best_first(value: str, tie_breakers: list[str | Column]) -> Column:
-    """A struct that sorts the preferred row first under ``min``.
-
-    The preferred row has the highest usable ``value`` (null and NaN rank
-    lowest) and then the smallest tie-breakers, in order.
-    """
-    usable = usable_number(value)
-    parts = [
-        F.when(usable, F.lit(0)).otherwise(F.lit(1)).alias("_unusable"),
-        F.when(usable, -F.col(value)).alias("_neg_value"),
-    ]
-    for i, t in enumerate(tie_breakers):
-        parts.append((F.col(t) if isinstance(t, str) else t).alias(f"_tie{i}"))
-    return F.struct(*parts)
-
-
 def seeded_hash(seed: int | str, *cols: str | Column, sep: str = "|") -> Column:
     """Lowercase hex MD5 of ``'<seed>:' + cols joined by sep``; a seeded order."""
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import StringType
 
 from quarry.functions import normal_form, usable_number, value_shape, well_formed_month
 from quarry.operators.ordering import average_ranks
@@ -22,7 +22,7 @@ def _total(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def _rows_to_table(spark, agg_row: DataFrame, structs: list[Column]) -> DataFrame:
+def _rows_to_table(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into rows: ``structs`` are built from its columns."""
     return agg_row.select(F.inline(F.array(*structs)))
 
@@ -204,7 +204,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    table = _rows_to_table(df.sparkSession, wide, rows)
+    table = _rows_to_table(wide, rows)
     distinct = distinct_counts(df)
     return table.join(distinct, "column_name").select(
         "column_name", "data_type", "n_null", "n_distinct",
@@ -252,7 +252,7 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         )
         for i, c in enumerate(columns)
     ]
-    return _rows_to_table(df.sparkSession, wide, rows)
+    return _rows_to_table(wide, rows)
 
 
 def _unpivot_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -361,7 +361,7 @@ def numeric_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
                        F.try_divide(F.col(f"_cov{i}"), F.col(f"_sx{i}") * F.col(f"_sy{i}"))).alias("pearson"),
             )
         )
-    return _rows_to_table(df.sparkSession, df.agg(*exprs), rows)
+    return _rows_to_table(df.agg(*exprs), rows)
 
 
 def rank_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -471,7 +471,7 @@ def profile_alerts(df: DataFrame, share: float = 0.95, high_cardinality: float =
                       F.count_if(is_date).alias(f"_date{i}")]
         else:
             exprs += [F.lit(0).alias(f"_num{i}"), F.lit(0).alias(f"_date{i}")]
-    per_column = _rows_to_table(df.sparkSession, df.agg(*exprs), [
+    per_column = _rows_to_table(df.agg(*exprs), [
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
@@ -496,7 +496,3 @@ def profile_alerts(df: DataFrame, share: float = 0.95, high_cardinality: float =
     ]
     alerts = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return stats.select("column_name", F.explode(alerts).alias("alert")).where(F.col("alert").isNotNull())
-
-
-def is_numeric(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, NumericType)

@@ -25,7 +25,7 @@ from quarry.plans.resale import (
     RAW_COLUMNS, RECORD_ID, VERSION, ZONE_PARTITIONS, ResaleCuration, ResaleSources,
 )
 from quarry.sources.extracts import read_extract
-from quarry.sources.lake import Commit, Lake, fingerprint
+from quarry.sources.lake import Commit, Lake
 
 
 def _partition_parts(lake: Lake, commit: Commit, keep: list[int]) -> list[dict]:

@@ -28,7 +28,6 @@ from pyspark.sql.types import (
     DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from quarry.functions import usable_number
 from quarry.operators import dedup, outliers, validate
 from quarry.operators.validate import Domains, Rule, RuleSet
 from quarry.plans.resale import RESALE_RULES
@@ -194,21 +193,9 @@ def monthly_counts(job: FeedJob) -> DataFrame:
     return lake.read("monthly_counts")
 
 
-def _best_first_struct() -> list:
-    """Rank for the upsert: highest usable price, then earliest delivery, then smallest msg_id."""
-    usable = usable_number("resale_price")
-    return [
-        F.when(usable, F.lit(0)).otherwise(F.lit(1)),
-        F.when(usable, -F.col("resale_price")),
-        F.col("delivered_at"),
-        F.col("msg_id"),
-    ]
-
-
 def _best_per_sale(df: DataFrame) -> DataFrame:
-    packed = F.struct(F.struct(*[c.alias(f"_r{i}") for i, c in enumerate(_best_first_struct())]).alias("rank"),
-                      F.struct(*FEED_COLUMNS).alias("row"))
-    return df.groupBy(dedup.key_struct(SALE_KEY).alias("_key")).agg(F.min(packed).alias("_b")).select("_b.row.*")
+    """One message per sale key: highest usable price, then earliest delivery, then smallest msg_id."""
+    return dedup.best_per_key(df, SALE_KEY, "resale_price", ["delivered_at", "msg_id"])
 
 
 def upsert_sales(job: FeedJob) -> DataFrame:
