@@ -12,12 +12,9 @@ import pytest
 
 from quarry.plans import resale_jobs as jobs
 
-FOLDER = "sf0.001"
-
-
-@pytest.fixture(scope="module")
-def src(data_dir):
-    return os.path.join(data_dir, FOLDER)
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def src(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -26,9 +23,9 @@ def raw_pd(spark, src):
 
 
 def test_sale_clusters_match_union_find(spark, src):
-    prepared = jobs._prepared(spark, src).toPandas()
-    kept = jobs.resale.with_identifier(jobs.clean_stage(spark, src)).toPandas()
-    parent = {r: r for r in prepared.record_id}
+    prepared = jobs._prepared(spark, src).collect()
+    kept = jobs.resale.with_identifier(jobs.clean_stage(spark, src)).collect()
+    parent = {r.record_id: r.record_id for r in prepared}
 
     def find(x):
         while parent[x] != x:
@@ -41,22 +38,20 @@ def test_sale_clusters_match_union_find(spark, src):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
 
-    key_cols = jobs.COMPOSITE_KEY
-    keyed = prepared[key_cols].astype(object).where(prepared[key_cols].notna(), "<null>").astype(str)
-    prepared["_k"] = keyed.agg("|".join, axis=1)
-    for _, ids in prepared.groupby("_k").record_id:
-        ids = list(ids)
-        for other in ids[1:]:
-            union(ids[0], other)
-    for _, ids in kept[kept.resale_identifier.notna()].groupby("resale_identifier").record_id:
-        ids = list(ids)
+    groups = {}
+    for r in prepared:
+        groups.setdefault(("k",) + tuple(_norm(r[c]) for c in jobs.COMPOSITE_KEY), []).append(r.record_id)
+    for r in kept:
+        if r.resale_identifier is not None:
+            groups.setdefault(("i", r.resale_identifier), []).append(r.record_id)
+    for ids in groups.values():
         for other in ids[1:]:
             union(ids[0], other)
     comp = {r: find(r) for r in parent}
     sizes = pd.Series(comp).value_counts()
-    got = jobs.sale_duplicate_clusters(spark, src).toPandas()
+    got = jobs.sale_duplicate_clusters(spark, src).collect()
     assert len(got) == len(prepared)
-    for row in got.itertuples():
+    for row in got:
         assert row.cluster_id == comp[row.record_id]
         assert row.cluster_size == sizes[comp[row.record_id]]
 
