@@ -125,6 +125,12 @@ def describe_counts(counts: DataFrame, x: str) -> DataFrame:
 # ------------------------------------------------------------------ whole-table profile
 
 
+def schema_summary(df: DataFrame) -> DataFrame:
+    """``(column_name, data_type)`` per column, from the schema alone."""
+    rows = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")
+
+
 def _as_text(df: DataFrame, column: str) -> Column:
     """A column's values as text for exact distinct counting (-0.0 folded into 0.0)."""
     c = F.col(column)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import WELL_FORMED_MONTH, WHOLE_STOREY_RANGE, seeded_hash, zfill
-from quarry.operators import dedup, derive, unify, validate
+from quarry.operators import audit, dedup, derive, relational, sampling, unify, validate
 from quarry.operators.validate import Domains, Rule, RuleSet, Split
 from quarry.session import lake_root
 from quarry.sources.extracts import read_extract, source_fingerprint
@@ -160,7 +160,7 @@ def prepare(validated: DataFrame, as_of: dt.date) -> DataFrame:
     """Scope to 2012-01..2016-12 by text, rename the lease year, recompute lease text."""
     lo, hi = SCOPE
     return (
-        validated.where(F.col(MONTH).between(lo, hi))
+        relational.period_scope(validated, MONTH, lo, hi)
         .withColumnRenamed("lease_commence_date", "lease_commence_year")
         .withColumn("remaining_lease", derive.lease_text_reference("lease_commence_year", as_of))
         .select(*CLEAN_COLUMNS)
@@ -226,30 +226,12 @@ def inject_default_faults(raw: DataFrame, seed: int = DEFAULT_FAULT_SEED,
 
 def complete_rows(df: DataFrame, exempt: tuple[str, ...] = ("remaining_lease",)) -> DataFrame:
     """Rows with a value in every column but ``exempt``; NaN and '' are values."""
-    cond = F.lit(True)
-    for c in df.columns:
-        if c not in exempt:
-            cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return relational.drop_nulls_except(df, list(exempt))
 
 
 def stratified_sample(df: DataFrame, n: int, seed: int, stratum: str = VERSION) -> DataFrame:
-    """min(round(n / s) half-even, stratum size) rows per stratum in seeded MD5 order.
-
-    The per-stratum size is computed first (one small aggregate) so that the
-    row-number filter has a literal bound, which lets Spark keep only that
-    many rows per stratum on each mapper before the shuffle.
-    """
-    from decimal import ROUND_HALF_EVEN, Decimal
-
-    from pyspark.sql import Window
-
-    s = df.select(F.count_distinct(stratum)).first()[0]
-    if not s:
-        return df.limit(0)
-    per = int((Decimal(n) / Decimal(s)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
-    w = Window.partitionBy(stratum).orderBy(seeded_hash(seed, RECORD_ID), RECORD_ID)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per).drop("_rn")
+    """min(round(n / s) half-even, stratum size) rows per version in seeded MD5 order."""
+    return sampling.stratified_sample(df, stratum, n, RECORD_ID, seed)
 
 
 # ---------------------------------------------------------------- the curation run
@@ -458,35 +440,8 @@ class ResaleCuration:
 
 
 def hash_audit(transformed: DataFrame, hashed: DataFrame) -> DataFrame:
-    """Rows, distinct identifiers and distinct digests must agree, row for row.
-
-    One row: ``n_rows``, ``n_distinct_identifier``, ``n_distinct_hash`` (null
-    counts as a value) and ``ok``, which also requires both tables to hold
-    the same record ids.
-    """
-    t = transformed.select(RECORD_ID, F.col("resale_identifier").alias("_ident"))
-    h = hashed.select(RECORD_ID, F.col("resale_identifier").alias("_digest"))
-    agg = (
-        t.withColumn("_t", F.lit(True))
-        .join(h.withColumn("_h", F.lit(True)), RECORD_ID, "full_outer")
-        .agg(
-            F.count_if(F.col("_h")).alias("n_rows"),
-            F.count_if(F.col("_t")).alias("_n_t"),
-            F.count_if(F.col("_t") & F.col("_h").isNull()).alias("_only_t"),
-            F.count_if(F.col("_h") & F.col("_t").isNull()).alias("_only_h"),
-            F.count_distinct(F.struct(F.when(F.col("_t"), F.col("_ident")).alias("i"))).alias("_nd_i"),
-            F.count_distinct(F.struct(F.when(F.col("_h"), F.col("_digest")).alias("d"))).alias("_nd_h"),
-        )
-    )
-    return agg.select(
-        "n_rows",
-        F.col("_nd_i").alias("n_distinct_identifier"),
-        F.col("_nd_h").alias("n_distinct_hash"),
-        (
-            (F.col("n_rows") == F.col("_nd_i")) & (F.col("_nd_i") == F.col("_nd_h"))
-            & (F.col("_only_t") == 0) & (F.col("_only_h") == 0)
-        ).alias("ok"),
-    )
+    """Rows, distinct identifiers and distinct digests agree, and no row was lost."""
+    return audit.digest_audit(transformed, hashed, RECORD_ID, "resale_identifier")
 
 
 def curation_for(spark: SparkSession, source_dir: str, **kwargs) -> ResaleCuration:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions import seeded_hash, well_formed_month
-from quarry.operators import dedup, derive, outliers, profile, unify, validate
+from quarry.functions import well_formed_month
+from quarry.operators import dedup, derive, outliers, profile, sampling, unify, validate
 from quarry.operators.components import connected_components
 from quarry.operators.validate import Domains
 from quarry.plans import resale
@@ -203,9 +203,7 @@ def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw's columns with their Spark type names (no rows scanned)."""
-    raw = _raw(spark, source_dir)
-    rows = [(f.name, f.dataType.simpleString()) for f in raw.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    return profile.schema_summary(_raw(spark, source_dir))
 
 
 # ================================================================ counts and time coverage
@@ -568,8 +566,7 @@ def median_price_by_month_type(spark: SparkSession, source_dir: str) -> DataFram
 
 def sample_rows(spark: SparkSession, source_dir: str, n: int = 1000, seed: int = 1) -> DataFrame:
     """Exact seeded sample of raw rows: the first ``n`` in MD5(seed:record_id) order."""
-    raw = _raw(spark, source_dir)
-    return raw.orderBy(seeded_hash(seed, RECORD_ID), RECORD_ID).limit(n)
+    return sampling.sample_n(_raw(spark, source_dir), n, RECORD_ID, seed)
 
 
 def stratified_sample(spark: SparkSession, source_dir: str, n: int = 15, seed: int = 4) -> DataFrame:
@@ -582,12 +579,7 @@ def stratified_sample(spark: SparkSession, source_dir: str, n: int = 15, seed: i
 def spot_check_group(spark: SparkSession, source_dir: str, seed: int = 4) -> DataFrame:
     """All cleaned sales of one seeded (month, town, flat type) group, with identifier parts."""
     parts = resale.identifier_parts(_cur(spark, source_dir).cleaned())
-    groups = parts.where(F.col("month").isNotNull() & F.col("town").isNotNull() & F.col("flat_type").isNotNull())
-    pick = groups.select(F.min(F.struct(
-        seeded_hash(seed, "month", "town", "flat_type").alias("h"), "month", "town", "flat_type"
-    )).alias("_g")).select("_g.month", "_g.town", "_g.flat_type")
-    # The pick is a single row, so broadcasting it is bounded.
-    return parts.join(F.broadcast(pick), ["month", "town", "flat_type"]).select(
+    return sampling.sample_group(parts, ["month", "town", "flat_type"], seed).select(
         RECORD_ID, "month", "town", "flat_type", "block", PRICE, "avg_price_group", "resale_identifier"
     )
 

@@ -370,3 +370,59 @@ def test_csv_ingest_forces_types(spark, scratch_dir):
     assert types["block"] == "string" and types["resale_price"] == "double" and types["floor_area_sqm"] == "double"
     assert types["lease_commence_date"] in ("int", "bigint")
     assert [r.block for r in df.collect()] == ["19", "0019A"]
+
+
+def test_relational_helpers(spark):
+    from quarry.operators import relational
+
+    df = spark.createDataFrame(
+        [("2011-12", "A", 1.0), ("2012-01", None, 2.0), ("2016-12", "B", float("nan")), (None, "A", 3.0)],
+        "month string, town string, x double",
+    )
+    assert relational.period_scope(df, "month", "2012-01", "2016-12").count() == 2
+    assert relational.drop_nulls_except(df, ["town"]).count() == 3
+    assert relational.non_null_values(df, "town").count() == 3
+    split = relational.membership_split(df, "town", ["A"])
+    assert (split.kept.count(), split.failed.count()) == (2, 2)
+    allowed = spark.createDataFrame([("B",), ("B",)], "v string")
+    split = relational.membership_split(df, "town", allowed)
+    assert (split.kept.count(), split.failed.count()) == (1, 3)
+    over = relational.conditional_overwrite(df, F.col("town") == "A", "x", 0.0)
+    assert sorted(r.x for r in over.collect() if r.town == "A") == [0.0, 0.0]
+    ordered = relational.sort_multi(df, ["town", "x"], [True, False]).collect()
+    assert [r.town for r in ordered] == ["B", "A", "A", None]
+    assert [r.x for r in relational.top_n(df, [F.col("x").asc_nulls_last()], 2).collect()] == [1.0, 2.0]
+
+
+def test_sampling_operators(spark):
+    from quarry.operators import sampling
+
+    df = spark.createDataFrame([(f"r{i}", i % 3, f"g{i % 4}") for i in range(60)], "id string, s int, g string")
+    a = {r.id for r in sampling.sample_n(df, 10, "id", 7).collect()}
+    b = {r.id for r in sampling.sample_n(df, 20, "id", 7).collect()}
+    want = sorted(range(60), key=lambda i: (hashlib.md5(f"7:r{i}".encode()).hexdigest(), f"r{i}"))
+    assert a == {f"r{i}" for i in want[:10]} and a <= b
+    strat = sampling.stratified_sample(df, "s", 7, "id", 3).collect()
+    counts = {}
+    for r in strat:
+        counts[r.s] = counts.get(r.s, 0) + 1
+    assert counts == {0: 2, 1: 2, 2: 2}
+    group = sampling.sample_group(df, ["g"], 4).collect()
+    picked = min(("g0", "g1", "g2", "g3"), key=lambda g: (hashlib.md5(f"4:{g}".encode()).hexdigest(), g))
+    assert {r.g for r in group} == {picked} and len(group) == 15
+
+
+def test_retention_and_digest_audit(spark):
+    from quarry.operators import audit
+
+    before = spark.range(10)
+    r = audit.retention_ratio(before, before.where("id < 4"), "filter").first()
+    assert (r.step, r.before, r.after, r.ratio) == ("filter", 10, 4, 0.4)
+    empty = audit.retention_ratio(before.where("id < 0"), before.where("id < 0")).first()
+    assert empty.ratio is None
+    plain = spark.createDataFrame([("a", "S1"), ("b", "S2"), ("c", None)], "id string, v string")
+    hashed = plain.withColumn("v", F.sha2("v", 256))
+    ok = audit.digest_audit(plain, hashed, "id", "v").first()
+    assert ok.ok and ok.n_rows == 3 and ok.n_distinct_identifier == 3
+    bad = audit.digest_audit(plain, hashed.where("id != 'a'"), "id", "v").first()
+    assert not bad.ok
