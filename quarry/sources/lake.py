@@ -54,6 +54,9 @@ class HadoopFiles:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_file(self, path: str) -> bool:
+        return bool(self._fs(path).getFileStatus(self._path(path)).isFile())
+
     def list_names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

@@ -135,9 +135,8 @@ FEED_RULES = RuleSet([Rule(r.column, True, r.pattern, r.domain) for r in RESALE_
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single
     file as a glob matching just that file (the source lists folders)."""
-    files = HadoopFiles(spark)
-    listing = files.file_listing(path)
-    if len(listing) == 1 and listing[0][0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]):
+    path = path.rstrip("/")
+    if HadoopFiles(spark).is_file(path):
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path
