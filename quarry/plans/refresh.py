@@ -59,7 +59,7 @@ def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[R
         extracts={**cur.sources.extracts, version: new_path},
         feed=cur.sources.feed, domain_values=cur.sources.domain_values, catalog=cur.sources.catalog,
     )
-    new_cur = replace(cur, sources=new_sources, _fps={}, _done={})
+    new_cur = replace(cur, sources=new_sources, _fps={}, _done={}, _cached=[])
     report = []
     if not digits_same or cur.inject_faults:
         new_cur.hashed()

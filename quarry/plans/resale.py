@@ -271,6 +271,7 @@ class ResaleCuration:
     num_partitions: int | None = None
     _fps: dict[str, str] = field(default_factory=dict)
     _done: dict[str, tuple] = field(default_factory=dict)
+    _cached: list = field(default_factory=list)
 
     # -------------------------------------------------------------- plumbing
 
@@ -421,12 +422,23 @@ class ResaleCuration:
     def hashed(self) -> DataFrame:
         return self.lake.read_commit(self._hash_commit())
 
+    def close(self) -> None:
+        """Release what a dry run keeps cached (the positioned rows behind its record ids)."""
+        while self._cached:
+            self._cached.pop().release()
+
     def run(self) -> DataFrame:
-        """The whole curation; in sample mode a dry run that writes nothing."""
+        """The whole curation; in sample mode a dry run that writes nothing.
+
+        A dry run's result depends on cached row positions: call :meth:`close`
+        once it has been consumed.
+        """
         if self.sample is None:
             return self.hashed()
         extracts = self.sources.read_extracts(self.spark)
-        raw = unify_extracts(extracts, self.num_partitions).df
+        unified = unify_extracts(extracts, self.num_partitions)
+        self._cached.append(unified)
+        raw = unified.df
         if self.inject_faults:
             raw_in, _ = inject_default_faults(raw, self.fault_seed)
             split = validate_raw(raw_in, Domains.learned_from(raw))

@@ -84,6 +84,7 @@ def test_sampled_dry_run_writes_nothing(spark, data_dir, scratch_dir):
     sources = resale.ResaleSources.in_folder(data_dir + "/sf0.001")
     cur = resale.ResaleCuration(spark, sources, lake, sample=15, sample_seed=4)
     n = cur.run().count()
+    cur.close()
     assert 0 < n <= 15
     assert not lake.files.exists(scratch_dir + "/lake")
 
