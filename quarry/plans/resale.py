@@ -32,12 +32,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from quarry.functions import WELL_FORMED_MONTH, WHOLE_STOREY_RANGE, seeded_hash, zfill
 from quarry.operators import audit, dedup, derive, relational, sampling, unify, validate
 from quarry.operators.validate import Domains, Rule, RuleSet, Split
 from quarry.session import lake_root
-from quarry.sources.extracts import read_extract, source_fingerprint
+from quarry.sources.extracts import csv_ingest, read_extract, source_fingerprint
 from quarry.sources.lake import Commit, Lake, fingerprint
 
 # Bumped whenever a stage's output for the same input would change, so that
@@ -108,14 +109,30 @@ class InvariantError(RuntimeError):
 # ---------------------------------------------------------------- sources
 
 
+# Types forced when extracts land as CSV: amounts are doubles even when every
+# value is whole, text stays text (inference would read '2012-03' months as
+# timestamps and '007' blocks as numbers), years and line numbers are bigints.
+CSV_TYPES = {
+    "line_no": LongType(), "month": StringType(), "town": StringType(), "flat_type": StringType(),
+    "block": StringType(), "street_name": StringType(), "storey_range": StringType(),
+    "floor_area_sqm": DoubleType(), "flat_model": StringType(), "lease_commence_date": LongType(),
+    "remaining_lease": LongType(), "resale_price": DoubleType(),
+}
+
+
 @dataclass(frozen=True)
 class ResaleSources:
-    """Locations of the landed extracts (by version) and the side tables."""
+    """Locations of the landed extracts (by version) and the side tables.
+
+    ``fmt`` is the extracts' format: ``parquet``, or ``csv`` for headered
+    CSV read with :data:`CSV_TYPES` forced over the inferred schema.
+    """
 
     extracts: dict[int, str]
     feed: str | None = None
     domain_values: str | None = None
     catalog: str | None = None
+    fmt: str = "parquet"
 
     @classmethod
     def in_folder(cls, folder: str) -> "ResaleSources":
@@ -128,7 +145,9 @@ class ResaleSources:
         )
 
     def read_extracts(self, spark: SparkSession) -> dict[int, DataFrame]:
-        return {v: read_extract(spark, p) for v, p in sorted(self.extracts.items())}
+        if self.fmt == "csv":
+            return {v: csv_ingest(spark, p, CSV_TYPES) for v, p in sorted(self.extracts.items())}
+        return {v: read_extract(spark, p, self.fmt) for v, p in sorted(self.extracts.items())}
 
 
 # ---------------------------------------------------------------- stages

@@ -27,23 +27,22 @@ def csv_ingest(
 
     The inferred schema is patched by column name and the file is then read
     with that explicit schema, so the forced types hold for every row and the
-    full read happens once.  CSV schemas bind by position, so the patched
+    full read happens once.  Values may hold quoted line breaks (multi-line
+    records), as raw extracts do.  CSV schemas bind by position, so the patched
     schema keeps the header's column order.  Inference reads ``sample_ratio``
     of the rows; very large extracts can lower it, at the risk of inferring a
     narrower type than some unsampled row needs (such rows then read as null).
     """
-    inferred = (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("samplingRatio", sample_ratio)
-        .csv(path)
-        .schema
+    reader = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
+    inferred = reader.option("inferSchema", True).option("samplingRatio", sample_ratio).csv(path).schema
     overrides = overrides or {}
     schema = StructType(
         [StructField(f.name, overrides.get(f.name, f.dataType), True) for f in inferred.fields]
     )
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:

@@ -86,3 +86,18 @@ def test_publish_checks_contract(spark, scratch_dir):
     assert problems == {"record_id": "type", "tabling_version": None, "extra_col": "missing", "month": "extra"}
     with pytest.raises(Exception):
         spark.sql("SELECT * FROM published_bad").collect()
+
+
+def test_csv_landed_extracts_give_the_same_raw(spark, data_dir, scratch_dir):
+    parquet_sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "sf0.001"))
+    csv_paths = {}
+    for version, path in parquet_sources.extracts.items():
+        target = f"{scratch_dir}/csv/v{version}"
+        (spark.read.parquet(path).coalesce(1).write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
+        csv_paths[version] = target
+    csv_sources = resale.ResaleSources(csv_paths, fmt="csv")
+    from_parquet = resale.ResaleCuration(spark, parquet_sources, Lake(spark, scratch_dir + "/a")).raw()
+    from_csv = resale.ResaleCuration(spark, csv_sources, Lake(spark, scratch_dir + "/b")).raw()
+    assert from_csv.dtypes == from_parquet.dtypes
+    assert sorted(repr(tuple(r)) for r in from_csv.collect()) == sorted(repr(tuple(r)) for r in from_parquet.collect())
