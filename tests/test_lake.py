@@ -81,6 +81,14 @@ def test_publish_checks_contract(spark, scratch_dir):
     report = publish(spark, lake, "hashed", "published_ok", contract, ["tabling_version", "month"])
     assert all(r.problem is None for r in report.collect())
     assert spark.sql("SELECT count(*) FROM published_ok WHERE month = '2016-01'").first()[0] == 1
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        spark.sql("SELECT * FROM published_ok WHERE month = '2016-01' AND tabling_version = 1").explain()
+    plan = out.getvalue()
+    assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
     bad = [("record_id", "bigint"), ("tabling_version", "int"), ("extra_col", "string")]
     problems = {r.column_name: r.problem for r in contract_report(spark, lake, "hashed", bad, ["tabling_version"]).collect()}
     assert problems == {"record_id": "type", "tabling_version": None, "extra_col": "missing", "month": "extra"}
