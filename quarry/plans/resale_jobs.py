@@ -145,6 +145,7 @@ def inject_faults_check(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     corrupted, victims = resale.inject_default_faults(raw)
     cases = validate.failure_cases(corrupted, RESALE_RULES, Domains.learned_from(raw), [RECORD_ID])
+    # One id per fault: the broadcast side is as small as the fault list.
     return cases.join(F.broadcast(victims), RECORD_ID, "left_semi")
 
 
