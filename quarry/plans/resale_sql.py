@@ -306,6 +306,66 @@ SELECT town, substr(month, 1, 4) AS year, count(*) AS n, count(per_sqm) AS n_pri
        quantile_cont(per_sqm, 0.5) AS median_price_per_sqm, avg(per_sqm) AS mean_price_per_sqm
 FROM s GROUP BY 1, 2"""
 
+STAGE_RETENTION_SQL = RESALE_CTES + """
+, n AS (SELECT (SELECT count(*) FROM raw) AS raw, (SELECT count(*) FROM validated) AS validated,
+               (SELECT count(*) FROM prepared) AS scope, (SELECT count(*) FROM cleaned) AS cleaned,
+               (SELECT count(*) FROM transformed) AS transformed, (SELECT count(*) FROM hashed) AS hashed),
+  steps AS (SELECT 'validate' AS step, raw AS before, validated AS after FROM n
+            UNION ALL SELECT 'scope', validated, scope FROM n
+            UNION ALL SELECT 'composite_dedup', scope, cleaned FROM n
+            UNION ALL SELECT 'identifier_dedup', cleaned, transformed FROM n
+            UNION ALL SELECT 'hash', transformed, hashed FROM n)
+SELECT step, before, after, CASE WHEN before > 0 THEN after / before END AS ratio FROM steps"""
+HASH_AUDIT_SQL = RESALE_CTES + """
+SELECT (SELECT count(*) FROM hashed) AS n_rows,
+       (SELECT count(DISTINCT coalesce(resale_identifier, '<null>')) FROM transformed) AS n_distinct_identifier,
+       (SELECT count(DISTINCT coalesce(resale_identifier, '<null>')) FROM hashed) AS n_distinct_hash,
+       (SELECT count(*) FROM hashed) = (SELECT count(DISTINCT coalesce(resale_identifier, '<null>')) FROM transformed)
+       AND (SELECT count(DISTINCT coalesce(resale_identifier, '<null>')) FROM transformed)
+           = (SELECT count(DISTINCT coalesce(resale_identifier, '<null>')) FROM hashed) AS ok"""
+EXTRACT_COVERAGE_SQL = RESALE_CTES + """
+, cat AS (SELECT tabling_version, first_month, last_month FROM extract_catalog WHERE loaded),
+  cal AS (SELECT tabling_version, strftime(unnest(generate_series(strptime(first_month || '-01', '%Y-%m-%d'),
+                 strptime(last_month || '-01', '%Y-%m-%d'), INTERVAL 1 MONTH)), '%Y-%m') AS month FROM cat),
+  ok AS (SELECT *, coalesce(regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])'), false) AS good FROM raw)
+SELECT c.tabling_version,
+       (SELECT count(*) FROM ok WHERE ok.tabling_version = c.tabling_version) AS n_rows,
+       (SELECT count(*) FROM ok WHERE ok.tabling_version = c.tabling_version AND good AND month < c.first_month)
+           AS n_before,
+       (SELECT count(*) FROM ok WHERE ok.tabling_version = c.tabling_version AND good AND month > c.last_month)
+           AS n_after,
+       (SELECT count(*) FROM ok WHERE ok.tabling_version = c.tabling_version AND NOT good) AS n_malformed,
+       (SELECT count(*) FROM cal WHERE cal.tabling_version = c.tabling_version AND NOT EXISTS (
+            SELECT 1 FROM ok WHERE ok.tabling_version = cal.tabling_version AND ok.month = cal.month))
+           AS n_missing_months
+FROM cat c"""
+SPOT_CHECK_GROUP_SQL = RESALE_CTES + """
+, pick AS (SELECT month, town, flat_type FROM identified
+           WHERE month IS NOT NULL AND town IS NOT NULL AND flat_type IS NOT NULL
+           ORDER BY md5('4:' || month || '|' || town || '|' || flat_type), month, town, flat_type LIMIT 1)
+SELECT i.record_id, i.month, i.town, i.flat_type, i.block, i.resale_price, i.avg_price_group, i.resale_identifier
+FROM identified i JOIN pick p ON i.month = p.month AND i.town = p.town AND i.flat_type = p.flat_type"""
+VALIDATE_SUPPLIED_DOMAINS_SQL = RESALE_CTES + """
+, checks AS (
+    SELECT record_id, tabling_version, list_filter([
+        CASE WHEN month IS NULL THEN 'month:not_null'
+             WHEN NOT regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])') THEN 'month:pattern' END,
+        CASE WHEN storey_range IS NULL THEN 'storey_range:not_null'
+             WHEN NOT regexp_full_match(storey_range, '[0-9]{2} TO [0-9]{2}') THEN 'storey_range:pattern' END,
+        CASE WHEN town IS NULL THEN 'town:not_null'
+             WHEN town NOT IN (SELECT allowed_value FROM domain_values WHERE column_name = 'town')
+             THEN 'town:domain' END,
+        CASE WHEN flat_type IS NULL THEN 'flat_type:not_null'
+             WHEN flat_type NOT IN (SELECT allowed_value FROM domain_values WHERE column_name = 'flat_type')
+             THEN 'flat_type:domain' END,
+        CASE WHEN flat_model IS NULL THEN 'flat_model:not_null'
+             WHEN flat_model NOT IN (SELECT allowed_value FROM domain_values WHERE column_name = 'flat_model')
+             THEN 'flat_model:domain' END
+    ], lambda x: x IS NOT NULL) AS failed
+    FROM raw
+)
+SELECT record_id, tabling_version, list_sort(failed) AS failed_checks FROM checks WHERE len(failed) > 0"""
+
 # Delivery feed: distinct messages, and those passing the rules with the owner's domains.
 FEED_CTES = """
 WITH msgs AS (
@@ -413,6 +473,11 @@ ORACLE_SQL = {
     "quality_by_month": QUALITY_BY_MONTH_SQL,
     "case_variants": CASE_VARIANTS_SQL,
     "price_per_sqm_by_town_year": PRICE_PER_SQM_BY_TOWN_YEAR_SQL,
+    "stage_retention": STAGE_RETENTION_SQL,
+    "hash_audit": HASH_AUDIT_SQL,
+    "extract_coverage": EXTRACT_COVERAGE_SQL,
+    "spot_check_group": SPOT_CHECK_GROUP_SQL,
+    "validate_supplied_domains": VALIDATE_SUPPLIED_DOMAINS_SQL,
     "feed_dedup_stream": FEED_DEDUP_STREAM_SQL,
     "feed_validate_stream": FEED_VALIDATE_STREAM_SQL,
     "feed_monthly_counts_stream": FEED_MONTHLY_COUNTS_STREAM_SQL,
