@@ -366,6 +366,62 @@ VALIDATE_SUPPLIED_DOMAINS_SQL = RESALE_CTES + """
 )
 SELECT record_id, tabling_version, list_sort(failed) AS failed_checks FROM checks WHERE len(failed) > 0"""
 
+PROFILE_OVERVIEW_SQL = RESALE_CTES + """
+SELECT count(*) AS n_rows, 13 AS n_columns, count(*) - count(month) + count(*) - count(town) + count(*) - count(flat_type) + count(*) - count(block) + count(*) - count(street_name) + count(*) - count(storey_range) + count(*) - count(floor_area_sqm) + count(*) - count(flat_model) + count(*) - count(lease_commence_date) + count(*) - count(resale_price) + count(*) - count(tabling_version) + count(*) - count(remaining_lease) + count(*) - count(record_id) AS n_missing_cells,
+       count(*) - count(DISTINCT (month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, lease_commence_date, resale_price, tabling_version, remaining_lease)) AS n_duplicate_rows,
+       (count(*) - count(month) + count(*) - count(town) + count(*) - count(flat_type) + count(*) - count(block) + count(*) - count(street_name) + count(*) - count(storey_range) + count(*) - count(floor_area_sqm) + count(*) - count(flat_model) + count(*) - count(lease_commence_date) + count(*) - count(resale_price) + count(*) - count(tabling_version) + count(*) - count(remaining_lease) + count(*) - count(record_id)) / (count(*) * 13) AS pcnt_missing
+FROM raw"""
+NUMERIC_CORRELATIONS_SQL = RESALE_CTES + """
+SELECT 'floor_area_sqm' AS col_a, 'lease_commence_date' AS col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM (SELECT CASE WHEN NOT isnan(floor_area_sqm::DOUBLE) THEN floor_area_sqm::DOUBLE END AS x, CASE WHEN NOT isnan(lease_commence_date::DOUBLE) THEN lease_commence_date::DOUBLE END AS y FROM raw) WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL
+SELECT 'floor_area_sqm' AS col_a, 'remaining_lease' AS col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM (SELECT CASE WHEN NOT isnan(floor_area_sqm::DOUBLE) THEN floor_area_sqm::DOUBLE END AS x, CASE WHEN NOT isnan(remaining_lease::DOUBLE) THEN remaining_lease::DOUBLE END AS y FROM raw) WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL
+SELECT 'floor_area_sqm' AS col_a, 'resale_price' AS col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM (SELECT CASE WHEN NOT isnan(floor_area_sqm::DOUBLE) THEN floor_area_sqm::DOUBLE END AS x, CASE WHEN NOT isnan(resale_price::DOUBLE) THEN resale_price::DOUBLE END AS y FROM raw) WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL
+SELECT 'lease_commence_date' AS col_a, 'remaining_lease' AS col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM (SELECT CASE WHEN NOT isnan(lease_commence_date::DOUBLE) THEN lease_commence_date::DOUBLE END AS x, CASE WHEN NOT isnan(remaining_lease::DOUBLE) THEN remaining_lease::DOUBLE END AS y FROM raw) WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL
+SELECT 'lease_commence_date' AS col_a, 'resale_price' AS col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM (SELECT CASE WHEN NOT isnan(lease_commence_date::DOUBLE) THEN lease_commence_date::DOUBLE END AS x, CASE WHEN NOT isnan(resale_price::DOUBLE) THEN resale_price::DOUBLE END AS y FROM raw) WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL
+SELECT 'remaining_lease' AS col_a, 'resale_price' AS col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM (SELECT CASE WHEN NOT isnan(remaining_lease::DOUBLE) THEN remaining_lease::DOUBLE END AS x, CASE WHEN NOT isnan(resale_price::DOUBLE) THEN resale_price::DOUBLE END AS y FROM raw) WHERE x IS NOT NULL AND y IS NOT NULL"""
+PROFILE_HISTOGRAM_SQL = RESALE_CTES + """
+, long AS (
+SELECT 'floor_area_sqm' AS column_name, CASE WHEN NOT isnan(floor_area_sqm::DOUBLE) THEN floor_area_sqm::DOUBLE END AS v FROM raw
+UNION ALL
+SELECT 'lease_commence_date' AS column_name, CASE WHEN NOT isnan(lease_commence_date::DOUBLE) THEN lease_commence_date::DOUBLE END AS v FROM raw
+UNION ALL
+SELECT 'remaining_lease' AS column_name, CASE WHEN NOT isnan(remaining_lease::DOUBLE) THEN remaining_lease::DOUBLE END AS v FROM raw
+UNION ALL
+SELECT 'resale_price' AS column_name, CASE WHEN NOT isnan(resale_price::DOUBLE) THEN resale_price::DOUBLE END AS v FROM raw
+), usable AS (SELECT * FROM long WHERE v IS NOT NULL),
+  r AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM usable GROUP BY 1),
+  binned AS (
+    SELECT u.column_name,
+           CASE WHEN r.hi = r.lo THEN 1 ELSE least(10, 1 + floor(10 * (u.v - r.lo) / (r.hi - r.lo)))::INTEGER END AS bin
+    FROM usable u JOIN r USING (column_name)),
+  grid AS (SELECT column_name, lo, hi, unnest(range(1, 11)) AS bin FROM r)
+SELECT g.column_name, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS lower,
+       g.lo + g.bin * (g.hi - g.lo) / 10 AS upper,
+       (SELECT count(*) FROM binned b WHERE b.column_name = g.column_name AND b.bin = g.bin) AS count
+FROM grid g"""
+
 # Delivery feed: distinct messages, and those passing the rules with the owner's domains.
 FEED_CTES = """
 WITH msgs AS (
@@ -474,6 +530,9 @@ ORACLE_SQL = {
     "case_variants": CASE_VARIANTS_SQL,
     "price_per_sqm_by_town_year": PRICE_PER_SQM_BY_TOWN_YEAR_SQL,
     "stage_retention": STAGE_RETENTION_SQL,
+    "profile_overview": PROFILE_OVERVIEW_SQL,
+    "numeric_correlations": NUMERIC_CORRELATIONS_SQL,
+    "profile_histogram": PROFILE_HISTOGRAM_SQL,
     "hash_audit": HASH_AUDIT_SQL,
     "extract_coverage": EXTRACT_COVERAGE_SQL,
     "spot_check_group": SPOT_CHECK_GROUP_SQL,
