@@ -367,9 +367,20 @@ VALIDATE_SUPPLIED_DOMAINS_SQL = RESALE_CTES + """
 SELECT record_id, tabling_version, list_sort(failed) AS failed_checks FROM checks WHERE len(failed) > 0"""
 
 PROFILE_OVERVIEW_SQL = RESALE_CTES + """
-SELECT count(*) AS n_rows, 13 AS n_columns, count(*) - count(month) + count(*) - count(town) + count(*) - count(flat_type) + count(*) - count(block) + count(*) - count(street_name) + count(*) - count(storey_range) + count(*) - count(floor_area_sqm) + count(*) - count(flat_model) + count(*) - count(lease_commence_date) + count(*) - count(resale_price) + count(*) - count(tabling_version) + count(*) - count(remaining_lease) + count(*) - count(record_id) AS n_missing_cells,
-       count(*) - count(DISTINCT (month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, lease_commence_date, resale_price, tabling_version, remaining_lease)) AS n_duplicate_rows,
-       (count(*) - count(month) + count(*) - count(town) + count(*) - count(flat_type) + count(*) - count(block) + count(*) - count(street_name) + count(*) - count(storey_range) + count(*) - count(floor_area_sqm) + count(*) - count(flat_model) + count(*) - count(lease_commence_date) + count(*) - count(resale_price) + count(*) - count(tabling_version) + count(*) - count(remaining_lease) + count(*) - count(record_id)) / (count(*) * 13) AS pcnt_missing
+, missing AS (
+    SELECT (count(*) - count(month)) + (count(*) - count(town)) + (count(*) - count(flat_type))
+           + (count(*) - count(block)) + (count(*) - count(street_name)) + (count(*) - count(storey_range))
+           + (count(*) - count(floor_area_sqm)) + (count(*) - count(flat_model))
+           + (count(*) - count(lease_commence_date)) + (count(*) - count(resale_price))
+           + (count(*) - count(tabling_version)) + (count(*) - count(remaining_lease))
+           + (count(*) - count(record_id)) AS cells
+    FROM raw
+)
+SELECT count(*) AS n_rows, 13 AS n_columns, (SELECT cells FROM missing) AS n_missing_cells,
+       count(*) - count(DISTINCT (month, town, flat_type, block, street_name, storey_range, floor_area_sqm,
+                                  flat_model, lease_commence_date, resale_price, tabling_version, remaining_lease))
+           AS n_duplicate_rows,
+       (SELECT cells FROM missing) / (count(*) * 13) AS pcnt_missing
 FROM raw"""
 NUMERIC_CORRELATIONS_SQL = RESALE_CTES + """
 SELECT 'floor_area_sqm' AS col_a, 'lease_commence_date' AS col_b, count(*) AS n,
