@@ -70,8 +70,9 @@ def _verified(recipes: DataFrame) -> DataFrame:
 
 
 def _groups(recipes: DataFrame) -> DataFrame:
-    groups = recipes.groupBy("recipe").agg(
-        F.count("*").alias("group_size"), F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("best"))
+    # Written first, so that the join may split a recipe that many documents share.
+    groups = settled(recipes.groupBy("recipe").agg(
+        F.count("*").alias("group_size"), F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("best")))
     return recipes.join(groups, "recipe").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("doc_id") == F.col("best.doc_id")).alias("kept"), "text_sha256")
