@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from quarry.llm.common import settled
 
 BLANK = "▁"
-#: What no piece reaches across: blanks but at its start, and line ends.
-UNIT = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
+#: Latin letters, or anything else but a line end, with the blanks before them. No piece reaches across two units.
+UNIT = re.compile(f"{BLANK}*[A-Za-zÀ-ɏ]+|\n|{BLANK}*[^A-Za-zÀ-ɏ{BLANK}\n]+|{BLANK}+")
 LONGEST_UNIT = 48
-DICTIONARY_UNITS = 250_000
+DICTIONARY_UNITS = 150_000
+NO_PIECE = float("inf")
 CACHED_UNITS = 100_000
 COUNTED_UNITS = 500_000
 
@@ -43,13 +45,34 @@ class PieceModel:
             elif model.is_control(i) or model.is_unknown(i):
                 self.spelled.append(b"")
             else:
-                if re.search(f"[^{BLANK}]{BLANK}|\n", piece):
-                    raise ValueError(f"piece {piece!r} reaches across a blank or a line end")
+                if len(UNIT.findall(piece)) != 1:
+                    raise ValueError(f"piece {piece!r} reaches across two units of text")
                 self.ids[piece], self.ranks[piece] = i, -model.get_score(i)
                 self.spelled.append(piece.replace(BLANK, " ").encode())
 
     def encode_unit(self, unit: str) -> bytes:
         """The unit's ids as 32-bit numbers: neighbours are joined in order of rank, the leftmost first."""
+        parts = self._joined(unit) if len(unit) <= LONGEST_UNIT else self._joined_long(unit)
+        ids = []
+        for piece in parts:
+            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+        return array("i", ids).tobytes()
+
+    def _joined(self, unit: str) -> list[str]:
+        parts, rank = list(unit), self.ranks.get
+        ranks = [rank(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < NO_PIECE:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], NO_PIECE)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], NO_PIECE)
+        return parts
+
+    def _joined_long(self, unit: str) -> list[str]:
+        """The same with a queue, for text without blanks, where looking at all pairs each time takes too long."""
         size = len(unit)
         ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
         queue = [(self.ranks[p], i, i + 2) for i in range(size - 1) if (p := unit[i:i + 2]) in self.ranks]
@@ -66,12 +89,7 @@ class PieceModel:
                     heappush(queue, (self.ranks[p], start, ends[end]))
             if start and (p := unit[before[start]:end]) in self.ranks:
                 heappush(queue, (self.ranks[p], before[start], end))
-        ids, at = [], 0
-        while at < size:
-            piece = unit[at:ends[at]]
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-            at = ends[at]
-        return np.array(ids, dtype="<i4").tobytes()
+        return [unit[i:end] for i, end in enumerate(ends) if end]
 
 
 def units_of(text: str) -> list[str]:
@@ -147,7 +165,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
     """``doc_id`` and ``ids`` (array of int) for every document; null for a null text, empty for an empty one.
 
     Texts fall into units that no piece reaches across, mostly a word with the
-    blank before it.  The most frequent units of the corpus are encoded once
+    blank before it or a run of punctuation.  The most frequent units of the corpus are encoded once
     each over the relational lattice and sent to all tasks, at most
     ``dictionary_units`` of them.  The rest, which are rare or long, are joined
     by the same rule where they occur, so neither texts nor words are shuffled
@@ -165,17 +183,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
         dictionary, rules = shared.value
         cache: dict[str, bytes] = {}
 
-        def encoded(unit: str) -> bytes:
-            ids = dictionary.get(unit) or cache.get(unit)
-            if ids is None:
-                if len(cache) >= CACHED_UNITS:
-                    cache.clear()
-                ids = cache[unit] = rules.encode_unit(unit)
-            return ids
+        def encoded(text: str) -> bytes:
+            units = units_of(text)
+            ids = list(map(dictionary.get, units))
+            for i in [i for i, found in enumerate(ids) if found is None]:
+                ids[i] = cache.get(units[i])
+                if ids[i] is None:
+                    if len(cache) >= CACHED_UNITS:
+                        cache.clear()
+                    ids[i] = cache[units[i]] = rules.encode_unit(units[i])
+            return b"".join(ids)
 
         for batch in batches:
-            values = batch.column(1).to_pylist()
-            ids = [None if t is None else b"".join(map(encoded, units_of(t))) for t in values]
+            ids = [None if t is None else encoded(t) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids], dtype=np.int32)
             flat = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), dtype="<i4"))
             lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([i is None for i in ids]))
@@ -195,8 +215,10 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, doc_id: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = shared.value
         for batch in batches:
-            texts = [None if i is None else b"".join(map(spelled.__getitem__, i))[1:].decode("utf-8", "replace")
-                     for i in batch.column(1).to_pylist()]
+            lists = batch.column(1)
+            flat, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+            texts = [b"".join(map(spelled.__getitem__, flat[a:b].tolist()))[1:].decode("utf-8", "replace") if known else None
+                     for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select(F.col(doc_id).alias("doc_id"), F.col(ids).alias("ids")).mapInArrow(
