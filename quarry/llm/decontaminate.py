@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import small_batches
+
 BLOCK_BYTES = 16 << 20
 
 #: Lower-cases A-Z and turns every ASCII byte that is neither a letter nor a digit into a space.
@@ -101,7 +103,7 @@ def _search(texts: DataFrame, items: list, window_words: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(0).to_pylist():
                 counts.update(filter(vocabulary.value.__contains__, words_of(text)))
         yield pa.RecordBatch.from_arrays(
@@ -113,7 +115,7 @@ def _search(texts: DataFrame, items: list, window_words: int) -> DataFrame:
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n_words, spans, found = [], [], []
             for text in batch.column(1).to_pylist():
                 words = words_of(text)

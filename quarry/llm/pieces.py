@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import settled
+from quarry.llm.common import settled, small_batches
 
 BLANK = "▁"
 #: Latin letters, or anything else but a line end, with the blanks before them. No piece reaches across two units.
@@ -105,7 +105,7 @@ def frequent_units(texts: DataFrame, most: int) -> DataFrame:
                 [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["unit", "n"])
 
         counts: Counter = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(0).to_pylist():
                 counts.update(units_of(text or ""))
                 if len(counts) > COUNTED_UNITS:
@@ -194,7 +194,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
                     ids[i] = cache[units[i]] = rules.encode_unit(units[i])
             return b"".join(ids)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [None if t is None else encoded(t) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(i or b"") // 4 for i in ids], dtype=np.int32)
             flat = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), dtype="<i4"))
@@ -214,7 +214,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, doc_id: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = batch.column(1)
             flat, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
             texts = [b"".join(map(spelled.__getitem__, flat[a:b].tolist()))[1:].decode("utf-8", "replace") if known else None

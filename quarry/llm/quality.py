@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import small_batches
+
 N_FEATURES = 192
 KERNEL_WIDTH = 4.0
 RIDGE = 0.3
@@ -47,7 +49,7 @@ def document_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``doc_id`` and ``stats`` (array of double) for every document, from its whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [statistics(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "stats"])
 
@@ -100,7 +102,7 @@ def learn_quality(examples: DataFrame) -> QualityModel:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
-        for batch in batches:
+        for batch in small_batches(batches):
             x = np.hstack([model.features(_matrix(batch.column(0))), np.array(batch.column(1).to_pylist(), float)[:, None]])
             total += x.T @ x
         yield pa.RecordBatch.from_arrays(
@@ -115,7 +117,7 @@ def learn_quality(examples: DataFrame) -> QualityModel:
     model.weights = inverse @ sums[:-1, -1]
 
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             x, y = model.features(_matrix(batch.column(0))), np.array(batch.column(1).to_pylist(), float)
             own = np.minimum(np.einsum("ij,jk,ik->i", x, inverse, x, optimize=True), 0.999)
             raw = (x @ model.weights - own * y) / (1 - own)
@@ -144,7 +146,7 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
     """``stats`` rows (``doc_id``, ``stats``) as ``doc_id`` and ``score``, from 0 (poor) to 1 (good)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(model.score(_matrix(batch.column(1))))], ["doc_id", "score"])
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import small_batches
+
 #: Order in which kinds with an equal start are listed; the first three are reported by themselves.
 KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 
@@ -86,7 +88,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for value in batch.column(1).to_pylist():
                 base = base_spans(value or "")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import settled
+from quarry.llm.common import settled, small_batches
 from quarry.llm.components import connected_components
 
 HASH_SEED = 42
@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int) ->
     """``(doc_id, fingerprint)`` with the fingerprint as a signed long; a null text has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [fingerprint(t or b"", shingle_words) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 
