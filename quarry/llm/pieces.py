@@ -23,7 +23,7 @@ LONGEST_UNIT = 48
 DICTIONARY_UNITS = 150_000
 NO_PIECE = float("inf")
 CACHED_UNITS = 100_000
-COUNTED_UNITS = 500_000
+COUNTED_UNITS = 200_000
 
 
 class PieceModel:
