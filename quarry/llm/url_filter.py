@@ -93,9 +93,10 @@ def _grown(leaves: DataFrame, depth: int) -> DataFrame:
     apart = F.try_divide(F.abs(F.col("blocked") - F.col("labelled") * share),
                          F.sqrt(F.col("labelled") * share * (1 - share)))
     common = (F.col("n") >= MIN_SUPPORT) & (F.col("n") >= MIN_SHARE * F.col("all_n"))
-    named = branches.join(parents, ["host", "template"]).select(
+    # Written first, so that the joins to the leaves may split a host that holds many pages.
+    named = settled(branches.join(parents, ["host", "template"]).select(
         "host", "template", "segment",
-        F.when(common & (apart > SIMILAR_Z), F.col("segment")).otherwise(WILDCARD).alias("name"))
+        F.when(common & (apart > SIMILAR_Z), F.col("segment")).otherwise(WILDCARD).alias("name")))
     return settled(here.join(named, ["host", "template", "segment"], "left").select(
         "host", "segments", "n", "labelled", "blocked",
         F.when(F.col("segment").isNull(), F.col("template"))
@@ -113,6 +114,6 @@ def _block_shares(leaves: DataFrame) -> DataFrame:
         return (F.col(blocked) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
 
     kind = smoothed("kind_blocked", "kind_labelled", F.lit(overall))
-    judged = templates.join(kinds, "template").select(
-        "host", "template", smoothed("blocked", "labelled", kind).alias("block_share"))
+    judged = settled(templates.join(kinds, "template").select(
+        "host", "template", smoothed("blocked", "labelled", kind).alias("block_share")))
     return leaves.join(judged, ["host", "template"]).select("host", "segments", "template", "block_share")
