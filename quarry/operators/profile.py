@@ -442,7 +442,8 @@ def categorical_association(df: DataFrame, columns: list[str]) -> DataFrame:
     joined = cells.join(row_tot, ["col_a", "col_b", "x"]).join(col_tot, ["col_a", "col_b", "y"])
     stats = joined.groupBy("col_a", "col_b").agg(
         F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r_tot") * F.col("c_tot"))).alias("s"),
+        # Ratios first: products of counts would overflow a long beyond three billion rows.
+        F.sum((F.col("o") / F.col("r_tot")) * (F.col("o") / F.col("c_tot"))).alias("s"),
         F.count_distinct("x").alias("r"),
         F.count_distinct("y").alias("c"),
     )

@@ -64,7 +64,7 @@ def fold_feed(cur: ResaleCuration, messages: DataFrame) -> DataFrame:
         delta = lake.write("with_feed/cleaned_months", kept, ["month"], fingerprint("months", changed))
         for m in changed:
             done[m] = {"fp": month_fps[m], "path": f"{delta.data_dir}/month={m}"}
-    parts = [{"path": base.data_dir, "values": {}}] + [
+    parts = lake.parts_of(base) + [
         {"path": done[m]["path"], "values": {"month": m, "tabling_version": FEED_VERSION}}
         for m in sorted(done) if m in month_fps
     ]

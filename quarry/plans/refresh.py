@@ -13,7 +13,6 @@ identifier and hash stages are recomputed from the refreshed cleaned zone.
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -30,11 +29,7 @@ from quarry.sources.lake import Commit, Lake
 
 def _partition_parts(lake: Lake, commit: Commit, keep: list[int]) -> list[dict]:
     """References to the kept ``tabling_version`` partitions of a committed zone."""
-    present = set(lake.files.list_names(commit.data_dir))
-    return [
-        {"path": f"{commit.data_dir}/{VERSION}={w}", "values": {VERSION: w}}
-        for w in keep if f"{VERSION}={w}" in present
-    ]
+    return [p for p in lake.partitions(commit) if int(p["values"][VERSION]) in keep]
 
 
 def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[ResaleCuration, DataFrame]:
@@ -86,8 +81,8 @@ def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[R
     finally:
         indexed.release()
     schema = lake.read_commit(old_raw).schema
-    raw_parts = _partition_parts(lake, old_raw, kept_versions) + [{"path": tail_commit.data_dir, "values": {}}]
-    raw_c = lake.commit_parts("raw", raw_parts, schema, ZONE_PARTITIONS["raw"], raw_fp, total_new)
+    raw_parts = _partition_parts(lake, old_raw, kept_versions) + lake.parts_of(tail_commit)
+    raw_c = lake.assemble("raw", raw_parts, schema, ZONE_PARTITIONS["raw"], raw_fp, total_new)
     report.append(("raw", f"kept partitions {kept_versions}", total_new))
 
     # validation: row by row, so earlier partitions are kept as they are.
@@ -97,9 +92,9 @@ def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[R
         old = lake.latest(zone)
         fp = new_cur._fp(zone, raw_c.fingerprint, params)
         written = lake.write(f"refresh/{zone}_tail", half, ["tabling_version"], fp)
-        parts = _partition_parts(lake, old, kept_versions) + [{"path": written.data_dir, "values": {}}]
+        parts = _partition_parts(lake, old, kept_versions) + lake.parts_of(written)
         rows = lake.read_commit(old).where(F.col(VERSION).isin(kept_versions)).count() + written.rows
-        lake.commit_parts(zone, parts, old.schema, ZONE_PARTITIONS[zone], fp, rows)
+        lake.assemble(zone, parts, old.schema, ZONE_PARTITIONS[zone], fp, rows)
         report.append((zone, f"kept partitions {kept_versions}", rows))
 
     # cleaning: only months touched by the old or new rows of the replaced versions.
@@ -116,21 +111,10 @@ def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[R
     clean_fp = new_cur._fp("cleaned", validated_c.fingerprint, {"as_of": cur.as_of.isoformat()})
     redone = lake.write("refresh/cleaned_months", redo, ZONE_PARTITIONS["cleaned"], clean_fp)
     # Months untouched by the replaced versions hold no rows of them, old or new.
-    keep_leaves = []
-    for vdir in lake.files.list_names(old_clean.data_dir):
-        if not vdir.startswith(f"{VERSION}="):
-            continue
-        w = int(vdir.split("=", 1)[1])
-        for mdir in lake.files.list_names(f"{old_clean.data_dir}/{vdir}"):
-            if mdir.startswith("month=") and mdir.split("=", 1)[1] not in months:
-                m = mdir.split("=", 1)[1]
-                keep_leaves.append({"path": f"{old_clean.data_dir}/{vdir}/{mdir}", "values": {VERSION: w, "month": m}})
-    parts = keep_leaves + [{"path": redone.data_dir, "values": {}}]
-    draft = Commit("cleaned", redone.data_dir, clean_fp, tuple(ZONE_PARTITIONS["cleaned"]), old_clean.schema_json,
-                   -1, tuple(json.dumps(p, sort_keys=True) for p in parts))
-    cleaned = lake.read_commit(draft)
-    n_clean = cleaned.count()
-    clean_c = lake.commit_parts("cleaned", parts, old_clean.schema, ZONE_PARTITIONS["cleaned"], clean_fp, n_clean)
+    keep_leaves = [p for p in lake.partitions(old_clean) if p["values"]["month"] not in months]
+    parts = keep_leaves + lake.parts_of(redone)
+    clean_c = lake.assemble("cleaned", parts, old_clean.schema, ZONE_PARTITIONS["cleaned"], clean_fp)
+    cleaned, n_clean = lake.read_commit(clean_c), clean_c.rows
     report.append(("cleaned", f"redone months {len(months)}", n_clean))
     rej_fp = new_cur._fp("composite_rejects", validated_c.fingerprint, {"as_of": cur.as_of.isoformat()})
     rejects = lake.write("composite_rejects", dedup.losers(prepared, cleaned, RECORD_ID),

@@ -699,12 +699,12 @@ def feed_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_validate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct feed messages passing the rules with the owner's domains; failures quarantined."""
+    """Distinct feed messages passing the rules with the owner's domains."""
     return feed.validate_feed(_feed_job(spark, source_dir))
 
 
 def feed_monthly_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid feed messages per month, on time versus late (late ones also to a side sink)."""
+    """Valid feed messages per month, on time versus late."""
     return feed.monthly_counts(_feed_job(spark, source_dir))
 
 
@@ -821,14 +821,10 @@ def price_per_sqm_by_town_year(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feed messages failing validation, with the columns that failed (the stream's quarantine sink)."""
-    job = _feed_job(spark, source_dir)
-    feed.validate_feed(job)
-    return spark.read.parquet(job.sink("quarantine"))
+    """Feed messages failing validation, with the columns that failed."""
+    return feed.quarantined(_feed_job(spark, source_dir))
 
 
 def feed_late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid feed messages delivered on or after their month's two-month deadline (the late side output)."""
-    job = _feed_job(spark, source_dir)
-    feed.monthly_counts(job)
-    return spark.read.schema(feed.FEED_SCHEMA).parquet(job.sink("late"))
+    """Valid feed messages delivered on or after their month's two-month deadline."""
+    return feed.late_messages(_feed_job(spark, source_dir))

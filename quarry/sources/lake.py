@@ -20,12 +20,15 @@ import json
 import time
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+#: Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def fingerprint(*parts) -> str:
@@ -262,6 +265,39 @@ class Lake:
             df = df.withColumn(name, F.lit(value).cast(schema[name].dataType))
         return df.select(*schema.fieldNames())
 
+    def parts_of(self, commit: Commit) -> list[dict]:
+        """The folders that a commit consists of, none for an empty zone."""
+        if commit.parts:
+            return [json.loads(text) for text in commit.parts]
+        return [{"path": commit.data_dir, "values": {}}] if commit.data_dir else []
+
+    def partitions(self, commit: Commit) -> list[dict]:
+        """The partition folders of all of a commit's parts, each with the values it stands for."""
+        level = self.parts_of(commit)
+        for column in commit.partition_by:
+            deeper = []
+            for part in level:
+                if column in part["values"]:
+                    deeper.append(part)
+                    continue
+                for name in self.files.list_names(part["path"]):
+                    if name.startswith(f"{column}="):
+                        value = unquote(name.split("=", 1)[1])
+                        value = None if value == NULL_PARTITION else value
+                        deeper.append({"path": f"{part['path']}/{name}", "values": {**part["values"], column: value}})
+            level = deeper
+        return level
+
+    def assemble(self, zone: str, parts: list[dict], schema: StructType, partition_by: list[str], fp: str,
+                 expected_rows: int | None = None) -> Commit:
+        """Commit a zone made of written folders after counting it; refuse it if rows are missing or too many."""
+        draft = Commit(zone, parts[0]["path"] if parts else "", fp, tuple(partition_by), schema.json(), -1,
+                       tuple(json.dumps(p, sort_keys=True) for p in parts))
+        rows = self.read_commit(draft).count()
+        if expected_rows is not None and rows != expected_rows:
+            raise RuntimeError(f"zone {zone!r} would hold {rows} rows instead of {expected_rows}")
+        return self.commit_parts(zone, parts, schema, partition_by, fp, rows)
+
     def commit_parts(self, zone: str, parts: list[dict], schema: StructType, partition_by: list[str],
                      fp: str, rows: int, info: dict | None = None) -> Commit:
         """Commit a zone made of already written folders (nothing is copied)."""

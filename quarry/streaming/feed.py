@@ -1,31 +1,26 @@
 """Structured Streaming jobs over the delivery feed of new registrations.
 
-The feed is read as a stream with its declared schema, in delivery order.
-Re-deliveries (identical rows with the same ``msg_id``, right after the
-first copy) are dropped with ``dropDuplicatesWithinWatermark`` on
-``delivered_at``, so deduplication state is bounded by the watermark delay
-instead of growing with the feed.  Every query keeps its progress in a
-checkpoint under the shared folder, and every sink is exactly-once:
-
-* append-only results go to file sinks, whose metadata log lists only the
-  files of committed micro-batches, so a stopped query restarted from its
-  checkpoint neither loses nor repeats a message;
-* keyed results (counts, the upsert target) are replaced through committed
-  lake zones from ``foreachBatch``; replaying a batch rewrites the same
-  content, so replays are harmless.
-
-Each job function runs its query to completion (``availableNow``) and
-returns the final result read back in batch.
+One stream reads the feed with its declared schema and stores every message
+once, with the rule checks it fails.  A micro-batch drops copies inside itself
+and messages that are stored already.  Copies of a message share its delivery
+time, so only stored messages of the batch's delivery days are looked at, and
+a message may arrive in any order and any time later.
+
+Each micro-batch is committed as a zone of its own, named by its number: a
+batch that runs again after a stop replaces what it stored before, so no
+message is lost or repeated.  All results are read from this store.  Each job
+function first takes in what has arrived since the last run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from quarry.operators import dedup, outliers, validate
@@ -57,27 +52,20 @@ SALE_KEY = [
     "month", "town", "flat_type", "block", "street_name", "storey_range", "floor_area_sqm",
     "flat_model", "lease_commence_date", "remaining_lease",
 ]
-# Copies of a message follow it closely; state for a msg_id is kept this long
-# (in delivery time) after the newest message seen.
-DEDUP_DELAY = "1 day"
+STORED_SCHEMA = StructType([*FEED_SCHEMA.fields, StructField("failed_columns", ArrayType(StringType()))])
+SECONDS_A_DAY = 86_400
 
 
 @dataclass
 class FeedJob:
-    """Where one feed job keeps its checkpoints and sinks."""
+    """Where the feed comes from and where its progress and messages are kept."""
 
     spark: SparkSession
     feed_path: str
-    domain_path: str | None
+    domain_path: str
     root: str
     max_files_per_trigger: int | None = None
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
-
-    def sink(self, name: str) -> str:
-        return f"{self.root}/sinks/{name}"
-
     # ---------------------------------------------------------------- inputs
 
     def stream(self) -> DataFrame:
@@ -86,45 +74,45 @@ class FeedJob:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(stream_path(self.spark, self.feed_path))
 
-    def messages(self) -> DataFrame:
-        """Distinct messages: one row per msg_id, re-deliveries dropped."""
-        return (
-            self.stream()
-            .withWatermark("delivered_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["msg_id"])
-        )
-
-    def domains(self) -> Domains:
-        return Domains.supplied(self.spark.read.parquet(self.domain_path))
-
-    def checked(self) -> DataFrame:
-        """Distinct messages with ``_failures``: the failed rule checks (empty when valid)."""
-        return validate.with_failures(self.messages(), FEED_RULES, self.domains())
-
-    # ---------------------------------------------------------------- running
-
-    def run_to_files(self, name: str, df: DataFrame) -> DataFrame:
-        """Append ``df`` to a file sink until the feed is drained; return the sink."""
-        query = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", self.checkpoint(name))
-            .option("path", self.sink(name))
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        return self.spark.read.schema(df.schema).parquet(self.sink(name))
-
-    def run_batches(self, name: str, df: DataFrame, handler, mode: str = "append") -> None:
-        query = (
-            df.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", self.checkpoint(name))
-            .outputMode(mode)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    @property
+    def store(self) -> Lake:
+        return Lake(self.spark, f"{self.root}/messages")
+
+    def received(self) -> DataFrame:
+        """Every message delivered so far, once, with the columns that fail a rule (none when valid)."""
+        domains = Domains.supplied(self.spark.read.parquet(self.domain_path))
+
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            day = F.coalesce(F.floor(F.unix_seconds("delivered_at") / SECONDS_A_DAY), F.lit(-1))
+            new = batch.dropDuplicates(["msg_id"]).withColumn("day", day)
+            days = {f"day={r[0]}" for r in new.select("day").distinct().collect()}
+            stored = self.read_batches(lambda n: n != batch_id, days).select(F.col("msg_id").alias("_stored"))
+            new = new.join(stored, F.col("msg_id").eqNullSafe(F.col("_stored")), "left_anti")
+            failed = F.array_sort(F.array_distinct(F.transform("_failures", lambda x: x["column_name"])))
+            checked = validate.with_failures(new, FEED_RULES, domains).withColumn("failed_columns", failed)
+            self.store.write(f"batch={batch_id}", checked.select(*STORED_SCHEMA.fieldNames(), "day"), ["day"], str(batch_id))
+
+        (self.stream().writeStream.foreachBatch(keep).option("checkpointLocation", f"{self.root}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+        return self.read_batches(lambda n: True)
+
+    def valid(self) -> DataFrame:
+        return self.received().where(F.size("failed_columns") == 0).select(*FEED_COLUMNS)
+
+    def batch_ids(self) -> list[int]:
+        names = self.store.files.list_names(self.store.root)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+
+    def read_batches(self, wanted: Callable[[int], bool], days: set[str] | None = None) -> DataFrame:
+        """Stored messages of the wanted micro-batches, from all delivery days or only from ``days``."""
+        folders = []
+        for commit in (self.store.latest(f"batch={n}") for n in self.batch_ids() if wanted(n)):
+            if commit is not None:
+                names = [n for n in self.store.files.list_names(commit.data_dir) if n.startswith("day=")]
+                folders += [f"{commit.data_dir}/{n}" for n in names if days is None or n in days]
+        if not folders:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*folders)
 
 
 # The feed rules: the five column rules with the owner's domains.  Unlike the
@@ -147,49 +135,34 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def dedup_feed(job: FeedJob) -> DataFrame:
     """Distinct feed messages (any copy of a re-delivered message is the row)."""
-    return job.run_to_files("dedup", job.messages().select(*FEED_COLUMNS))
+    return job.received().select(*FEED_COLUMNS)
 
 
 def validate_feed(job: FeedJob) -> DataFrame:
-    """Passing messages to one sink, failing ones with their failed columns to another."""
-    checked = job.checked()
-    passing = checked.where(F.size("_failures") == 0).select(*FEED_COLUMNS)
-    failing = checked.where(F.size("_failures") > 0).select(
-        *FEED_COLUMNS,
-        F.array_sort(F.array_distinct(F.transform("_failures", lambda x: x["column_name"]))).alias("failed_columns"),
-    )
-    job.run_to_files("quarantine", failing)
-    return job.run_to_files("validated", passing)
+    """Messages that pass all rules."""
+    return job.valid()
+
+
+def quarantined(job: FeedJob) -> DataFrame:
+    """Messages that fail a rule, with ``failed_columns``."""
+    return job.received().where(F.size("failed_columns") > 0)
 
 
 def deadline(month: str = "month"):
-    """00:00 UTC on the first day of the month two months after ``month``."""
+    """00:00 UTC on the first day of the month two months after ``month``, whatever the session's time zone."""
     first_day = F.try_to_date(F.concat(F.col(month), F.lit("-01")), "yyyy-MM-dd")
-    return F.to_timestamp(F.add_months(first_day, 2))
-
+    return F.timestamp_seconds(F.unix_date(F.add_months(first_day, 2)).cast("long") * SECONDS_A_DAY)
 
-def monthly_counts(job: FeedJob) -> DataFrame:
-    """Valid messages per month, split into on time and late; late ones to a side sink.
 
-    The counts are a streaming aggregation in complete mode; each micro-batch
-    replaces the committed counts zone, so the zone always holds the counts
-    of every message processed so far.
-    """
-    checked = job.checked().where(F.size("_failures") == 0).select(*FEED_COLUMNS)
-    flagged = checked.withColumn("on_time", F.col("delivered_at") < deadline())
-    job.run_to_files("late", flagged.where(~F.col("on_time")).drop("on_time"))
-    counts = flagged.groupBy("month").agg(
-        F.count_if("on_time").alias("n_on_time"), F.count_if(~F.col("on_time")).alias("n_late")
-    )
-    lake = Lake(job.spark, f"{job.root}/tables")
+def late_messages(job: FeedJob) -> DataFrame:
+    """Valid messages delivered on or after their month's deadline."""
+    return job.valid().where(F.col("delivered_at") >= deadline())
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        lake.write("monthly_counts", batch, [], f"batch-{batch_id}")
 
-    job.run_batches("monthly_counts", counts, replace, mode="complete")
-    if lake.latest("monthly_counts") is None:
-        return job.spark.createDataFrame([], "month string, n_on_time bigint, n_late bigint")
-    return lake.read("monthly_counts")
+def monthly_counts(job: FeedJob) -> DataFrame:
+    """Valid messages per month, split into on time and late."""
+    on_time = F.col("delivered_at") < deadline()
+    return job.valid().groupBy("month").agg(F.count_if(on_time).alias("n_on_time"), F.count_if(~on_time).alias("n_late"))
 
 
 def _best_per_sale(df: DataFrame) -> DataFrame:
@@ -201,18 +174,24 @@ def upsert_sales(job: FeedJob) -> DataFrame:
     """Merge valid messages into a keyed table: one row per sale key, the best message.
 
     The target is kept as one committed zone per month (the month is part of
-    the sale key, so a key never spans months).  Each micro-batch picks its
-    best message per key, merges it with the current rows of only the months
-    it touches, writes those months in one job and commits each month.  A
-    key's row is replaced only by a message that ranks better; merging is
-    idempotent, so a replayed batch changes nothing.
+    the sale key, so a key never spans months).  The micro-batches stored since
+    the last merge give their best message per key; these are merged with the
+    current rows of only the months they touch, written in one job and
+    committed month by month.  A key's row is replaced only by a message that
+    ranks better, so a merge that runs again after a stop changes nothing.
     """
     spark = job.spark
-    valid = job.checked().where(F.size("_failures") == 0).select(*FEED_COLUMNS)
+    job.received()
     target = Lake(spark, f"{job.root}/tables/upsert")
+    progress = target.latest("merged")
+    merged_up_to = progress.info["batch"] if progress else -1
+    newest = max(job.batch_ids(), default=-1)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = _best_per_sale(batch)
+    def merge() -> None:
+        valid = job.read_batches(lambda n: merged_up_to < n <= newest).where(F.size("failed_columns") == 0)
+        # Written once: the months, the merge and its output all start from these rows.
+        stage = Lake(spark, f"{job.root}/tables/upsert-staging")
+        winners = stage.read_commit(stage.write("winners", _best_per_sale(valid.select(*FEED_COLUMNS)), [], str(newest)))
         months = [r[0] for r in winners.select("month").distinct().collect()]
         if not months:
             return
@@ -225,19 +204,20 @@ def upsert_sales(job: FeedJob) -> DataFrame:
                     .withColumn("month", F.lit(m)).select(*FEED_COLUMNS)
                 )
         merged = _best_per_sale(pool)
-        stage = Lake(spark, f"{job.root}/tables/upsert-staging")
-        commit = stage.write(f"batch-{batch_id}", merged, ["month"], f"batch-{batch_id}")
+        commit = stage.write("merged", merged, ["month"], str(newest))
         for m in months:
             record = {
                 "data_dir": f"{commit.data_dir}/month={m}",
-                "fingerprint": f"batch-{batch_id}",
+                "fingerprint": str(newest),
                 "partition_by": [],
                 "schema": MONTH_SCHEMA.json(),
                 "rows": -1,
             }
             target.commit_record(f"month={m}", record)
 
-    job.run_batches("upsert", valid, merge)
+    if newest > merged_up_to:
+        merge()
+        target.commit_parts("merged", [], MONTH_SCHEMA, [], str(newest), -1, {"batch": newest})
     return read_month_zones(spark, target)
 
 
@@ -261,18 +241,16 @@ def read_month_zones(spark: SparkSession, lake: Lake) -> DataFrame:
 def outlier_flags(job: FeedJob, published: DataFrame) -> DataFrame:
     """Flag valid messages outside the 1.5-IQR fences of published 2016 sales of their flat type.
 
-    The fences are one row per flat type, computed once in batch and joined to
-    the stream; the planner broadcasts them when their size allows.
+    The fences are one row per flat type, joined to the messages; the planner broadcasts them when their size allows.
     """
     base = published.where(F.col("month").startswith("2016"))
     fences = outliers.cohort_quartiles(base, "resale_price", ["flat_type"]).select(
         F.col("flat_type").alias("_ft"), "lower_fence", "upper_fence"
     )
-    valid = job.checked().where(F.size("_failures") == 0).select(*FEED_COLUMNS)
+    valid = job.valid()
     joined = valid.join(fences, valid["flat_type"] == fences["_ft"], "left")
-    flagged = joined.select(
+    return joined.select(
         "msg_id", "month", "flat_type", "resale_price", "lower_fence", "upper_fence",
         outliers.outside_fences("resale_price", "lower_fence", "upper_fence").alias("is_outlier"),
     )
-    return job.run_to_files("outliers", flagged)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators.validate import Domains
 from quarry.plans import resale
 from quarry.plans.feed_fold import feed_as_prepared, fold_feed
+from quarry.plans.refresh import refresh_version
 from quarry.sources.lake import Lake
 from quarry.streaming import feed
 from quarry.streaming.feed import FeedJob
@@ -51,3 +52,34 @@ def test_feed_fold_matches_full_recomputation(spark, data_dir, scratch_dir):
     cleaned = cur.cleaned().unionByName(resale.clean(feed_as_prepared(passing, cur.as_of)).kept)
     want = resale.hash_identifiers(resale.transform(cleaned).kept)
     assert _rows(folded) == _rows(want)
+
+
+def test_refreshing_twice_and_folding_keep_all_versions(spark, data_dir, scratch_dir):
+    sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "sf0.001"))
+    revised = os.path.join(data_dir, "sf0.001", "resale_v4_revised.parquet")
+    cur = resale.ResaleCuration(spark, sources, Lake(spark, scratch_dir + "/lake"))
+    cur, _ = refresh_version(cur, 4, sources.extracts[4])
+    cur, _ = refresh_version(cur, 4, revised)
+    fresh_sources = resale.ResaleSources({**sources.extracts, 4: revised})
+    fresh = resale.ResaleCuration(spark, fresh_sources, Lake(spark, scratch_dir + "/fresh"))
+    fresh.hashed()
+    for zone in resale.ZONE_PARTITIONS:
+        assert _rows(cur.lake.read(zone)) == _rows(fresh.lake.read(zone)), zone
+    messages = feed.validate_feed(FeedJob(spark, sources.feed, sources.domain_values, scratch_dir + "/jobs"))
+    assert _rows(fold_feed(cur, messages)) == _rows(fold_feed(fresh, messages))
+
+
+def test_refresh_without_rejected_rows(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    sources = resale.ResaleSources.in_folder(folder)
+    clean = {}
+    for version, path in sources.extracts.items():
+        rows = spark.read.parquet(path)
+        split = resale.validate_raw(rows).kept
+        clean[version] = f"{scratch_dir}/v{version}"
+        split.select(*rows.columns).write.parquet(clean[version])
+    lake = Lake(spark, scratch_dir + "/lake")
+    cur = resale.ResaleCuration(spark, resale.ResaleSources(clean), lake)
+    cur, _ = refresh_version(cur, 4, clean[4])
+    assert lake.read("validation_rejects").count() == 0
+    assert lake.read("raw").count() == sum(spark.read.parquet(p).count() for p in clean.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from quarry.streaming import feed
 from quarry.streaming.feed import FEED_SCHEMA, FeedJob
@@ -54,3 +55,36 @@ def test_upsert_keeps_best_message_per_sale(spark, scratch_dir):
     more = [_msg(6, 5, "2017-01", price=105.0), _msg(7, 6, "2017-01", price=200.0, block="2")]
     spark.createDataFrame(more, FEED_SCHEMA).coalesce(1).write.parquet(feed_dir + "/part=2")
     assert sorted(r.msg_id for r in feed.upsert_sales(job).collect()) == [2, 4, 7]
+
+
+def test_messages_out_of_order_repeated_and_replayed(spark, scratch_dir):
+    feed_dir, dom = scratch_dir + "/feed", scratch_dir + "/domains"
+    _domains(spark, dom)
+    job = FeedJob(spark, feed_dir, dom, scratch_dir + "/jobs")
+
+    def deliver(part: int, *messages) -> None:
+        spark.createDataFrame(list(messages), FEED_SCHEMA).coalesce(1).write.parquet(f"{feed_dir}/part={part}")
+
+    deliver(1, _msg(30, 30, "2017-01"), _msg(31, 31, "2017-01", block="2"))
+    assert sorted(r.msg_id for r in feed.dedup_feed(job).collect()) == [30, 31]
+    # An older file arrives after a newer one, with a message that was delivered before.
+    deliver(2, _msg(10, 10, "2017-01", block="3"), _msg(30, 30, "2017-01"))
+    assert sorted(r.msg_id for r in feed.dedup_feed(job).collect()) == [10, 30, 31]
+    # A stop before the batch was recorded as done makes the stream run it again.
+    files = feed.HadoopFiles(spark)
+    done = f"{job.root}/checkpoint/commits"
+    last = max((n for n in files.list_names(done) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{done}/{name}")
+    assert sorted(r.msg_id for r in feed.dedup_feed(job).collect()) == [10, 30, 31]
+    assert sorted(r.msg_id for r in feed.upsert_sales(job).collect()) == [10, 30, 31]
+
+
+def test_deadline_is_in_utc_whatever_the_session_says(spark, scratch_dir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Singapore")
+        limit = spark.sql("SELECT '2017-01' AS month").select(feed.deadline().cast("long")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert limit == int(dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc).timestamp())
