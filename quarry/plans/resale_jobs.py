@@ -24,7 +24,7 @@ from quarry.operators.validate import Domains
 from quarry.plans import resale
 from quarry.plans.feed_fold import fold_feed
 from quarry.plans.resale import (
-    COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RECORD_ID, RESALE_RULES,
+    COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RAW_COLUMNS, RECORD_ID, RESALE_RULES,
     VERSION, ResaleSources, curation_for,
 )
 from quarry.sources.extracts import read_extract, source_fingerprint
@@ -203,8 +203,26 @@ def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw's columns with their Spark type names (no rows scanned)."""
-    return profile.schema_summary(_raw(spark, source_dir))
+    """Raw's columns with their Spark type names, from the extracts' schemas: no rows are read or written."""
+    extracts = ResaleSources.in_folder(source_dir).extracts
+    unified = unify.union_diagonal({f"v{v}": read_extract(spark, path) for v, path in extracts.items()})
+    numbered = unified.withColumn(VERSION, F.lit(0)).withColumn(RECORD_ID, F.lit(""))
+    return profile.schema_summary(numbered.select(*RAW_COLUMNS))
+
+
+def extract_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that don't occur equally often in version 4 and its revision, with their number in each.
+
+    Lines are compared by everything but their number.  Both extracts are
+    summed up in one pass, so a line that is repeated often costs one row a task.
+    """
+    before = read_extract(spark, f"{source_dir}/resale_v4.parquet")
+    after = read_extract(spark, f"{source_dir}/resale_v4_revised.parquet")
+    content = [c for c in before.columns if c != "line_no"]
+    lines = before.select(*content, F.lit(1).alias("before")).unionByName(after.select(*content, F.lit(0).alias("before")))
+    counts = lines.groupBy(*content).agg(
+        F.sum("before").alias("n_before"), F.sum(1 - F.col("before")).alias("n_after"))
+    return counts.where("n_before <> n_after")
 
 
 # ================================================================ counts and time coverage

@@ -492,7 +492,17 @@ SELECT p.msg_id, p.month, p.flat_type, p.resale_price, f.lower_fence, f.upper_fe
                 false) AS is_outlier
 FROM passing p LEFT JOIN fences f ON p.flat_type = f.flat_type"""
 
+EXTRACT_REVISION_DIFF_SQL = """
+WITH lines AS (
+  SELECT * EXCLUDE (line_no), 1 AS b, 0 AS a FROM resale_v4
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (line_no), 0 AS b, 1 AS a FROM resale_v4_revised)
+SELECT * EXCLUDE (a, b), sum(b) AS n_before, sum(a) AS n_after
+FROM lines GROUP BY ALL HAVING sum(a) <> sum(b)
+"""
+
 ORACLE_SQL = {
+    "extract_revision_diff": EXTRACT_REVISION_DIFF_SQL,
     "unify_extracts": UNIFY_EXTRACTS_SQL,
     "validate_quarantine": VALIDATE_QUARANTINE_SQL,
     "validation_rejects": VALIDATION_REJECTS_SQL,

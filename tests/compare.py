@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["resale_v2", "resale_v3", "resale_v4", "resale_feed", "domain_values", "extract_catalog"]
+TABLES = ["resale_v2", "resale_v3", "resale_v4", "resale_v4_revised", "resale_feed", "domain_values", "extract_catalog"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,8 @@ import pandas as pd
 import pytest
 
 from quarry.plans import resale_jobs as jobs
+from quarry.plans.resale import RAW_COLUMNS
+from quarry.session import LAKE_ROOT_CONF
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def src(data_dir, request):
@@ -195,3 +197,14 @@ def test_sampling_jobs(spark, src):
     assert len(spot) >= 1 and spot[["month", "town", "flat_type"]].drop_duplicates().shape[0] == 1
     faults = jobs.inject_faults_check(spark, src).toPandas()
     assert faults.record_id.nunique() == 5
+
+
+def test_schema_summary_reads_schemas_only(spark, data_dir, scratch_dir):
+    root = spark.conf.get(LAKE_ROOT_CONF)
+    try:
+        spark.conf.set(LAKE_ROOT_CONF, scratch_dir + "/new-lake")
+        found = {r.column_name: r.data_type for r in jobs.schema_summary(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    finally:
+        spark.conf.set(LAKE_ROOT_CONF, root)
+    assert not os.path.exists(scratch_dir + "/new-lake")
+    assert list(found) == RAW_COLUMNS and found["tabling_version"] == "int" and found["resale_price"] == "double"
