@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import settled, small_batches
@@ -160,9 +160,11 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
     return found.where(whole).select("unit", F.col("path.id").alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", text: str = "text",
-                  dictionary_units: int = DICTIONARY_UNITS) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) for every document; null for a null text, empty for an empty one.
+Batches = Iterator[pa.RecordBatch]
+
+
+def encoder(texts: DataFrame, model: PieceModel, dictionary_units: int = DICTIONARY_UNITS) -> Callable[[Batches], Batches]:
+    """What turns batches of ``doc_id`` and ``text`` into ``doc_id`` and ``ids``, for ``mapInArrow``.
 
     Texts fall into units that no piece reaches across, mostly a word with the
     blank before it or a run of punctuation.  The most frequent units of the corpus are encoded once
@@ -171,15 +173,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
     by the same rule where they occur, so neither texts nor words are shuffled
     back to their documents.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    spark = texts.sparkSession
     pieces = spark.createDataFrame([(p, i, model.ranks[p]) for p, i in model.ids.items()],
                                    "piece string, id int, rank double")
     found = encode_units(frequent_units(texts, dictionary_units), pieces).toArrow()
     known = {u: np.array(i, dtype="<i4").tobytes() for u, i in zip(found.column(0).to_pylist(), found.column(1).to_pylist())}
     shared = spark.sparkContext.broadcast((known, model))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         dictionary, rules = shared.value
         cache: dict[str, bytes] = {}
 
@@ -201,18 +202,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
             lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([i is None for i in ids]))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
-    return texts.mapInArrow(run, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, ids array<int>")
+    return encode
 
 
-def decode_pieces(encoded: DataFrame, model: PieceModel, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` they stand for; the reverse of ``encode_pieces``.
-
-    A text comes back exactly, but for the sign U+2581, which the format uses
-    for blanks and which comes back as one.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(model.spelled)
+def decoder(spark: SparkSession, model: PieceModel) -> Callable[[Batches], Batches]:
+    """What adds ``text`` to batches of ``doc_id`` and ``ids``, for ``mapInArrow``."""
+    shared = spark.sparkContext.broadcast(model.spelled)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         spelled = shared.value
         for batch in small_batches(batches):
             lists = batch.column(1)
@@ -221,5 +218,36 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, doc_id: str = "doc_id",
                      for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select(F.col(doc_id).alias("doc_id"), F.col(ids).alias("ids")).mapInArrow(
-        run, f"doc_id {encoded.schema[doc_id].dataType.simpleString()}, ids array<int>, text string")
+    return decode
+
+
+def texts_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+
+
+def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", text: str = "text",
+                  dictionary_units: int = DICTIONARY_UNITS) -> DataFrame:
+    """``doc_id`` and ``ids`` (array of int) for every document; null for a null text, empty for an empty one."""
+    texts = texts_of(docs, doc_id, text)
+    return texts.mapInArrow(encoder(texts, model, dictionary_units), f"{id_field(texts)}, ids array<int>")
+
+
+def decode_pieces(encoded: DataFrame, model: PieceModel, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` they stand for; the reverse of ``encode_pieces``.
+
+    A text comes back exactly, but for the sign U+2581, which the format uses
+    for blanks and which comes back as one.
+    """
+    lists = encoded.select(F.col(doc_id).alias("doc_id"), F.col(ids).alias("ids"))
+    return lists.mapInArrow(decoder(encoded.sparkSession, model), f"{id_field(lists)}, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``decode_pieces`` of ``encode_pieces``, with both steps in one Python worker per task instead of two."""
+    texts = texts_of(docs, doc_id, text)
+    encode, decode = encoder(texts, model), decoder(docs.sparkSession, model)
+    return texts.mapInArrow(lambda batches: decode(encode(batches)), f"{id_field(texts)}, ids array<int>, text string")
+
+
+def id_field(df: DataFrame) -> str:
+    return f"doc_id {df.schema['doc_id'].dataType.simpleString()}"

@@ -15,7 +15,7 @@ from quarry.llm.decontaminate import contamination
 from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.html_text import extract_text
 from quarry.llm.language import identify_language, learn_languages
-from quarry.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from quarry.llm.pieces import PieceModel, round_trip
 from quarry.llm.quality import document_statistics, learn_quality, score_quality
 from quarry.llm.secrets import find_secrets
 from quarry.llm.sharding import kd_shards
@@ -111,6 +111,5 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pieces_of(docs: DataFrame, model: PieceModel) -> DataFrame:
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"),
-                          F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+    return round_trip(docs, model).select("doc_id", "ids", F.size("ids").alias("n_pieces"),
+                                          F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))

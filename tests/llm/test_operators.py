@@ -15,7 +15,7 @@ from quarry.llm.decontaminate import contamination, words_of
 from quarry.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from quarry.llm.html_text import extract_text, visible_text
 from quarry.llm.language import identify_language, learn_languages
-from quarry.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from quarry.llm.pieces import PieceModel, decode_pieces, encode_pieces, round_trip
 from quarry.llm.quality import document_statistics, isotonic, learn_quality, score_quality
 from quarry.llm.secrets import find_secrets
 from quarry.llm.sharding import kd_shards
@@ -207,6 +207,7 @@ def test_pieces_equal_the_tokenizer_library(docs):
         for i, text in enumerate(texts()):
             assert decoded[i]["ids"] == (None if text is None else library.encode(text))
             assert decoded[i]["text"] == text
+    assert by_id(round_trip(docs, model)) == decoded
 
 
 def test_empty_tables(spark, no_docs):
