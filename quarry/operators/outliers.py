@@ -1,8 +1,7 @@
 """Cohort quartiles and 1.5-IQR outlier fences, exact and approximate.
 
-Quartiles are computed per cohort with one aggregation (partial aggregation
-keeps a hot cohort from landing whole in one task) and attached back to the
-rows with a null-safe join on the cohort keys; adaptive execution broadcasts
+Exact quartiles come from running sums over the distinct values, so that a hot
+cohort never lands whole in one task.  They are attached back to the rows with a null-safe join on the cohort keys; adaptive execution broadcasts
 the cohort table when its measured size is small.
 """
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import usable_number
+from quarry.operators.ordering import group_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -24,17 +24,16 @@ def cohort_quartiles(df: DataFrame, value: str, by: list[str], k: float = 1.5,
     (non-null, non-NaN) values; with ``approx_accuracy`` each quartile is an
     actual value within rank error n / accuracy instead.
     """
-    u = F.when(usable_number(value), F.col(value))
     if approx_accuracy:
-        q = F.percentile_approx(u, QUARTILES, approx_accuracy)
+        u = F.when(usable_number(value), F.col(value))
+        stats = df.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(u).alias("n_usable"),
+            F.percentile_approx(u, QUARTILES, approx_accuracy).alias("quantiles"),
+        )
     else:
-        q = F.percentile(u, F.array(*[F.lit(p) for p in QUARTILES]))
-    stats = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(u).alias("n_usable"),
-        q.alias("_q"),
-    )
-    q1, med, q3 = (F.col("_q")[i].cast("double") for i in range(3))
+        stats = group_quantiles(df, value, by, QUARTILES)
+    q1, med, q3 = (F.col("quantiles")[i].cast("double") for i in range(3))
     iqr = q3 - q1
     return stats.select(
         *by, "n", "n_usable",

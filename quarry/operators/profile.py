@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.functions import normal_form, usable_number, value_shape, well_formed_month
-from quarry.operators.ordering import average_ranks
+from quarry.operators.ordering import centred_ranks, group_quantiles
 from quarry.session import ensure_checkpoint_dir
 
 
@@ -232,7 +232,6 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.avg(u).alias(f"_mean{i}"),
             F.stddev_samp(u).alias(f"_std{i}"),
             F.min(u).alias(f"_min{i}"),
-            F.percentile(u, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
             F.max(u).alias(f"_max{i}"),
             F.count_if(u == 0).alias(f"_zero{i}"),
             F.count_if(u < 0).alias(f"_neg{i}"),
@@ -247,9 +246,6 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.col(f"_mean{i}").alias("mean"),
             F.col(f"_std{i}").alias("std"),
             F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("median"),
-            F.col(f"_q{i}")[2].alias("q75"),
             F.col(f"_max{i}").alias("max"),
             F.col(f"_zero{i}").alias("n_zero"),
             F.col(f"_neg{i}").alias("n_negative"),
@@ -258,7 +254,10 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         )
         for i, c in enumerate(columns)
     ]
-    return _rows_to_table(wide, rows)
+    quartiles = group_quantiles(_unpivot_numbers(df, columns), "value", ["column_name"], [0.25, 0.5, 0.75])
+    q25, median, q75 = (F.col("quantiles")[i].alias(name) for i, name in enumerate(["q25", "median", "q75"]))
+    return _rows_to_table(wide, rows).join(quartiles.select("column_name", "quantiles"), "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", q25, median, q75, "max", "n_zero", "n_negative", "skewness", "kurtosis")
 
 
 def _unpivot_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -392,18 +391,12 @@ def rank_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     # Both rank tables and the join read the cells: materialise them once.
     ensure_checkpoint_dir(df.sparkSession)
     cells = cells.checkpoint(eager=True)
-    xr = average_ranks(cells.groupBy("col_a", "col_b", "x").agg(F.sum("w").alias("wx")),
-                       ["col_a", "col_b"], "x", "wx", "rx").drop("wx")
-    yr = average_ranks(cells.groupBy("col_a", "col_b", "y").agg(F.sum("w").alias("wy")),
-                       ["col_a", "col_b"], "y", "wy", "ry").drop("wy")
+    xr = centred_ranks(cells.groupBy("col_a", "col_b", "x").agg(F.sum("w").alias("wx")),
+                       ["col_a", "col_b"], "x", "wx", "cx").drop("wx")
+    yr = centred_ranks(cells.groupBy("col_a", "col_b", "y").agg(F.sum("w").alias("wy")),
+                       ["col_a", "col_b"], "y", "wy", "cy").drop("wy")
     ranked = cells.join(xr, ["col_a", "col_b", "x"]).join(yr, ["col_a", "col_b", "y"])
-    n_pair = F.sum("w").over(Window.partitionBy("col_a", "col_b"))
-    centred = ranked.withColumn("_n", n_pair).select(
-        "col_a", "col_b", "w",
-        (F.col("rx") - (F.col("_n") + 1) / 2.0).alias("cx"),
-        (F.col("ry") - (F.col("_n") + 1) / 2.0).alias("cy"),
-    )
-    stats = centred.groupBy("col_a", "col_b").agg(
+    stats = ranked.groupBy("col_a", "col_b").agg(
         F.sum("w").alias("n"),
         F.sum(F.col("w") * F.col("cx") * F.col("cy")).alias("sxy"),
         F.sum(F.col("w") * F.col("cx") * F.col("cx")).alias("sxx"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from quarry.functions import well_formed_month
 from quarry.operators import dedup, derive, outliers, profile, sampling, unify, validate
 from quarry.operators.components import connected_components
+from quarry.operators.ordering import group_quantiles
 from quarry.operators.validate import Domains
 from quarry.plans import resale
 from quarry.plans.feed_fold import fold_feed
@@ -27,6 +28,7 @@ from quarry.plans.resale import (
     COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RAW_COLUMNS, RECORD_ID, RESALE_RULES,
     VERSION, ResaleSources, curation_for,
 )
+from quarry.sources.csv_files import csv_records
 from quarry.sources.extracts import read_extract, source_fingerprint
 from quarry.sources.lake import fingerprint
 from quarry.sources.publish import publish
@@ -38,6 +40,11 @@ TEXT_COLUMNS = ["month", "town", "flat_type", "block", "street_name", "storey_ra
 CATEGORICAL_COLUMNS = ["town", "flat_type", "flat_model", "storey_range"]
 CASE_COLUMNS = ["town", "flat_type", "flat_model", "street_name", "storey_range"]
 SHAPE_COLUMNS = ["month", "storey_range", "block"]
+LANDED_CSV_TYPES = {
+    "month": "string", "town": "string", "flat_type": "string", "block": "string", "street_name": "string",
+    "storey_range": "string", "floor_area_sqm": "double", "flat_model": "string", "lease_commence_date": "bigint",
+    "resale_price": "double",
+}
 
 
 def _cur(spark: SparkSession, source_dir: str, **kw):
@@ -210,6 +217,22 @@ def schema_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.schema_summary(numbered.select(*RAW_COLUMNS))
 
 
+def load_landed_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the landed CSV files of version 1, with the file and record each came from.
+
+    Good records are written to the zone ``landed_csv``.  Broken ones go to
+    ``landed_csv_rejects`` with their original text.
+    """
+    path = f"{source_dir}/landed_csv.parquet"
+    lake = _cur(spark, source_dir).lake
+    zones = {"true": "landed_csv", "false": "landed_csv_rejects"}
+    fp = fingerprint(resale.LOGIC_VERSION, "landed_csv", source_fingerprint(spark, path))
+    if not all(lake.is_current(zone, fp) for zone in zones.values()):
+        records = csv_records(read_extract(spark, path), "content", LANDED_CSV_TYPES)
+        lake.write_split(zones, records.withColumn(VERSION, F.lit(1)), "loaded", [VERSION], dict.fromkeys(zones.values(), fp))
+    return lake.read("landed_csv").drop("record")
+
+
 def extract_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that don't occur equally often in version 4 and its revision, with their number in each.
 
@@ -321,16 +344,9 @@ def iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quartiles, fences and outlier count per (year, flat type) cohort."""
-    raw = _raw(spark, source_dir).select("flat_type", PRICE, _year().alias("year"))
-    stats = outliers.cohort_quartiles(raw, PRICE, ["year", "flat_type"])
-    flagged = _outlier_rows(spark, source_dir).groupBy("year", "flat_type").agg(
-        F.count_if("is_outlier").alias("n_outlier")
-    )
-    cond = [stats["year"].eqNullSafe(flagged["year"]), stats["flat_type"].eqNullSafe(flagged["flat_type"])]
-    return stats.join(flagged, cond, "left").select(
-        stats["year"], stats["flat_type"], "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
-        F.coalesce(F.col("n_outlier"), F.lit(0)).alias("n_outlier"),
-    )
+    return _outlier_rows(spark, source_dir).groupBy(
+        "year", "flat_type", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
+    ).agg(F.count_if("is_outlier").alias("n_outlier"))
 
 
 def outlier_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -571,12 +587,9 @@ def distinct_counts_hashed(spark: SparkSession, source_dir: str) -> DataFrame:
 def median_price_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and mean price per (month, flat type) of published sales."""
     hashed = _cur(spark, source_dir).hashed()
-    u = F.when(F.col(PRICE).isNotNull() & ~F.isnan(PRICE), F.col(PRICE))
-    return hashed.groupBy("month", "flat_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(u).alias("n_priced"),
-        F.percentile(u, F.lit(0.5)).cast("double").alias("median_price"),
-        F.avg(u).cast("double").alias("mean_price"),
+    return group_quantiles(hashed, PRICE, ["month", "flat_type"], [0.5]).select(
+        "month", "flat_type", "n", F.col("n_usable").alias("n_priced"),
+        F.col("quantiles")[0].alias("median_price"), F.col("mean").alias("mean_price"),
     )
 
 
@@ -830,11 +843,10 @@ def price_per_sqm_by_town_year(spark: SparkSession, source_dir: str) -> DataFram
         & F.col("floor_area_sqm").isNotNull() & ~F.isnan("floor_area_sqm") & (F.col("floor_area_sqm") > 0)
     )
     per_sqm = F.when(usable, F.col(PRICE) / F.col("floor_area_sqm"))
-    return hashed.groupBy("town", _year().alias("year")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(per_sqm).alias("n_priced"),
-        F.percentile(per_sqm, F.lit(0.5)).cast("double").alias("median_price_per_sqm"),
-        F.avg(per_sqm).alias("mean_price_per_sqm"),
+    sales = hashed.select("town", _year().alias("year"), per_sqm.alias("per_sqm"))
+    return group_quantiles(sales, "per_sqm", ["town", "year"], [0.5]).select(
+        "town", "year", "n", F.col("n_usable").alias("n_priced"),
+        F.col("quantiles")[0].alias("median_price_per_sqm"), F.col("mean").alias("mean_price_per_sqm"),
     )
 
 

@@ -21,7 +21,7 @@ BATCH_JOBS = [
     "composite_max_ties", "composite_key_multiplicity", "duplicate_composite_rows", "cross_version_duplicates",
     "identifier_multiplicity", "identifier_collisions", "month_gaps", "extract_coverage", "sample_rows",
     "stratified_sample", "spot_check_group", "approx_distinct_profile", "approx_cohort_quartiles",
-    "quality_by_month", "reject_reasons", "sale_duplicate_clusters", "price_per_sqm_by_town_year",
+    "quality_by_month", "reject_reasons", "load_landed_csv", "sale_duplicate_clusters", "price_per_sqm_by_town_year",
 ]
 
 
