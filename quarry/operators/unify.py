@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -14,6 +11,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from quarry.functions import zfill
 
 MISSING_TYPE = "None"
+LINES_PER_BLOCK = 1 << 18
 
 
 class SchemaDriftError(ValueError):
@@ -87,60 +85,31 @@ def union_diagonal(dfs: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs.values())
 
 
-@dataclass
-class Indexed:
-    """A row-indexed DataFrame plus the persisted positions it depends on.
-
-    Call :meth:`release` once the result has been written.
-    """
-
-    df: DataFrame
-    positioned: DataFrame
-
-    def release(self) -> None:
-        self.positioned.unpersist()
-
-
-def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
-                   num_partitions: int | None = None) -> Indexed:
-    """Add a gap-free, 0-based position in ``order_by`` order, plus ``_n_rows``.
-
-    A global ``row_number`` would pull every row through one task.  Instead
-    rows are range-partitioned on the sort key and sorted inside each
-    partition; each row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition index in the high bits,
-    position in the low 33).  Per-partition sizes form a table with one row
-    per partition, whose running sums give each partition's offset; that
-    table is bounded by ``num_partitions`` and is broadcast back.
+def with_row_index(df: DataFrame, group: str, line: str, name: str = "row_index",
+                   block_lines: int = LINES_PER_BLOCK) -> DataFrame:
+    """Add a gap-free, 0-based position in (``group``, ``line``) order, plus ``_n_rows``.
 
-    The positioned rows are persisted so that the sizes and the rows come
-    from one and the same range partitioning: the range partitioner samples
-    its bounds, and two separate evaluations may draw different bounds.  A
-    lost cached block is recomputed through the same shuffle, so positions
-    stay stable when executors fail.
+    A global ``row_number`` would pull every row through one task.  ``line`` is
+    unique within its group, so a block of ``block_lines`` line numbers never
+    holds more rows than that.  Rows are numbered inside their block and moved
+    on by the number of rows in the blocks before, which is counted first.
+    Positions depend on nothing but the data, so a task that runs again gives
+    the same ones.  The table of blocks is smaller than the data by the block's width.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    positioned = ordered.withColumn("_mono", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftrightunsigned("_mono", 33).alias("_part"),
-        F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)).alias("_in_part"),
-    ).drop("_mono").persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(everything).alias("_n_rows"),
+    block = F.coalesce(F.floor(F.col(line) / block_lines), F.lit(-1))  # rows without a line number come first
+    ordered = Window.orderBy(group, "_block")
+    blocks = df.groupBy(group, block.alias("_block")).agg(F.count(F.lit(1)).alias("_size")).select(
+        group, "_block",
+        F.coalesce(F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n_rows"),
     )
-    indexed = (
-        positioned.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_in_part"))
-        .drop("_part", "_in_part", "_offset")
+    in_block = F.row_number().over(Window.partitionBy(group, "_block").orderBy(line)) - 1
+    return (
+        df.withColumn("_block", block).withColumn("_in_block", in_block)
+        .join(blocks, [group, "_block"])
+        .withColumn(name, F.col("_offset") + F.col("_in_block"))
+        .drop("_block", "_in_block", "_offset")
     )
-    return Indexed(indexed, positioned)
 
 
 def record_id(version: str, index: str, n_rows: str) -> Column:

@@ -54,7 +54,7 @@ def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[R
         extracts={**cur.sources.extracts, version: new_path},
         feed=cur.sources.feed, domain_values=cur.sources.domain_values, catalog=cur.sources.catalog,
     )
-    new_cur = replace(cur, sources=new_sources, _fps={}, _done={}, _cached=[])
+    new_cur = replace(cur, sources=new_sources, _fps={}, _done={})
     report = []
     if not digits_same or cur.inject_faults:
         new_cur.hashed()
@@ -68,18 +68,15 @@ def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[R
     unioned = unify.union_diagonal(tagged)
     if "remaining_lease" not in unioned.columns:
         unioned = unioned.withColumn("remaining_lease", F.lit(None).cast("bigint"))
-    indexed = unify.with_row_index(unioned, [VERSION, "line_no"], "_index", cur.num_partitions)
+    indexed = unify.with_row_index(unioned, VERSION, "line_no", "_index")
     tail_raw = (
-        indexed.df.withColumn("_index", F.col("_index") + F.lit(before))
+        indexed.withColumn("_index", F.col("_index") + F.lit(before))
         .withColumn("_n_rows", F.lit(total_new))
         .withColumn(RECORD_ID, unify.record_id(VERSION, "_index", "_n_rows"))
         .select(*RAW_COLUMNS)
     )
     raw_fp = new_cur._fp("raw", new_cur._source_fp())
-    try:
-        tail_commit = lake.write("refresh/raw_tail", tail_raw, ["tabling_version"], raw_fp)
-    finally:
-        indexed.release()
+    tail_commit = lake.write("refresh/raw_tail", tail_raw, ["tabling_version"], raw_fp)
     schema = lake.read_commit(old_raw).schema
     raw_parts = _partition_parts(lake, old_raw, kept_versions) + lake.parts_of(tail_commit)
     raw_c = lake.assemble("raw", raw_parts, schema, ZONE_PARTITIONS["raw"], raw_fp, total_new)

@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from quarry.functions import WELL_FORMED_MONTH, WHOLE_STOREY_RANGE, seeded_hash, zfill
 from quarry.operators import audit, dedup, derive, relational, sampling, unify, validate
@@ -153,21 +153,19 @@ class ResaleSources:
 # ---------------------------------------------------------------- stages
 
 
-def unify_extracts(extracts: dict[int, DataFrame], num_partitions: int | None = None) -> unify.Indexed:
+def unify_extracts(extracts: dict[int, DataFrame]) -> DataFrame:
     """Union the versioned extracts by column name and number the rows.
 
     Rows are ordered by (tabling_version, line_no) and numbered 0..N-1
     globally; ``record_id`` is the version padded to 3, '-', and that number
-    padded to the digit count of N-1.  ``line_no`` is dropped.  Release the
-    result once it has been written.
+    padded to the digit count of N-1.  ``line_no`` is dropped.
     """
     tagged = {f"v{v}": unify.tag_source(df, VERSION, F.lit(v).cast("int")) for v, df in extracts.items()}
     unioned = unify.union_diagonal(tagged)
     if "remaining_lease" not in unioned.columns:
         unioned = unioned.withColumn("remaining_lease", F.lit(None).cast("bigint"))
-    indexed = unify.with_row_index(unioned, [VERSION, "line_no"], "_index", num_partitions)
-    raw = indexed.df.withColumn(RECORD_ID, unify.record_id(VERSION, "_index", "_n_rows")).select(*RAW_COLUMNS)
-    return unify.Indexed(raw, indexed.positioned)
+    indexed = unify.with_row_index(unioned, VERSION, "line_no", "_index")
+    return indexed.withColumn(RECORD_ID, unify.record_id(VERSION, "_index", "_n_rows")).select(*RAW_COLUMNS)
 
 
 def validate_raw(raw: DataFrame, domains: Domains | None = None) -> Split:
@@ -287,10 +285,8 @@ class ResaleCuration:
     sample: int | None = None
     sample_seed: int = 1
     salt: str | None = None
-    num_partitions: int | None = None
     _fps: dict[str, str] = field(default_factory=dict)
     _done: dict[str, tuple] = field(default_factory=dict)
-    _cached: list = field(default_factory=list)
 
     # -------------------------------------------------------------- plumbing
 
@@ -306,6 +302,14 @@ class ResaleCuration:
             return self.lake.latest(zone)
         return self.lake.write(zone, compute(), ZONE_PARTITIONS[zone], fp)
 
+    def _audit_once(self, stage: str, commits: list[Commit], audit_stage) -> None:
+        """Run ``audit_stage``, which raises if it fails, unless it has passed for these same written zones."""
+        name = f"audits/{stage}"
+        fp = fingerprint([(c.zone, c.fingerprint, c.data_dir, c.parts, c.rows) for c in commits])
+        if not self.lake.is_current(name, fp):
+            audit_stage()
+            self.lake.commit_parts(name, [], StructType([]), [], fp, 0)
+
     def _fp(self, stage: str, *inputs) -> str:
         return fingerprint(LOGIC_VERSION, stage, *inputs)
 
@@ -322,12 +326,9 @@ class ResaleCuration:
         fp = self._fp("raw", self._source_fp())
         if self.lake.is_current("raw", fp):
             return self.lake.latest("raw")
-        unified = unify_extracts(self.sources.read_extracts(self.spark), self.num_partitions)
-        try:
-            # Rows arrive range-partitioned by (version, line): already clustered.
-            return self.lake.write("raw", unified.df, ZONE_PARTITIONS["raw"], fp, clustered=True)
-        finally:
-            unified.release()
+        # Rows arrive clustered by version and line.
+        return self.lake.write("raw", unify_extracts(self.sources.read_extracts(self.spark)), ZONE_PARTITIONS["raw"], fp,
+                               clustered=True)
 
     @_memoized
     def _validation_commits(self) -> tuple[Commit, Commit]:
@@ -380,11 +381,15 @@ class ResaleCuration:
             "composite_rejects", fp_lost,
             lambda: dedup.losers(prepared, self.lake.read_commit(kept), RECORD_ID),
         )
-        n_scope = prepared.count()
-        if kept.rows + lost.rows != n_scope:
-            raise InvariantError(
-                f"composite dedup lost rows: {kept.rows} kept + {lost.rows} rejected != {n_scope} in scope"
-            )
+
+        def nothing_lost() -> None:
+            n_scope = prepared.count()
+            if kept.rows + lost.rows != n_scope:
+                raise InvariantError(
+                    f"composite dedup lost rows: {kept.rows} kept + {lost.rows} rejected != {n_scope} in scope"
+                )
+
+        self._audit_once("cleaned", [ok_c, kept, lost], nothing_lost)
         return kept, lost
 
     def cleaned(self) -> DataFrame:
@@ -398,19 +403,22 @@ class ResaleCuration:
         clean_c, _ = self._clean_commits()
         fp_kept = self._fp("transformed", clean_c.fingerprint)
         fp_lost = self._fp("identifier_rejects", clean_c.fingerprint)
-        cleaned = self.lake.read_commit(clean_c)
-        kept = self._ensure("transformed", fp_kept, lambda: transform(cleaned).kept)
+        kept = self._ensure("transformed", fp_kept, lambda: transform(self.lake.read_commit(clean_c)).kept)
         lost = self._ensure(
             "identifier_rejects", fp_lost,
-            lambda: dedup.losers(cleaned, self.lake.read_commit(kept), RECORD_ID),
+            lambda: dedup.losers(self.lake.read_commit(clean_c), self.lake.read_commit(kept), RECORD_ID),
         )
         if kept.rows + lost.rows != clean_c.rows:
             raise InvariantError(
                 f"identifier dedup lost rows: {kept.rows} kept + {lost.rows} rejected != {clean_c.rows} cleaned"
             )
-        n_ids = self.lake.read_commit(kept).select(F.count_distinct(F.struct("resale_identifier"))).first()[0]
-        if n_ids != kept.rows:
-            raise InvariantError(f"resale identifiers are not unique: {n_ids} distinct in {kept.rows} rows")
+
+        def unique_identifiers() -> None:
+            n_ids = self.lake.read_commit(kept).select(F.count_distinct(F.struct("resale_identifier"))).first()[0]
+            if n_ids != kept.rows:
+                raise InvariantError(f"resale identifiers are not unique: {n_ids} distinct in {kept.rows} rows")
+
+        self._audit_once("transformed", [kept], unique_identifiers)
         return kept, lost
 
     def transformed(self) -> DataFrame:
@@ -424,40 +432,31 @@ class ResaleCuration:
         kept_c, _ = self._transform_commits()
         salt_fp = hashlib.sha256(self.salt.encode()).hexdigest() if self.salt else None
         fp = self._fp("hashed", kept_c.fingerprint, salt_fp)
-        transformed = self.lake.read_commit(kept_c)
-        hashed_c = self._ensure("hashed", fp, lambda: hash_identifiers(transformed, self.salt))
-        # Identifiers were checked unique when transformed was committed, so the
-        # audit needs only the row count and the number of distinct digests.
-        n_digests = self.lake.read_commit(hashed_c).select(
-            F.count_distinct(F.struct("resale_identifier"))
-        ).first()[0]
-        if not (hashed_c.rows == kept_c.rows == n_digests):
-            raise InvariantError(
-                f"pseudonymisation audit failed: {hashed_c.rows} rows, {kept_c.rows} identifiers, "
-                f"{n_digests} digests"
-            )
+        hashed_c = self._ensure("hashed", fp, lambda: hash_identifiers(self.lake.read_commit(kept_c), self.salt))
+
+        def one_digest_each() -> None:
+            # Identifiers were checked unique when transformed was committed, so the
+            # audit needs only the row count and the number of distinct digests.
+            n_digests = self.lake.read_commit(hashed_c).select(
+                F.count_distinct(F.struct("resale_identifier"))
+            ).first()[0]
+            if not (hashed_c.rows == kept_c.rows == n_digests):
+                raise InvariantError(
+                    f"pseudonymisation audit failed: {hashed_c.rows} rows, {kept_c.rows} identifiers, "
+                    f"{n_digests} digests"
+                )
+
+        self._audit_once("hashed", [kept_c, hashed_c], one_digest_each)
         return hashed_c
 
     def hashed(self) -> DataFrame:
         return self.lake.read_commit(self._hash_commit())
 
-    def close(self) -> None:
-        """Release what a dry run keeps cached (the positioned rows behind its record ids)."""
-        while self._cached:
-            self._cached.pop().release()
-
     def run(self) -> DataFrame:
-        """The whole curation; in sample mode a dry run that writes nothing.
-
-        A dry run's result depends on cached row positions: call :meth:`close`
-        once it has been consumed.
-        """
+        """The whole curation; in sample mode a dry run that writes nothing."""
         if self.sample is None:
             return self.hashed()
-        extracts = self.sources.read_extracts(self.spark)
-        unified = unify_extracts(extracts, self.num_partitions)
-        self._cached.append(unified)
-        raw = unified.df
+        raw = unify_extracts(self.sources.read_extracts(self.spark))
         if self.inject_faults:
             raw_in, _ = inject_default_faults(raw, self.fault_seed)
             split = validate_raw(raw_in, Domains.learned_from(raw))

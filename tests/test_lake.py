@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import resale
 from quarry.sources.lake import Lake
@@ -109,3 +110,28 @@ def test_csv_landed_extracts_give_the_same_raw(spark, data_dir, scratch_dir):
     from_csv = resale.ResaleCuration(spark, csv_sources, Lake(spark, scratch_dir + "/b")).raw()
     assert from_csv.dtypes == from_parquet.dtypes
     assert sorted(repr(tuple(r)) for r in from_csv.collect()) == sorted(repr(tuple(r)) for r in from_parquet.collect())
+
+
+def test_a_finished_lake_is_not_audited_again(spark, data_dir, scratch_dir):
+    sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "sf0.001"))
+    lake = Lake(spark, scratch_dir)
+    resale.ResaleCuration(spark, sources, lake).hashed()
+    # Spark lists a zone's many month folders in a job of its own, which isn't meant here.
+    listing = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    spark.conf.set(listing, 1000)
+    spark.sparkContext.setJobGroup("second run", "must stay empty")
+    try:
+        resale.ResaleCuration(spark, sources, lake).hashed()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("second run")
+    finally:
+        spark.sparkContext.setJobGroup("tests", "")
+        spark.conf.unset(listing)
+
+
+def test_a_repeated_identifier_stops_the_run(spark, data_dir, scratch_dir, monkeypatch):
+    sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "sf0.001"))
+    cur = resale.ResaleCuration(spark, sources, Lake(spark, scratch_dir))
+    monkeypatch.setattr(resale, "hash_identifiers", lambda df, salt: df.withColumn("resale_identifier", F.lit("same")))
+    for _ in range(2):  # a failed audit isn't recorded as passed
+        with pytest.raises(resale.InvariantError):
+            cur.hashed()

@@ -51,8 +51,7 @@ def hand_extracts(spark):
 
 
 def test_hand_made_pipeline(hand_extracts):
-    unified = resale.unify_extracts(hand_extracts, num_partitions=3)
-    raw = unified.df
+    raw = resale.unify_extracts(hand_extracts)
     ids = [r.record_id for r in raw.orderBy("record_id").collect()]
     assert ids == ["002-0", "002-1", "002-2", "002-3", "003-4", "003-5", "003-6", "004-7", "004-8", "004-9"]
     split = resale.validate_raw(raw)
@@ -74,7 +73,6 @@ def test_hand_made_pipeline(hand_extracts):
     hashed = {r.record_id: r.resale_identifier for r in resale.hash_identifiers(transformed.kept).collect()}
     assert hashed["003-4"] == "448f39f057bbe98860987d8d529913af05548f08fb3395021ed5105d324dd993"
     assert hashed["003-4"] == hashlib.sha256(b"S0192301A").hexdigest()
-    unified.release()
 
 
 def test_sampled_dry_run_writes_nothing(spark, data_dir, scratch_dir):
@@ -84,7 +82,6 @@ def test_sampled_dry_run_writes_nothing(spark, data_dir, scratch_dir):
     sources = resale.ResaleSources.in_folder(data_dir + "/sf0.001")
     cur = resale.ResaleCuration(spark, sources, lake, sample=15, sample_seed=4)
     n = cur.run().count()
-    cur.close()
     assert 0 < n <= 15
     assert not lake.files.exists(scratch_dir + "/lake")
 
@@ -184,7 +181,7 @@ def test_failure_cases_null_fails_not_null_only(spark):
 
 
 def test_injected_faults_give_five_cases_on_five_rows(spark, hand_extracts):
-    raw = resale.unify_extracts(hand_extracts, 2).df.where(F.col("month") != "2025 January")
+    raw = resale.unify_extracts(hand_extracts).where(F.col("month") != "2025 January")
     corrupted, victims = resale.inject_default_faults(raw)
     cases = validate.failure_cases(corrupted, resale.RESALE_RULES, Domains.learned_from(raw), ["record_id"])
     cases = cases.join(victims, "record_id", "left_semi").collect()
@@ -202,9 +199,8 @@ def test_row_index_matches_sorted_order(spark):
             rows.append((v, line))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "v int, line_no bigint").repartition(5)
-    indexed = unify.with_row_index(df, ["v", "line_no"], "idx", num_partitions=7)
-    got = [(r.v, r.line_no, r.idx, r._n_rows) for r in indexed.df.collect()]
-    indexed.release()
+    indexed = unify.with_row_index(df, "v", "line_no", "idx", block_lines=100)
+    got = [(r.v, r.line_no, r.idx, r._n_rows) for r in indexed.collect()]
     want = sorted(rows)
     assert sorted(got, key=lambda r: r[2]) == [(v, ln, i, len(rows)) for i, (v, ln) in enumerate(want)]
 
