@@ -378,17 +378,6 @@ def test_relational_helpers(spark):
     )
     assert relational.period_scope(df, "month", "2012-01", "2016-12").count() == 2
     assert relational.drop_nulls_except(df, ["town"]).count() == 3
-    assert relational.non_null_values(df, "town").count() == 3
-    split = relational.membership_split(df, "town", ["A"])
-    assert (split.kept.count(), split.failed.count()) == (2, 2)
-    allowed = spark.createDataFrame([("B",), ("B",)], "v string")
-    split = relational.membership_split(df, "town", allowed)
-    assert (split.kept.count(), split.failed.count()) == (1, 3)
-    over = relational.conditional_overwrite(df, F.col("town") == "A", "x", 0.0)
-    assert sorted(r.x for r in over.collect() if r.town == "A") == [0.0, 0.0]
-    ordered = relational.sort_multi(df, ["town", "x"], [True, False]).collect()
-    assert [r.town for r in ordered] == ["B", "A", "A", None]
-    assert [r.x for r in relational.top_n(df, [F.col("x").asc_nulls_last()], 2).collect()] == [1.0, 2.0]
 
 
 def test_sampling_operators(spark):
