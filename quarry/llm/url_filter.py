@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import settled
@@ -46,11 +46,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     """Per page ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``template``, ``block_share``.
 
     Urls that a rule decides also teach the tree what the other urls of their
-    kind are worth.  Per host, path segments that few urls share become
-    wildcards, and sibling branches whose labelled urls are blocked about as
-    often are merged.  The share of blocked urls in a template is smoothed
-    towards that of the same template on all hosts, and this towards the share
-    overall; from one half on, the template is blocked.
+    kind are worth.  Path segments that few urls share become wildcards; the
+    others keep their name, whether or not a rule decides any of their urls.
+    Sibling branches of a host are merged where both have labelled urls that
+    are blocked about as often.  The share of blocked urls in a template is
+    smoothed towards that of the same kind of path on all hosts, and this
+    towards the share overall; from one half on, the url is blocked.
 
     Templates reach ``TREE_DEPTH`` segments deep; longer paths belong to the
     template of their beginning.  Statistics are summed per distinct beginning
@@ -64,7 +65,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     blocked = F.coalesce((F.col("found.verdict") == "block").cast("long"), F.lit(0))
     leaves = settled(judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
-        .withColumn("template", F.lit("")))
+        .withColumn("kind", F.lit("")).withColumn("template", F.lit("")))
     for depth in range(TREE_DEPTH):
         leaves = _grown(leaves, depth)
     shares = _block_shares(leaves)
@@ -79,34 +80,59 @@ def _sums() -> list[Column]:
 
 
 def _grown(leaves: DataFrame, depth: int) -> DataFrame:
-    """Templates one segment longer.
+    """Kinds and templates one segment longer.
 
-    A segment becomes a wildcard if it holds few of its parent's urls.  So do
-    all segments whose blocked share doesn't differ significantly from their
-    parent's: kept apart, they would only thin out the labels.
+    A kind is the path with its variable segments as wildcards; a template is
+    the same with the host's similar branches merged.  A segment keeps its name
+    if it is frequent on its host or among all urls of the kind, so that small
+    hosts are split like large ones.
     """
-    segment = F.try_element_at("segments", F.lit(depth + 1))
-    here = leaves.withColumn("segment", segment)
-    branches = here.where("segment is not null").groupBy("host", "template", "segment").agg(*_sums())
-    parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
-    share = F.try_divide("all_blocked", "all_labelled")
-    apart = F.try_divide(F.abs(F.col("blocked") - F.col("labelled") * share),
-                         F.sqrt(F.col("labelled") * share * (1 - share)))
-    common = (F.col("n") >= MIN_SUPPORT) & (F.col("n") >= MIN_SHARE * F.col("all_n"))
-    # Written first, so that the joins to the leaves may split a host that holds many pages.
-    named = settled(branches.join(parents, ["host", "template"]).select(
-        "host", "template", "segment",
-        F.when(common & (apart > SIMILAR_Z), F.col("segment")).otherwise(WILDCARD).alias("name")))
-    return settled(here.join(named, ["host", "template", "segment"], "left").select(
-        "host", "segments", "n", "labelled", "blocked",
-        F.when(F.col("segment").isNull(), F.col("template"))
-        .otherwise(F.concat("template", F.lit("/"), "name")).alias("template")))
+    here = leaves.withColumn("segment", F.try_element_at("segments", F.lit(depth + 1)))
+    # Frequent segments and names are written first, so that the joins may split a segment or host that holds many pages.
+    on_host = settled(_frequent(here, ["host", "kind"]).withColumn("on_host", F.lit(True)))
+    anywhere = settled(_frequent(here, ["kind"]).withColumn("anywhere", F.lit(True)))
+    named = here.join(on_host, ["host", "kind", "segment"], "left").join(anywhere, ["kind", "segment"], "left")
+    named = settled(named.select(
+        *leaves.columns, F.when(F.coalesce("on_host", "anywhere"), F.col("segment"))
+        .when(F.col("segment").isNotNull(), WILDCARD).alias("name")))
+
+    def longer(path: str, *names: str) -> Column:
+        return F.concat(path, F.coalesce(F.concat(F.lit("/"), F.coalesce(*names)), F.lit(""))).alias(path)
+
+    return settled(named.join(_merged(named), ["host", "template", "name"], "left").select(
+        "host", "segments", "n", "labelled", "blocked", longer("kind", "name"), longer("template", "merged", "name")))
+
+
+def _frequent(here: DataFrame, parent: list[str]) -> DataFrame:
+    """``parent`` and ``segment`` where a segment holds enough of its parent's urls."""
+    branches = here.where("segment is not null").groupBy(*parent, "segment").agg(F.sum("n").alias("n"))
+    parents = here.where("segment is not null").groupBy(*parent).agg(F.sum("n").alias("all_n"))
+    return branches.where(F.col("n") >= MIN_SUPPORT).join(parents, parent).where(
+        F.col("n") >= MIN_SHARE * F.col("all_n")).select(*parent, "segment")
+
+
+def _merged(named: DataFrame) -> DataFrame:
+    """``host``, ``template``, ``name`` and the ``merged`` name of branches whose labelled urls are blocked alike.
+
+    Only branches on the same side of one half are merged, so no branch is
+    outvoted by its siblings.  Of these, the ones whose share doesn't differ
+    significantly from that of all together become one.
+    """
+    branches = named.where("name is not null").groupBy("host", "template", "name").agg(*_sums()).where("labelled > 0")
+    side = Window.partitionBy("host", "template", F.col("blocked") * 2 >= F.col("labelled"))
+    share = F.sum("blocked").over(side) / F.sum("labelled").over(side)
+    alike = branches.withColumn("share", share).where(
+        F.abs(F.col("blocked") - F.col("labelled") * F.col("share"))
+        <= SIMILAR_Z * F.sqrt(F.col("labelled") * F.col("share") * (1 - F.col("share"))))
+    return alike.select("host", "template", "name",
+                        F.array_join(F.array_sort(F.collect_list("name").over(side)), "|").alias("merged"))
 
 
 def _block_shares(leaves: DataFrame) -> DataFrame:
     """``host``, ``segments``, ``template`` and the smoothed ``block_share`` of its template."""
-    templates = leaves.groupBy("host", "template").agg(*_sums())
-    kinds = templates.groupBy("template").agg(F.sum("labelled").alias("kind_labelled"), F.sum("blocked").alias("kind_blocked"))
+    branches = settled(leaves.groupBy("host", "template", "kind").agg(*_sums()))
+    templates = branches.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    kinds = branches.groupBy("kind").agg(F.sum("labelled").alias("kind_labelled"), F.sum("blocked").alias("kind_blocked"))
     total = kinds.agg(F.sum("kind_labelled"), F.sum("kind_blocked")).first()
     overall = (total[1] or 0) / (total[0] or 1)
 
@@ -114,6 +140,6 @@ def _block_shares(leaves: DataFrame) -> DataFrame:
         return (F.col(blocked) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
 
     kind = smoothed("kind_blocked", "kind_labelled", F.lit(overall))
-    judged = settled(templates.join(kinds, "template").select(
-        "host", "template", smoothed("blocked", "labelled", kind).alias("block_share")))
-    return leaves.join(judged, ["host", "template"]).select("host", "segments", "template", "block_share")
+    judged = settled(branches.select("host", "template", "kind").join(templates, ["host", "template"]).join(kinds, "kind").select(
+        "host", "template", "kind", smoothed("blocked", "labelled", kind).alias("block_share")))
+    return leaves.join(judged, ["host", "template", "kind"]).select("host", "segments", "template", "block_share")

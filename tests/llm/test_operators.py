@@ -159,6 +159,15 @@ def test_url_templates_learn_from_labelled_branches(spark):
     assert {r["verdict"] for r in found.values() if r["path"].startswith("/news/")} == {"allow"}
 
 
+def test_urls_without_labels_follow_their_kind_on_other_hosts(spark):
+    rules = [Rule("block", "a.com", "/de/"), Rule("allow", "a.com", "/fr/"), Rule("allow", "a.com", "/it/")]
+    pages = [(i, f"http://{'ab'[i // 4 % 2]}.com/{('de', 'en', 'fr', 'it')[i % 4]}/{i}") for i in range(480)]
+    found = by_id(judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules), "page_id").values()
+    on_b = {(r["path"][:4], r["template"], r["verdict"]) for r in found if r["host"] == "b.com"}
+    assert on_b == {("/de/", "/de/*", "block"), ("/en/", "/en/*", "allow"), ("/fr/", "/fr/*", "allow"), ("/it/", "/it/*", "allow")}
+    assert {r["template"] for r in found if r["host"] == "a.com"} == {"/de/*", "/en/*", "/fr|it/*"}
+
+
 def test_secrets_and_linked_parts(spark):
     # All credentials here are made up for the test.
     linked = "login: anna.b at https://db.example.com:99 with Qw3rTy9uIoPaS5dFgHjK1z"
