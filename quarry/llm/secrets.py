@@ -23,12 +23,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Parts that mean little alone: who signs in, with what, and where.
 WEAK = {
     "identifier": re.compile(
-        r"""\b(?:user(?:name)?|login|account|client_id|access_key(?:_id)?)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""",
+        r"""\b(?:user(?:name)?|login|account|client_id|(?:aws_)?access_key(?:_id)?)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""",
         re.ASCII | re.IGNORECASE),
     "secret": re.compile(
-        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"),
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"),
     "endpoint": re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://([A-Za-z0-9.-]+(?::[0-9]+)?)""", re.ASCII),
 }
+#: Identifiers that programs sign in with; people's names are also found where nobody signs in.
+KEY_NAME = re.compile("(?:aws_)?access_key|client_id", re.IGNORECASE)
 SCOPE_CHARS = 300
 
 Span = tuple[int, int, str]
@@ -46,31 +48,44 @@ def base_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[Span]:
-    """Weak parts that have both complementary parts within ``scope`` characters.
+    """Weak parts that have complementary parts within ``scope`` characters.
 
-    A credential has an identifier, a secret and an endpoint.  Base finds take
-    part: an access identifier as identifier, the others as secrets.  The join
-    looks up, for each weak part, the nearest part of either other role.
+    A credential has an identifier and a secret.  An access identifier or the
+    name of a key is enough beside a secret; a person's name needs an endpoint
+    as well.  Base finds take part: an access identifier as identifier, the
+    others as secrets.  The join looks up, for each weak part, the nearest part
+    of another role.
     """
-    if "://" not in text:
-        return []
-    weak = [(m.start(), m.end(), kind) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
+    named = [(m.start(), m.end(), "identifier") for m in WEAK["identifier"].finditer(text)]
+    if not named and not any(kind == "access" for _, _, kind in base):
+        return []  # Every credential has an identifier.
+    weak = named + [(m.start(), m.end(), kind) for kind in ("secret", "endpoint") for m in WEAK[kind].finditer(text)]
     covered = sorted(base)
     role = {"access": "identifier", "assign": "secret", "hex": "secret"}
     parts: dict[str, list[Span]] = {"identifier": [], "secret": [], "endpoint": []}
     for span in sorted(weak + base):
         parts[role.get(span[2], span[2])].append(span)
+    keys = [s for s in parts["identifier"] if s[2] == "access" or KEY_NAME.match(text, s[0])]
+    # The value of a key's name may look like a secret, but is none to go with it.
+    beside_keys = {"identifier": [s for s in parts["secret"] if not overlaps(s, keys)], "secret": keys}
 
-    def meets(span: Span, kind: str) -> bool:
-        others = parts[kind]
+    def meets(span: Span, others: list[Span]) -> bool:
         at = bisect_left(others, span)
         return any(max(o[0] - span[1], span[0] - o[1]) <= scope for o in others[max(0, at - 1):at + 1])
 
-    def is_new(span: Span) -> bool:
-        at = bisect_left(covered, (span[1], 0, ""))
-        return not any(b[1] > span[0] for b in covered[max(0, at - 3):at])
+    def is_linked(span: Span) -> bool:
+        kind = span[2]
+        fits_key = kind == "secret" and not overlaps(span, keys) or kind == "identifier" and KEY_NAME.match(text, span[0])
+        return bool(fits_key) and meets(span, beside_keys[kind]) or all(
+            meets(span, parts[other]) for other in parts if other != kind)
 
-    return [s for s in weak if is_new(s) and all(meets(s, kind) for kind in parts if kind != s[2])]
+    return [s for s in weak if not overlaps(s, covered) and is_linked(s)]
+
+
+def overlaps(span: Span, others: list[Span]) -> bool:
+    """Whether one of the sorted ``others`` shares characters with ``span``."""
+    at = bisect_left(others, (span[1], 0, ""))
+    return any(o[1] > span[0] for o in others[max(0, at - 3):at])
 
 
 def in_order(spans: list[Span]) -> str:

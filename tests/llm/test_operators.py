@@ -179,6 +179,18 @@ def test_secrets_and_linked_parts(spark):
     assert found[3]["spans"] == found[5]["spans"] == found[6]["spans"] == ""
 
 
+def test_keys_need_no_endpoint(spark):
+    # All credentials here are made up for the test.
+    access, secret = "AKIA" + "Q7" * 8, "mAd3Up/F0r+tHiS" + "tEsT5" * 5
+    texts = [f"{access} {secret}", f"[default]\naws_access_key_id={access}\naws_secret_access_key={secret}",
+             f"aws_access_key_id = ASIAX1 {secret}", f"client_id: {secret}", secret, f"{access}{' far' * 100} {secret}"]
+    found = by_id(find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    kinds = [[s.split(":")[0] for s in found[i]["spans"].split(",") if s] for i in range(len(texts))]
+    assert kinds == [["access", "secret"], ["access", "secret"], ["identifier", "secret"], [], [], ["access"]]
+    start, end = map(int, found[1]["spans"].split(":")[-2:])
+    assert texts[1][start:end] == secret
+
+
 def test_quality_separates_held_out_rows(spark):
     rng = random.Random(2)
     good = [" ".join(rng.choices(WORDS, k=60)) + "." for _ in range(120)]
