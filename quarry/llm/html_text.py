@@ -28,6 +28,8 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
+#: What can stand in a head; any other start tag ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 CELLS = frozenset({"td", "th"})
 TABLE_PARTS = CELLS | {"table", "tr", "thead", "tbody", "tfoot"}
 P_LIMITS = CELLS | {"table", "button"}
@@ -106,6 +108,8 @@ class PageReader:
         return "".join(self.flows[0].parts)
 
     def _start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self._pop()
         if tag in BLOCKS and self.counts["p"]:
             self._close({"p"}, P_LIMITS)
         if tag in IMPLIED_ENDS:
@@ -126,6 +130,8 @@ class PageReader:
             self.counts[tag] += 1
 
     def _data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and unescape(data).strip(" \t\n\f\r"):
+            self._pop()
         element = self.open[-1]
         if element.gone or element.dim or not data:
             return

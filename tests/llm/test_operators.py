@@ -212,6 +212,12 @@ def test_page_text_is_laid_out():
     assert visible_text(page) == ("One\n\na b&c\n\n- x\n- y\n  1. z\n\nk         value\nlong key  1\n\nend")
 
 
+def test_head_without_end_tag():
+    for rest in ("<p>text", "text", "<b>text</b>", "<body>text", "&#116;ext", "</head>text"):
+        assert visible_text(f"<html><head> <meta name=a><title>t</title>\n<style>s</style><script>s</script>{rest}") == "text"
+    assert visible_text("<head><title>t</title><noscript>no</noscript> </head>") == ""
+
+
 def test_pages_that_are_null_broken_or_deep(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<![x <p a='"), (4, "<b>" * 50_000 + "in")], "page_id long, html string")
     found = by_id(extract_text(pages), "page_id")
