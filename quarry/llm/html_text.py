@@ -34,6 +34,7 @@ CELLS = frozenset({"td", "th"})
 TABLE_PARTS = CELLS | {"table", "tr", "thead", "tbody", "tfoot"}
 P_LIMITS = CELLS | {"table", "button"}
 WIDEST_COLUMN = 40
+LINE_END = re.compile(r"(?:\r\n?|\n)?")
 BLANKS = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 #: A comment, a tag (closing sign, name, attributes) or another declaration.
 MARKUP = re.compile(
@@ -62,10 +63,17 @@ class Flow:
 
     def write(self, text: str) -> None:
         if self.parts:
-            self.parts.append("\n" * self.lines or " " * self.blank)
+            self.parts.append("\n" * self.lines or " " * (self.blank and not self.at_line_start()))
         self.parts += [self.marker, text]
         self.lines, self.blank, self.marker = 0, False, ""
 
+    def at_line_start(self) -> bool:
+        """True after preformatted text that ends its last line itself."""
+        return bool(self.parts) and self.parts[-1].endswith("\n")
+
+    def leave_lines(self, lines: int) -> None:
+        self.lines = max(self.lines, lines - self.at_line_start())
+
     def flowing(self, text: str) -> None:
         words = BLANKS.sub(" ", text)
         self.blank |= words.startswith(" ")
@@ -96,6 +104,8 @@ class PageReader:
             elif found[2]:
                 tag = found[2].lower()
                 self._start(tag, found[3])
+                if tag == "pre":
+                    at = LINE_END.match(html, at).end()
                 if tag in RAW:
                     end = RAW[tag].search(html, at)
                     stop = end.start() if end else len(html)
@@ -138,7 +148,7 @@ class PageReader:
         if "&" in data:
             data = unescape(data)
         if self.counts["pre"]:
-            self.flows[-1].write(data.strip("\n"))
+            self.flows[-1].write(data)
         else:
             self.flows[-1].flowing(data)
 
@@ -159,7 +169,7 @@ class PageReader:
         if tag == "br":
             flow.lines += 1
         elif tag in BLOCKS:
-            flow.lines = max(flow.lines, 1 + (tag in SPACED and not (self.lists and tag in ("ul", "ol"))))
+            flow.leave_lines(1 + (tag in SPACED and not (self.lists and tag in ("ul", "ol"))))
         if tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
         elif tag == "li":
@@ -192,7 +202,7 @@ class PageReader:
         elif tag in ("ul", "ol"):
             self.lists.pop()
         if tag in BLOCKS:
-            self.flows[-1].lines = max(self.flows[-1].lines, 1 + (tag in SPACED and not self.lists))
+            self.flows[-1].leave_lines(1 + (tag in SPACED and not self.lists))
 
 
 def aligned(rows: list[list[str]]) -> str:

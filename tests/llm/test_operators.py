@@ -218,6 +218,11 @@ def test_head_without_end_tag():
     assert visible_text("<head><title>t</title><noscript>no</noscript> </head>") == ""
 
 
+def test_preformatted_text_keeps_its_lines():
+    assert visible_text("<pre>a = 1\n<span>b</span> = 2</pre>") == "a = 1\nb = 2"
+    assert visible_text("<p>x<pre>\n\n  <b>if</b> a:\n\n    <i>b</i>\n</pre> <p>y") == "x\n\n\n  if a:\n\n    b\n\ny"
+
+
 def test_pages_that_are_null_broken_or_deep(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<![x <p a='"), (4, "<b>" * 50_000 + "in")], "page_id long, html string")
     found = by_id(extract_text(pages), "page_id")
