@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import settled
 
-TREE_DEPTH = 4
 MIN_SUPPORT = 20
 MIN_SHARE = 0.01
 SIMILAR_Z = 1.96
@@ -53,22 +52,25 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     smoothed towards that of the same kind of path on all hosts, and this
     towards the share overall; from one half on, the url is blocked.
 
-    Templates reach ``TREE_DEPTH`` segments deep; longer paths belong to the
-    template of their beginning.  Statistics are summed per distinct beginning
+    The tree grows as deep as any kind of path has enough urls to be split;
+    further segments are wildcards.  Statistics are summed per distinct path
     before they are joined, so a host with a third of all pages is no hot key.
     """
     host, path = host_and_path(F.col(url))
     read = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
     judged = read.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "segments", F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, TREE_DEPTH))
+        "segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     labelled = F.col("found").isNotNull().cast("long")
     blocked = F.coalesce((F.col("found.verdict") == "block").cast("long"), F.lit(0))
     leaves = settled(judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
         .withColumn("kind", F.lit("")).withColumn("template", F.lit("")))
-    for depth in range(TREE_DEPTH):
+    depth = 0
+    while _can_split(leaves, depth):
         leaves = _grown(leaves, depth)
-    shares = _block_shares(leaves)
+        depth += 1
+    rest = F.repeat(F.lit("/" + WILDCARD), F.size("segments") - depth)
+    shares = _block_shares(leaves.withColumns({c: F.concat(c, rest) for c in ("kind", "template")}))
     return judged.join(shares, ["host", "segments"]).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(F.col("block_share") >= 0.5, "block").otherwise("allow")).alias("verdict"),
@@ -79,6 +81,12 @@ def _sums() -> list[Column]:
     return [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
 
 
+def _can_split(leaves: DataFrame, depth: int) -> bool:
+    """Whether enough urls of any kind go on after ``depth`` segments for one of their segments to be frequent."""
+    longer = leaves.where(F.size("segments") > depth).groupBy("kind").agg(F.sum("n").alias("n"))
+    return not longer.where(F.col("n") >= MIN_SUPPORT).isEmpty()
+
+
 def _grown(leaves: DataFrame, depth: int) -> DataFrame:
     """Kinds and templates one segment longer.
 

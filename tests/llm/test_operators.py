@@ -159,6 +159,14 @@ def test_url_templates_learn_from_labelled_branches(spark):
     assert {r["verdict"] for r in found.values() if r["path"].startswith("/news/")} == {"allow"}
 
 
+def test_url_templates_reach_deep_branches(spark):
+    rules = [Rule("block", "h.net", "/a/b/c/d/e/ads/1"), Rule("allow", "h.net", "/a/b/c/d/e/news/1")]
+    pages = [(i, f"http://h.net/a/b/c/d/e/{'ads' if i % 2 else 'news'}/{i % 3}{i}") for i in range(300)]
+    found = by_id(judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules), "page_id")
+    assert {(r["template"], r["verdict"]) for r in found.values()} == {
+        ("/a/b/c/d/e/ads/*", "block"), ("/a/b/c/d/e/news/*", "allow")}
+
+
 def test_urls_without_labels_follow_their_kind_on_other_hosts(spark):
     rules = [Rule("block", "a.com", "/de/"), Rule("allow", "a.com", "/fr/"), Rule("allow", "a.com", "/it/")]
     pages = [(i, f"http://{'ab'[i // 4 % 2]}.com/{('de', 'en', 'fr', 'it')[i % 4]}/{i}") for i in range(480)]
