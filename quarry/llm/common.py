@@ -36,3 +36,26 @@ def settled(df: DataFrame) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """True for the third of documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+#: Groups with more than this part of all members are joined apart from the rest; there can be no more of them than this.
+HOT_GROUPS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, members: str, spread: str) -> DataFrame:
+    """``rows`` with the columns of their group, null where there is none.
+
+    ``groups`` has one row per text ``key`` and its number of ``members``; pass
+    a written table, since it is read several times.  The few groups that hold
+    a large part of all members are broadcast.  Their rows have found their group then and go
+    through the join with the others under a key of their own, made of the column ``spread``,
+    so that no task gets a whole hot group.
+    """
+    whole = groups.agg(F.sum(members)).first()[0] or 0
+    is_hot = F.col(members) > whole / HOT_GROUPS
+    values = F.struct(*[c for c in groups.columns if c != key])
+    hot = groups.where(is_hot).select(key, values.alias("_hot"))
+    others = groups.where(~is_hot).select(F.col(key).alias("_key"), values.alias("_other"))
+    own_key = F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.concat_ws(":", F.lit("hot"), F.col(spread).cast("string")))
+    return (rows.join(F.broadcast(hot), key, "left").withColumn("_key", own_key).join(others, "_key", "left")
+            .withColumn("_group", F.coalesce("_hot", "_other")).select(*rows.columns, "_group.*"))

@@ -6,13 +6,16 @@ Every function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.centroids import cluster
 from quarry.llm.common import held_out, read_table, settled
 from quarry.llm.decontaminate import contamination
 from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.filter_audit import failure_counts, filter_interactions
 from quarry.llm.html_text import extract_text
 from quarry.llm.language import identify_language, learn_languages
 from quarry.llm.pieces import PieceModel, round_trip
@@ -21,6 +24,8 @@ from quarry.llm.secrets import find_secrets
 from quarry.llm.sharding import kd_shards
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.url_filter import Rule, judge_urls
+from quarry.llm.warc import read_chunks, write_archives
+from quarry.session import shared_dir
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -113,3 +118,25 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pieces_of(docs: DataFrame, model: PieceModel) -> DataFrame:
     return round_trip(docs, model).select("doc_id", "ids", F.size("ids").alias("n_pieces"),
                                           F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes, repeats and alone catches, per language and in every order."""
+    return filter_interactions(failure_counts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding, with exact distances."""
+    return cluster(read_table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages into WARC archives in the shared folder and returns what is read back from them."""
+    pages, archives = read_table(spark, folder, "pages"), f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(pages, archives)
+    id_type = pages.schema["page_id"].dataType
+    return read_chunks(spark, archives, with_payload=False).select(
+        F.col("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"))
