@@ -10,6 +10,7 @@ from quarry.functions.text import (
     WHOLE_STOREY_RANGE,
     matches_whole,
     normal_form,
+    spaced_form,
     value_shape,
     well_formed_month,
     zfill,
@@ -21,6 +22,7 @@ __all__ = [
     "matches_whole",
     "normal_form",
     "seeded_hash",
+    "spaced_form",
     "usable_number",
     "value_shape",
     "well_formed_month",

@@ -39,3 +39,8 @@ def value_shape(c: str | Column) -> Column:
 def normal_form(c: str | Column) -> Column:
     """Unicode lower case without leading/trailing space, tab, CR or LF."""
     return F.regexp_replace(F.lower(_col(c)), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+
+
+def spaced_form(c: str | Column) -> Column:
+    """Unicode lower case with every run of white space, non-breaking space included, as one space and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(_col(c)), "[ \\t\\r\\n\u00a0]+", " "))

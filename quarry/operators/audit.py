@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +47,27 @@ def digest_audit(plain: DataFrame, hashed: DataFrame, id_col: str, column: str)
             & (F.col("_only_t") == 0) & (F.col("_only_h") == 0)
         ).alias("ok"),
     )
+
+
+def recovered_digests(digests: DataFrame, digest: str, parts: list[list[str]]) -> DataFrame:
+    """How many distinct digests equal the SHA-256 of a text made of one piece of each of ``parts``, in order.
+
+    One row: ``n_candidates``, ``n_digests``, ``n_recovered`` and their ratio
+    ``pcnt_recovered`` (null without digests).  The pieces of a part must be equally
+    long, so that all candidates differ.  Every task makes up and hashes its
+    own share of them, and only digests leave it.
+    """
+    spark = digests.sparkSession
+    choices = [sorted(set(p)) for p in parts]
+    n_candidates = math.prod(len(c) for c in choices)
+    pieces, rest = [], F.col("id")
+    for part in choices if n_candidates else []:
+        pieces.append(F.element_at(F.array(*map(F.lit, part)), (rest % len(part) + 1).cast("int")))
+        rest = F.floor(rest / len(part))
+    tried = spark.range(n_candidates).select(F.sha2(F.concat(*pieces, F.lit("")), 256).alias(digest))
+    known = digests.where(F.col(digest).isNotNull()).select(digest).distinct()
+    n_digests = known.select(F.count(F.lit(1))).scalar()
+    n_recovered = tried.join(known, digest).select(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        F.lit(n_candidates).cast("long").alias("n_candidates"), n_digests.alias("n_digests"), n_recovered.alias("n_recovered"),
+        F.try_divide(n_recovered, n_digests).cast("double").alias("pcnt_recovered"))

@@ -153,19 +153,20 @@ class ResaleSources:
 # ---------------------------------------------------------------- stages
 
 
-def unify_extracts(extracts: dict[int, DataFrame]) -> DataFrame:
+def unify_extracts(extracts: dict[int, DataFrame], columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Union the versioned extracts by column name and number the rows.
 
     Rows are ordered by (tabling_version, line_no) and numbered 0..N-1
     globally; ``record_id`` is the version padded to 3, '-', and that number
-    padded to the digit count of N-1.  ``line_no`` is dropped.
+    padded to the digit count of N-1.  ``line_no`` isn't among the ``columns``
+    returned unless it is asked for.
     """
     tagged = {f"v{v}": unify.tag_source(df, VERSION, F.lit(v).cast("int")) for v, df in extracts.items()}
     unioned = unify.union_diagonal(tagged)
     if "remaining_lease" not in unioned.columns:
         unioned = unioned.withColumn("remaining_lease", F.lit(None).cast("bigint"))
     indexed = unify.with_row_index(unioned, VERSION, "line_no", "_index")
-    return indexed.withColumn(RECORD_ID, unify.record_id(VERSION, "_index", "_n_rows")).select(*RAW_COLUMNS)
+    return indexed.withColumn(RECORD_ID, unify.record_id(VERSION, "_index", "_n_rows")).select(*columns)
 
 
 def validate_raw(raw: DataFrame, domains: Domains | None = None) -> Split:

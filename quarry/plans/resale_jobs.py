@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions import well_formed_month
-from quarry.operators import dedup, derive, outliers, profile, sampling, unify, validate
+from quarry.operators import audit, dedup, derive, harmonise, outliers, profile, sampling, unify, validate
 from quarry.operators.components import connected_components
 from quarry.operators.ordering import group_quantiles
 from quarry.operators.validate import Domains
-from quarry.plans import resale
+from quarry.plans import price_models, resale
 from quarry.plans.feed_fold import fold_feed
+from quarry.plans.lineage import trace_sales
 from quarry.plans.resale import (
     COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RAW_COLUMNS, RECORD_ID, RESALE_RULES,
     VERSION, ResaleSources, curation_for,
@@ -858,3 +859,54 @@ def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid feed messages delivered on or after their month's two-month deadline."""
     return feed.late_messages(_feed_job(spark, source_dir))
+
+
+# ================================================================ price models
+
+
+def quality_adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index of cleaned sales, free of changes in the mix of flats sold."""
+    return price_models.price_index(_cur(spark, source_dir).cleaned())
+
+
+def implausible_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw prices against the price learned from comparable sales, marking implausible ones."""
+    return price_models.implausible_prices(_raw(spark, source_dir))
+
+
+# ================================================================ answers for data owners and complaints
+
+
+def trace_published_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every valid extract line in scope with the cleaned and the published sale that stand for it."""
+    return trace_sales(_cur(spark, source_dir))
+
+
+def harmonise_to_owner_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw with towns, flat types and flat models in the owner's spelling, and the columns that have none.
+
+    The values without an allowed counterpart are written with their row counts to the zone ``unmatched_values``.
+    """
+    cur = _cur(spark, source_dir)
+    path = ResaleSources.in_folder(source_dir).domain_values
+    harmonised = harmonise.to_owner_spelling(cur.raw(), read_extract(spark, path), DOMAIN_COLUMNS)
+    fp = fingerprint("unmatched-values", cur.lake.latest("raw").fingerprint, source_fingerprint(spark, path))
+    if not cur.lake.is_current("unmatched_values", fp):
+        cur.lake.write("unmatched_values", harmonise.unmatched_values(harmonised, DOMAIN_COLUMNS), [], fp)
+    return harmonised
+
+
+def unmatched_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Towns, flat types and flat models that fit no allowed value in any spelling, with their row counts."""
+    harmonise_to_owner_values(spark, source_dir)
+    return _cur(spark, source_dir).zone("unmatched_values")
+
+
+def digest_recovery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many published identifier digests can be undone by hashing every possible identifier."""
+    towns = read_extract(spark, ResaleSources.in_folder(source_dir).domain_values).where("column_name = 'town'")
+    # There are no more first letters than the owner's towns.
+    initials = towns.where("allowed_value <> ''").select(F.substring("allowed_value", 1, 1)).distinct().collect()
+    return audit.recovered_digests(_cur(spark, source_dir).hashed(), "resale_identifier", [
+        ["S"], [f"{n:03d}" for n in range(1000)], [str(n) for n in range(10, 100)], [f"{n:02d}" for n in range(1, 13)],
+        [r[0] for r in initials]])

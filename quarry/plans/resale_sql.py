@@ -501,7 +501,61 @@ SELECT * EXCLUDE (a, b), sum(b) AS n_before, sum(a) AS n_after
 FROM lines GROUP BY ALL HAVING sum(a) <> sum(b)
 """
 
+TRACE_PUBLISHED_SALES_SQL = RESALE_CTES + f"""
+, lines AS (
+    SELECT tabling_version, line_no, row_number() OVER (ORDER BY tabling_version, line_no) - 1 AS idx FROM u
+),
+won AS (
+    SELECT record_id, tabling_version,
+           first_value(record_id) OVER (PARTITION BY {_COMPOSITE} ORDER BY {_PRICE_RANK}) AS cleaned_id
+    FROM prepared
+),
+published AS (
+    SELECT record_id AS cleaned_id,
+           first_value(record_id) OVER (PARTITION BY resale_identifier ORDER BY {_PRICE_RANK}) AS published_id
+    FROM identified
+)
+SELECT w.record_id, w.tabling_version, l.line_no, w.cleaned_id, p.published_id
+FROM won w JOIN published p USING (cleaned_id) JOIN lines l ON l.idx = substr(w.record_id, 5)::BIGINT"""
+_SPACED = r"trim(regexp_replace(lower({}), '[ \t\r\n\x{{00A0}}]+', ' ', 'g'))"
+HARMONISE_TO_OWNER_VALUES_SQL = RESALE_CTES + f"""
+, fits AS (
+    SELECT column_name, {_SPACED.format('allowed_value')} AS form, list(DISTINCT allowed_value) AS fits
+    FROM domain_values GROUP BY ALL
+)
+SELECT r.* REPLACE (
+           CASE WHEN list_contains(t.fits, town) THEN town ELSE coalesce(list_min(t.fits), town) END AS town,
+           CASE WHEN list_contains(y.fits, flat_type) THEN flat_type ELSE coalesce(list_min(y.fits), flat_type) END AS flat_type,
+           CASE WHEN list_contains(m.fits, flat_model) THEN flat_model ELSE coalesce(list_min(m.fits), flat_model) END
+               AS flat_model),
+       list_filter([CASE WHEN m.fits IS NULL THEN 'flat_model' END, CASE WHEN y.fits IS NULL THEN 'flat_type' END,
+                    CASE WHEN t.fits IS NULL THEN 'town' END], lambda x: x IS NOT NULL) AS unmatched
+FROM raw r
+LEFT JOIN fits t ON t.column_name = 'town' AND t.form = {_SPACED.format('r.town')}
+LEFT JOIN fits y ON y.column_name = 'flat_type' AND y.form = {_SPACED.format('r.flat_type')}
+LEFT JOIN fits m ON m.column_name = 'flat_model' AND m.form = {_SPACED.format('r.flat_model')}"""
+UNMATCHED_VALUES_SQL = f"""
+WITH h AS ({HARMONISE_TO_OWNER_VALUES_SQL}), u AS (SELECT *, unnest(unmatched) AS column_name FROM h)
+SELECT column_name, CASE column_name WHEN 'town' THEN town WHEN 'flat_type' THEN flat_type ELSE flat_model END AS value,
+       count(*) AS n
+FROM u GROUP BY ALL"""
+DIGEST_RECOVERY_AUDIT_SQL = RESALE_CTES + """
+, candidates AS (
+    SELECT DISTINCT sha256('S' || lpad(b.i::VARCHAR, 3, '0') || p.i || lpad(m.i::VARCHAR, 2, '0') || t.initial) AS digest
+    FROM range(1000) b(i), range(10, 100) p(i), range(1, 13) m(i),
+         (SELECT DISTINCT substr(allowed_value, 1, 1) AS initial FROM domain_values
+          WHERE column_name = 'town' AND allowed_value <> '') t
+),
+known AS (SELECT DISTINCT resale_identifier AS digest FROM hashed WHERE resale_identifier IS NOT NULL)
+SELECT (SELECT count(*) FROM candidates) AS n_candidates, count(*) AS n_digests, count(c.digest) AS n_recovered,
+       count(c.digest) / nullif(count(*), 0) AS pcnt_recovered
+FROM known k LEFT JOIN candidates c USING (digest)"""
+
 ORACLE_SQL = {
+    "trace_published_sales": TRACE_PUBLISHED_SALES_SQL,
+    "harmonise_to_owner_values": HARMONISE_TO_OWNER_VALUES_SQL,
+    "unmatched_values": UNMATCHED_VALUES_SQL,
+    "digest_recovery_audit": DIGEST_RECOVERY_AUDIT_SQL,
     "extract_revision_diff": EXTRACT_REVISION_DIFF_SQL,
     "unify_extracts": UNIFY_EXTRACTS_SQL,
     "validate_quarantine": VALIDATE_QUARANTINE_SQL,
