@@ -745,6 +745,11 @@ def feed_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.upsert_sales(_feed_job(spark, source_dir))
 
 
+def feed_price_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price that a feed sale was reported with and the time it held."""
+    return feed.price_history(_feed_job(spark, source_dir))
+
+
 def feed_outlier_flags_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid feed prices flagged against the fences of published 2016 sales per flat type."""
     return feed.outlier_flags(_feed_job(spark, source_dir), _cur(spark, source_dir).hashed())

@@ -1,20 +1,19 @@
 """Structured Streaming jobs over the delivery feed of new registrations.
 
-One stream reads the feed with its declared schema and stores every message
-once, with the rule checks it fails.  A micro-batch drops copies inside itself
-and messages that are stored already.  Copies of a message share its delivery
-time, so only stored messages of the batch's delivery days are looked at, and
-a message may arrive in any order and any time later.
-
-Each micro-batch is committed as a zone of its own, named by its number: a
-batch that runs again after a stop replaces what it stored before, so no
-message is lost or repeated.  All results are read from this store.  Each job
+Three streams read the feed with its declared schema: one keeps every message
+once with the rule checks it fails, one the best message per sale, and one the
+prices that each sale was reported with.  What they must remember lies in
+Spark's state store, so a batch costs as much as the messages in it, however
+many came before.  Their results are Parquet tables.  After a stop the
+streams resume from their checkpoints with no message lost or repeated.  Messages may arrive in any order and any time later.  Each job
 function first takes in what has arrived since the last run.
+
+Very large feeds should set ``spark.sql.streaming.stateStore.providerClass``
+to Spark's RocksDB provider, which keeps the state on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,11 @@ from pyspark.sql.types import (
     ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from quarry.functions import usable_number
 from quarry.operators import dedup, outliers, validate
 from quarry.operators.validate import Domains, Rule, RuleSet
 from quarry.plans.resale import RESALE_RULES
-from quarry.sources.lake import HadoopFiles, Lake
+from quarry.sources.lake import HadoopFiles
 
 FEED_SCHEMA = StructType(
     [
@@ -46,8 +46,6 @@ FEED_SCHEMA = StructType(
     ]
 )
 FEED_COLUMNS = FEED_SCHEMA.fieldNames()
-# The upsert target stores one folder per month, without the month column.
-MONTH_SCHEMA = StructType([f for f in FEED_SCHEMA.fields if f.name != "month"])
 SALE_KEY = [
     "month", "town", "flat_type", "block", "street_name", "storey_range", "floor_area_sqm",
     "flat_model", "lease_commence_date", "remaining_lease",
@@ -74,46 +72,46 @@ class FeedJob:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(stream_path(self.spark, self.feed_path))
 
-    @property
-    def store(self) -> Lake:
-        return Lake(self.spark, f"{self.root}/messages")
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table ``name`` under the job's root, after adding what the stream ``rows`` holds since the last run."""
+        path = f"{self.root}/{name}"
+        (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{self.root}/{name}-progress")
+         .trigger(availableNow=True).start(path).awaitTermination())
+        if not HadoopFiles(self.spark).list_names(f"{path}/_spark_metadata"):
+            return self.spark.createDataFrame([], rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def updates(self, name: str, groups: DataFrame) -> DataFrame:
+        """The table ``name``, to which each ``batch`` adds the new state of the ``groups`` that its messages touch.
+
+        A batch that runs again after a stop may add the same rows once more, so a
+        reader must take one row per group: the best or the one of the last batch.
+        """
+        path = f"{self.root}/{name}"
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+        (groups.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", f"{self.root}/{name}-progress")
+         .trigger(availableNow=True).start().awaitTermination())
+        schema = StructType([*groups.schema.fields, StructField("batch", LongType())])
+        if not HadoopFiles(self.spark).exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def received(self) -> DataFrame:
         """Every message delivered so far, once, with the columns that fail a rule (none when valid)."""
-        domains = Domains.supplied(self.spark.read.parquet(self.domain_path))
+        return self.table("messages", self.checked(self.stream().dropDuplicates(["msg_id"])))
 
-        def keep(batch: DataFrame, batch_id: int) -> None:
-            day = F.coalesce(F.floor(F.unix_seconds("delivered_at") / SECONDS_A_DAY), F.lit(-1))
-            new = batch.dropDuplicates(["msg_id"]).withColumn("day", day)
-            days = {f"day={r[0]}" for r in new.select("day").distinct().collect()}
-            stored = self.read_batches(lambda n: n != batch_id, days).select(F.col("msg_id").alias("_stored"))
-            new = new.join(stored, F.col("msg_id").eqNullSafe(F.col("_stored")), "left_anti")
-            failed = F.array_sort(F.array_distinct(F.transform("_failures", lambda x: x["column_name"])))
-            checked = validate.with_failures(new, FEED_RULES, domains).withColumn("failed_columns", failed)
-            self.store.write(f"batch={batch_id}", checked.select(*STORED_SCHEMA.fieldNames(), "day"), ["day"], str(batch_id))
-
-        (self.stream().writeStream.foreachBatch(keep).option("checkpointLocation", f"{self.root}/checkpoint")
-         .trigger(availableNow=True).start().awaitTermination())
-        return self.read_batches(lambda n: True)
+    def checked(self, messages: DataFrame) -> DataFrame:
+        domains = Domains.supplied(self.spark.read.parquet(self.domain_path))
+        failed = F.array_sort(F.array_distinct(F.transform("_failures", lambda x: x["column_name"])))
+        return validate.with_failures(messages, FEED_RULES, domains).withColumn("failed_columns", failed).select(
+            *FEED_COLUMNS, "failed_columns")
 
     def valid(self) -> DataFrame:
         return self.received().where(F.size("failed_columns") == 0).select(*FEED_COLUMNS)
 
-    def batch_ids(self) -> list[int]:
-        names = self.store.files.list_names(self.store.root)
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
-
-    def read_batches(self, wanted: Callable[[int], bool], days: set[str] | None = None) -> DataFrame:
-        """Stored messages of the wanted micro-batches, from all delivery days or only from ``days``."""
-        folders = []
-        for commit in (self.store.latest(f"batch={n}") for n in self.batch_ids() if wanted(n)):
-            if commit is not None:
-                names = [n for n in self.store.files.list_names(commit.data_dir) if n.startswith("day=")]
-                folders += [f"{commit.data_dir}/{n}" for n in names if days is None or n in days]
-        if not folders:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*folders)
-
 
 # The feed rules: the five column rules with the owner's domains.  Unlike the
 # extracts, a null fails every rule it touches (there is no separate report).
@@ -173,69 +171,35 @@ def _best_per_sale(df: DataFrame) -> DataFrame:
 def upsert_sales(job: FeedJob) -> DataFrame:
     """Merge valid messages into a keyed table: one row per sale key, the best message.
 
-    The target is kept as one committed zone per month (the month is part of
-    the sale key, so a key never spans months).  The micro-batches stored since
-    the last merge give their best message per key; these are merged with the
-    current rows of only the months they touch, written in one job and
-    committed month by month.  A key's row is replaced only by a message that
-    ranks better, so a merge that runs again after a stop changes nothing.
+    A streaming aggregation remembers each sale's best message.  A batch adds
+    the rows of the sales in it, and of a sale's rows the best one holds.
     """
-    spark = job.spark
-    job.received()
-    target = Lake(spark, f"{job.root}/tables/upsert")
-    progress = target.latest("merged")
-    merged_up_to = progress.info["batch"] if progress else -1
-    newest = max(job.batch_ids(), default=-1)
-
-    def merge() -> None:
-        valid = job.read_batches(lambda n: merged_up_to < n <= newest).where(F.size("failed_columns") == 0)
-        # Written once: the months, the merge and its output all start from these rows.
-        stage = Lake(spark, f"{job.root}/tables/upsert-staging")
-        winners = stage.read_commit(stage.write("winners", _best_per_sale(valid.select(*FEED_COLUMNS)), [], str(newest)))
-        months = [r[0] for r in winners.select("month").distinct().collect()]
-        if not months:
-            return
-        pool = winners
-        for m in months:
-            current = target.latest(f"month={m}")
-            if current is not None:
-                pool = pool.unionByName(
-                    spark.read.schema(MONTH_SCHEMA).parquet(current.data_dir)
-                    .withColumn("month", F.lit(m)).select(*FEED_COLUMNS)
-                )
-        merged = _best_per_sale(pool)
-        commit = stage.write("merged", merged, ["month"], str(newest))
-        for m in months:
-            record = {
-                "data_dir": f"{commit.data_dir}/month={m}",
-                "fingerprint": str(newest),
-                "partition_by": [],
-                "schema": MONTH_SCHEMA.json(),
-                "rows": -1,
-            }
-            target.commit_record(f"month={m}", record)
-
-    if newest > merged_up_to:
-        merge()
-        target.commit_parts("merged", [], MONTH_SCHEMA, [], str(newest), -1, {"batch": newest})
-    return read_month_zones(spark, target)
-
-
-def read_month_zones(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All committed ``month=...`` zones of ``lake`` as one table, in one scan."""
-    names = [n for n in lake.files.list_names(lake.root) if n.startswith("month=")]
-    commits = [(n.split("=", 1)[1], lake.latest(n)) for n in sorted(names)]
-    commits = [(m, c) for m, c in commits if c is not None]
-    if not commits:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    parts = [
-        spark.read.schema(MONTH_SCHEMA).parquet(c.data_dir).withColumn("month", F.lit(m))
-        for m, c in commits
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*FEED_COLUMNS)
+    valid = job.checked(job.stream()).where(F.size("failed_columns") == 0)
+    no_price = ~F.coalesce(usable_number("resale_price"), F.lit(False))
+    # In the order of _best_per_sale; the id comes last, so no later field decides.
+    rank = F.struct(no_price.alias("no_price"), F.when(~no_price, -F.col("resale_price")).alias("price"),
+                    "delivered_at", "msg_id", "resale_price")
+    best = valid.groupBy(*SALE_KEY).agg(F.min(rank).alias("best")).select(*SALE_KEY, "best.delivered_at", "best.msg_id", "best.resale_price")
+    return _best_per_sale(job.updates("sales", best).select(*FEED_COLUMNS))
+
+
+def price_history(job: FeedJob) -> DataFrame:
+    """Every price that a sale was reported with: ``version_no`` within the sale, ``valid_from`` and ``valid_to``.
+
+    A sale's messages count in the order of their delivery times, however they
+    arrive.  A version begins with the first message and with each one whose
+    price differs from the message before it.  A late message can thus split,
+    shorten or end versions written earlier: the stream remembers each sale's
+    messages and writes the versions of the sales in a batch anew, and the last writing holds.
+    """
+    told = F.struct("delivered_at", "msg_id", "resale_price")
+    sales = job.stream().groupBy(*SALE_KEY).agg(F.array_sort(F.collect_set(told)).alias("told"))
+    opening = F.filter("told", lambda m, i: (i == 0) | ~m["resale_price"].eqNullSafe(F.get("told", i - 1)["resale_price"]))
+    written = job.updates("prices", sales.select(*SALE_KEY, opening.alias("versions")))
+    latest = written.groupBy(*SALE_KEY).agg(F.max_by("versions", "batch").alias("versions"))
+    return latest.select("*", F.posexplode("versions").alias("place", "version")).select(
+        "version.msg_id", *SALE_KEY, "version.resale_price", (F.col("place") + 1).cast("long").alias("version_no"),
+        F.col("version.delivered_at").alias("valid_from"), F.get("versions", F.col("place") + 1)["delivered_at"].alias("valid_to"))
 
 
 def outlier_flags(job: FeedJob, published: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from quarry.streaming import feed
 from quarry.streaming.feed import FEED_SCHEMA, FeedJob
@@ -57,6 +58,13 @@ def test_upsert_keeps_best_message_per_sale(spark, scratch_dir):
     assert sorted(r.msg_id for r in feed.upsert_sales(job).collect()) == [2, 4, 7]
 
 
+def forget_last_batch(job: FeedJob, table: str) -> None:
+    done = f"{job.root}/{table}-progress/commits"
+    last = max((n for n in os.listdir(done) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{done}/{name}")
+
+
 def test_messages_out_of_order_repeated_and_replayed(spark, scratch_dir):
     feed_dir, dom = scratch_dir + "/feed", scratch_dir + "/domains"
     _domains(spark, dom)
@@ -71,11 +79,7 @@ def test_messages_out_of_order_repeated_and_replayed(spark, scratch_dir):
     deliver(2, _msg(10, 10, "2017-01", block="3"), _msg(30, 30, "2017-01"))
     assert sorted(r.msg_id for r in feed.dedup_feed(job).collect()) == [10, 30, 31]
     # A stop before the batch was recorded as done makes the stream run it again.
-    files = feed.HadoopFiles(spark)
-    done = f"{job.root}/checkpoint/commits"
-    last = max((n for n in files.list_names(done) if n.isdigit()), key=int)
-    for name in (last, f".{last}.crc"):
-        os.remove(f"{done}/{name}")
+    forget_last_batch(job, "messages")
     assert sorted(r.msg_id for r in feed.dedup_feed(job).collect()) == [10, 30, 31]
     assert sorted(r.msg_id for r in feed.upsert_sales(job).collect()) == [10, 30, 31]
 
@@ -88,3 +92,35 @@ def test_deadline_is_in_utc_whatever_the_session_says(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert limit == int(dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+def plain_history(messages: list[tuple]) -> set[tuple]:
+    """One sorted pass over all messages of a sale (here told apart by block)."""
+    found = set()
+    for block in {m[5] for m in messages}:
+        distinct = sorted({(m[1], m[0], repr(m[12])) for m in messages if m[5] == block})
+        opening = [m for i, m in enumerate(distinct) if i == 0 or distinct[i - 1][2] != m[2]]
+        for number, (start, msg_id, price) in enumerate(opening, 1):
+            found.add((msg_id, block, price, number, start, opening[number][0] if number < len(opening) else None))
+    return found
+
+
+def test_price_history_equals_one_sorted_pass_however_messages_arrive(spark, scratch_dir):
+    rng = random.Random(11)
+    prices = [100.0, 100.0, 110.0, None, float("nan"), 0.0]
+    messages = [_msg(i, rng.randrange(40), "2017-01", price=rng.choice(prices), block=rng.choice(["1", "2", '"3"', None]))
+                for i in range(80)]
+    rng.shuffle(messages)
+    feed_dir = scratch_dir + "/feed"
+    job = FeedJob(spark, feed_dir, "", scratch_dir + "/jobs")
+    for part in range(4):
+        # Each delivery repeats some messages of those before it.
+        rows = messages[part * 20:part * 20 + 20] + rng.sample(messages[:part * 20 + 20], 5)
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{feed_dir}/part={part}")
+        if part == 3:
+            forget_last_batch(job, "prices")
+        found = feed.price_history(job).collect()
+        assert {(r.msg_id, r.block, repr(r.resale_price), r.version_no, r.valid_from, r.valid_to) for r in found} == \
+            plain_history(messages[:part * 20 + 20])
+        assert len(found) == len({r.msg_id for r in found})
+    assert {r.remaining_lease for r in found} == {70} and {r.floor_area_sqm for r in found} == {70.0}
