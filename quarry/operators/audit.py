@@ -71,3 +71,25 @@ def recovered_digests(digests: DataFrame, digest: str, parts: list[list[str]]) -
     return spark.range(1).select(
         F.lit(n_candidates).cast("long").alias("n_candidates"), n_digests.alias("n_digests"), n_recovered.alias("n_recovered"),
         F.try_divide(n_recovered, n_digests).cast("double").alias("pcnt_recovered"))
+
+
+def partition_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """What became of each partition: ``keys``, ``change`` (kept, rewritten, new, removed), ``n_before`` and ``n_after``.
+
+    A partition is kept if it has the same rows equally often.  Rows are
+    compared by sums of their hashes, which depend on how often a row occurs
+    but not on the order.  Null equals null and NaN equals NaN.
+    """
+    columns = sorted(before.columns)
+    # The hash passes over nulls, so where they stand is hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    digest = F.xxhash64(*columns, nulls).cast("decimal(20,0)")
+
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"n_{name}"), F.sum(digest).alias(name))
+
+    sides = summed(before, "before").unionByName(summed(after, "after"), allowMissingColumns=True)
+    both = sides.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("n_before", "before", "n_after", "after")])
+    change = (F.when(F.col("n_before").isNull(), "new").when(F.col("n_after").isNull(), "removed")
+              .when((F.col("n_before") == F.col("n_after")) & (F.col("before") == F.col("after")), "kept").otherwise("rewritten"))
+    return both.select(*keys, change.alias("change"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_after")])

@@ -1,13 +1,13 @@
 """Folding the delivery feed into the curated zones, one month at a time.
 
 Feed months lie after the extracts' 2012-2016 scope, so feed sales never
-share a composite key with extract sales: the ``with_feed/cleaned`` zone is
-the batch ``cleaned`` zone (referenced, not copied) plus one committed folder
-per feed month.  A fold recomputes only the months whose validated messages
-changed since the last fold (late messages reopen their month).  The resale
-identifier ignores the year, so a new month can change which sale keeps an
-identifier anywhere; ``with_feed/transformed``, ``identifier_rejects`` and
-``hashed`` are therefore recomputed from the folded cleaned zone.
+share a composite key with extract sales: the zone ``with_feed/cleaned`` holds
+the cleaned feed sales alone.  A fold cleans only the months whose
+validated messages changed since the last fold (late messages reopen their
+month).  The resale identifier ignores the year, so a new month can change
+which sale keeps an identifier; ``with_feed/transformed``, its rejects and
+``with_feed/hashed`` cover extract and feed sales, and are kept in step for
+the calendar months that changed.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import dedup, derive
 from quarry.plans import resale
+from quarry.plans.refresh import IdentifierZones, any_of
 from quarry.plans.resale import CLEAN_COLUMNS, ResaleCuration
 from quarry.sources.lake import fingerprint
 
@@ -43,46 +44,38 @@ def feed_as_prepared(messages: DataFrame, as_of: dt.date) -> DataFrame:
 
 def fold_feed(cur: ResaleCuration, messages: DataFrame) -> DataFrame:
     """Fold validated, distinct feed messages into the ``with_feed/*`` zones; return the hashed rows."""
-    spark, lake = cur.spark, cur.lake
-    cur.cleaned()  # brings the batch zones up to date (reused when current)
-    base = lake.latest("cleaned")
+    lake = cur.lake
+    base = cur.cleaned()  # brings the batch zones up to date (reused when current)
     # One small row per month summarising its messages; a month is redone when it changes.
-    month_fps = {
-        r.month: f"{r.n}:{r.max_id}:{r.h}"
+    found = {
+        r.month: f"{r.n}:{r.h}"
         for r in messages.groupBy("month").agg(
-            F.count(F.lit(1)).alias("n"), F.max("msg_id").alias("max_id"),
-            F.bit_xor(F.xxhash64(*messages.columns)).cast("string").alias("h"),
-        ).collect()
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*messages.columns).cast("decimal(20,0)")).alias("h")).collect()
     }
-    state = lake.latest("with_feed/cleaned")
-    info = state.info if state is not None and state.info.get("base") == base.fingerprint else {"months": {}}
-    done = info.get("months", {})
-    changed = sorted(m for m, fp in month_fps.items() if done.get(m, {}).get("fp") != fp)
-    if changed:
-        prepared = feed_as_prepared(messages.where(F.col("month").isin(changed)), cur.as_of)
-        kept = resale.clean(prepared).kept
-        delta = lake.write("with_feed/cleaned_months", kept, ["month"], fingerprint("months", changed))
-        for m in changed:
-            done[m] = {"fp": month_fps[m], "path": f"{delta.data_dir}/month={m}"}
-    parts = lake.parts_of(base) + [
-        {"path": done[m]["path"], "values": {"month": m, "tabling_version": FEED_VERSION}}
-        for m in sorted(done) if m in month_fps
-    ]
-    fp = fingerprint("with_feed", base.fingerprint, {m: done[m]["fp"] for m in sorted(done)})
-    if not lake.is_current("with_feed/cleaned", fp):
-        schema = lake.read_commit(base).schema
-        lake.commit_parts("with_feed/cleaned", parts, schema, list(base.partition_by), fp, -1,
-                          {"base": base.fingerprint, "months": done})
-    folded = lake.read("with_feed/cleaned")
-    t_fp = fingerprint("with_feed/transformed", fp)
-    if not lake.is_current("with_feed/transformed", t_fp):
-        lake.write("with_feed/transformed", resale.transform(folded).kept, ["tabling_version", "month"], t_fp)
-    transformed = lake.read("with_feed/transformed")
-    if not lake.is_current("with_feed/identifier_rejects", t_fp):
-        lake.write("with_feed/identifier_rejects", dedup.losers(folded, transformed, "record_id"),
-                   ["tabling_version"], t_fp)
-    h_fp = fingerprint("with_feed/hashed", t_fp)
-    if not lake.is_current("with_feed/hashed", h_fp):
-        lake.write("with_feed/hashed", resale.hash_identifiers(transformed, cur.salt), ["tabling_version", "month"], h_fp)
-    return lake.read("with_feed/hashed")
+    cleaned, transformed = "with_feed/cleaned", "with_feed/transformed"
+    rejects, hashed = "with_feed/identifier_rejects", "with_feed/hashed"
+    fp = fingerprint("with_feed", cur.fingerprint_of("cleaned"), found)
 
+    def changed_since(months: dict[str, str]) -> set[str]:
+        return {m for m in found.keys() | months.keys() if found.get(m) != months.get(m)}
+
+    state = lake.latest(cleaned)
+    scope = any_of("month", changed_since(state.info if state else {}))
+    kept = resale.clean(feed_as_prepared(messages.where(scope), cur.as_of)).kept
+    if state is None:
+        lake.write(cleaned, kept, ["tabling_version", "month"], fp, info=found)
+    elif state.fingerprint != fp:
+        lake.update(cleaned, kept, scope, fp, info=found)
+
+    folded = base.unionByName(lake.read(cleaned))
+    fps = {zone: fingerprint(zone, fp, cur.fingerprint_of("hashed")) for zone in (transformed, rejects, hashed)}
+    last = lake.latest(hashed)
+    info = {"base": cur.fingerprint_of("hashed"), "months": found}
+    if last is None or last.info["base"] != info["base"]:
+        lake.write(transformed, resale.transform(folded).kept, ["tabling_version", "month"], fps[transformed])
+        lake.write(rejects, dedup.losers(folded, lake.read(transformed), "record_id"), ["tabling_version"], fps[rejects])
+        lake.write(hashed, resale.hash_identifiers(lake.read(transformed), cur.salt), ["tabling_version", "month"], fps[hashed],
+                   info=info)
+    elif last.fingerprint != fps[hashed]:
+        IdentifierZones(lake, transformed, rejects, hashed, cur.salt).update(folded, changed_since(last.info["months"]), fps, info)
+    return lake.read(hashed)

@@ -1,128 +1,129 @@
-"""Replacing one republished extract version and redoing only what depends on it.
-
-Row numbers run over (version, line), so a new extract for version ``v``
-leaves the record ids of every earlier version unchanged as long as the
-digit count of the last number stays the same; those raw partitions, and
-their validated and quarantined partitions (validation is row by row), are
-kept by reference.  Versions from ``v`` on are renumbered and revalidated.
-Composite keys include the month, so cleaning is redone only for the months
-in which the old or the new rows of versions >= ``v`` fall; other months'
-cleaned partitions are kept.  Identifiers ignore the year, so the
-identifier and hash stages are recomputed from the refreshed cleaned zone.
+"""Replacing one republished extract version, redoing only what its changes reach.
+
+Row numbers run over (version, line), so earlier versions keep their record
+ids as long as the last number keeps its digit count.  Validation looks at
+single rows.  A composite key includes the month, and a resale identifier the
+calendar month, so a changed month can change winners only among sales of the
+same calendar month.  Each zone is recomputed within these bounds, and of the
+result only partitions with other rows than before replace their files.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators import dedup, unify
+from quarry.operators import audit, dedup
 from quarry.plans import resale
-from quarry.plans.resale import (
-    RAW_COLUMNS, RECORD_ID, VERSION, ZONE_PARTITIONS, ResaleCuration, ResaleSources,
-)
+from quarry.plans.resale import MONTH, PRICE, RECORD_ID, SCOPE, VERSION, ZONE_PARTITIONS, ResaleCuration
 from quarry.sources.extracts import read_extract
-from quarry.sources.lake import Commit, Lake
+from quarry.sources.lake import Lake, fingerprint, sql_literal
+
+REPORT = "zone string, n_kept long, n_rewritten long, n_removed long, redone_months array<string>"
+
+
+def any_of(column: str, values: set[str]) -> str:
+    """A condition on a partition column; false for no values."""
+    return f"{column} IN ({', '.join(map(sql_literal, sorted(values)))})" if values else "false"
+
+
+@dataclass(frozen=True)
+class IdentifierZones:
+    """Keeps the zones after ``cleaned`` in step with it: one sale per identifier, the others, and the digests."""
 
+    lake: Lake
+    transformed: str
+    rejects: str
+    hashed: str
+    salt: str | None = None
 
-def _partition_parts(lake: Lake, commit: Commit, keep: list[int]) -> list[dict]:
-    """References to the kept ``tabling_version`` partitions of a committed zone."""
-    return [p for p in lake.partitions(commit) if int(p["values"][VERSION]) in keep]
+    def update(self, cleaned: DataFrame, changed_months: set[str], fps: dict[str, str],
+               info: dict | None = None) -> dict[str, list[dict]]:
+        """Bring the zones up to date after sales of ``changed_months`` changed; returns each zone's changed partitions.
+
+        Only identifiers of the same calendar months can have new winners.
+        Sales without an identifier form one group over all months, so its old
+        and new winner's calendar months are redone as well.
+        ``info`` is kept with the digests, which are written last.
+        """
+        nobody = F.col("resale_identifier").isNull()
+        winner = dedup.best_per_key(resale.with_identifier(cleaned).where(nobody), ["resale_identifier"], PRICE, [RECORD_ID])
+        # Each of the two has one row at most.
+        winners = winner.collect()
+        before = self.lake.read(self.transformed).where(nobody).select(MONTH).collect()
+        digits = {m[5:7] for m in changed_months} | {r[MONTH][5:7] for r in [*winners, *before]}
+        scope = any_of(f"substring({MONTH}, 6, 2)", digits)
+        within = cleaned.where(scope)
+        named = dedup.best_per_key(resale.with_identifier(within).where(~nobody), ["resale_identifier"], PRICE, [RECORD_ID])
+        best = named.unionByName(self.lake.spark.createDataFrame(winners, named.schema))
+        changes = {self.transformed: self.lake.update(self.transformed, best, scope, fps[self.transformed])}
+        kept = self.lake.read(self.transformed)
+        lost = dedup.losers(within, kept.where(scope), RECORD_ID)
+        others = self.lake.read(self.rejects).where(f"NOT ({scope})")
+        changes[self.rejects] = self.lake.update(self.rejects, others.unionByName(lost), "true", fps[self.rejects])
+        changes[self.hashed] = self.lake.update(
+            self.hashed, resale.hash_identifiers(kept.where(scope), self.salt), scope, fps[self.hashed], info)
+        return changes
 
 
 def refresh_version(cur: ResaleCuration, version: int, new_path: str) -> tuple[ResaleCuration, DataFrame]:
-    """Swap in ``new_path`` for ``version``; return the refreshed curation and a report.
+    """Swap in ``new_path`` for ``version``; returns the refreshed curation and a report.
 
-    The report has one row per zone: ``zone``, ``action`` ('kept partitions',
-    'rewritten', 'reused') and ``rows``.
+    The report has one row per zone: how many partitions were kept, rewritten
+    (or new) and removed, and the months of the latter two where months are
+    partitions.  It is stored, so asking again for the same replacement redoes nothing.
     """
-    spark, lake = cur.spark, cur.lake
-    cur.hashed()
-    old_raw = lake.latest("raw")
-    counts = {r[VERSION]: r["n"] for r in lake.read_commit(old_raw).groupBy(VERSION).agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    new_extract = read_extract(spark, new_path)
-    new_n = new_extract.count()
-    before = sum(n for w, n in counts.items() if w < version)
-    later_versions = sorted(w for w in cur.sources.extracts if w > version)
-    later = {w: read_extract(spark, cur.sources.extracts[w]) for w in later_versions}
-    total_new = before + new_n + sum(df.count() for df in later.values())
-    digits_same = len(str(max(old_raw.rows - 1, 0))) == len(str(max(total_new - 1, 0)))
-    new_sources = ResaleSources(
-        extracts={**cur.sources.extracts, version: new_path},
-        feed=cur.sources.feed, domain_values=cur.sources.domain_values, catalog=cur.sources.catalog,
-    )
-    new_cur = replace(cur, sources=new_sources, _fps={}, _done={})
-    report = []
-    if not digits_same or cur.inject_faults:
-        new_cur.hashed()
-        report = [(z, "rewritten", lake.latest(z).rows) for z in ZONE_PARTITIONS]
-        return new_cur, spark.createDataFrame(report, "zone string, action string, rows bigint")
-
-    kept_versions = [w for w in sorted(counts) if w < version]
-    # raw: earlier partitions by reference, versions >= v renumbered from their offset.
-    tail = {version: new_extract, **later}
-    tagged = {f"v{w}": unify.tag_source(df, VERSION, F.lit(w).cast("int")) for w, df in tail.items()}
-    unioned = unify.union_diagonal(tagged)
-    if "remaining_lease" not in unioned.columns:
-        unioned = unioned.withColumn("remaining_lease", F.lit(None).cast("bigint"))
-    indexed = unify.with_row_index(unioned, VERSION, "line_no", "_index")
-    tail_raw = (
-        indexed.withColumn("_index", F.col("_index") + F.lit(before))
-        .withColumn("_n_rows", F.lit(total_new))
-        .withColumn(RECORD_ID, unify.record_id(VERSION, "_index", "_n_rows"))
-        .select(*RAW_COLUMNS)
-    )
-    raw_fp = new_cur._fp("raw", new_cur._source_fp())
-    tail_commit = lake.write("refresh/raw_tail", tail_raw, ["tabling_version"], raw_fp)
-    schema = lake.read_commit(old_raw).schema
-    raw_parts = _partition_parts(lake, old_raw, kept_versions) + lake.parts_of(tail_commit)
-    raw_c = lake.assemble("raw", raw_parts, schema, ZONE_PARTITIONS["raw"], raw_fp, total_new)
-    report.append(("raw", f"kept partitions {kept_versions}", total_new))
-
-    # validation: row by row, so earlier partitions are kept as they are.
-    params = {"faults": cur.inject_faults, "seed": cur.fault_seed}
-    tail_split = resale.validate_raw(lake.read_commit(tail_commit))
-    for zone, half in (("validated", tail_split.kept), ("validation_rejects", tail_split.failed)):
-        old = lake.latest(zone)
-        fp = new_cur._fp(zone, raw_c.fingerprint, params)
-        written = lake.write(f"refresh/{zone}_tail", half, ["tabling_version"], fp)
-        parts = _partition_parts(lake, old, kept_versions) + lake.parts_of(written)
-        rows = lake.read_commit(old).where(F.col(VERSION).isin(kept_versions)).count() + written.rows
-        lake.assemble(zone, parts, old.schema, ZONE_PARTITIONS[zone], fp, rows)
-        report.append((zone, f"kept partitions {kept_versions}", rows))
-
-    # cleaning: only months touched by the old or new rows of the replaced versions.
-    old_clean = lake.latest("cleaned")
-    lo, hi = resale.SCOPE
-    touched_old = lake.read_commit(old_raw).where(F.col(VERSION) >= version).select("month")
-    touched_new = lake.read_commit(tail_commit).select("month")
-    months = sorted(
-        r[0] for r in touched_old.unionByName(touched_new).where(F.col("month").between(lo, hi)).distinct().collect()
-    )
-    validated_c = lake.latest("validated")
-    prepared = resale.prepare(lake.read_commit(validated_c), cur.as_of)
-    redo = resale.clean(prepared.where(F.col("month").isin(months))).kept
-    clean_fp = new_cur._fp("cleaned", validated_c.fingerprint, {"as_of": cur.as_of.isoformat()})
-    redone = lake.write("refresh/cleaned_months", redo, ZONE_PARTITIONS["cleaned"], clean_fp)
-    # Months untouched by the replaced versions hold no rows of them, old or new.
-    keep_leaves = [p for p in lake.partitions(old_clean) if p["values"]["month"] not in months]
-    parts = keep_leaves + lake.parts_of(redone)
-    clean_c = lake.assemble("cleaned", parts, old_clean.schema, ZONE_PARTITIONS["cleaned"], clean_fp)
-    cleaned, n_clean = lake.read_commit(clean_c), clean_c.rows
-    report.append(("cleaned", f"redone months {len(months)}", n_clean))
-    rej_fp = new_cur._fp("composite_rejects", validated_c.fingerprint, {"as_of": cur.as_of.isoformat()})
-    rejects = lake.write("composite_rejects", dedup.losers(prepared, cleaned, RECORD_ID),
-                         ZONE_PARTITIONS["composite_rejects"], rej_fp)
-    report.append(("composite_rejects", "rewritten", rejects.rows))
-
-    # identifier and hash stages follow from the refreshed cleaned zone.
-    new_cur._done["_raw_commit"] = raw_c
-    new_cur._done["_validation_commits"] = (lake.latest("validated"), lake.latest("validation_rejects"))
-    new_cur._done["_clean_commits"] = (clean_c, rejects)
-    new_cur.hashed()
-    for zone in ("transformed", "identifier_rejects", "hashed"):
-        report.append((zone, "rewritten", lake.latest(zone).rows))
-    return new_cur, spark.createDataFrame(report, "zone string, action string, rows bigint")
+    lake = cur.lake
+    sources = replace(cur.sources, extracts={**cur.sources.extracts, version: new_path})
+    new = replace(cur, sources=sources, _fps={}, _done={})
+    fps = {zone: new.fingerprint_of(zone) for zone in ZONE_PARTITIONS}
+    done = fingerprint("refresh", cur.fingerprint_of("hashed"), fps["hashed"])
+    if not lake.is_current("refresh_report", done):
+        cur.hashed()
+        n_before = {zone: lake.read(zone).select(*keys).distinct().count() for zone, keys in ZONE_PARTITIONS.items()}
+        changes = _replace(cur, new, version, fps)
+        rows = []
+        for zone, keys in ZONE_PARTITIONS.items():
+            kinds = [c["change"] for c in changes[zone]]
+            months = sorted({c[MONTH] for c in changes[zone]}) if MONTH in keys else None
+            rows.append((zone, n_before[zone] - len(kinds) + kinds.count("new"), len(kinds) - kinds.count("removed"),
+                         kinds.count("removed"), months))
+        new.hashed()  # checks that no stage lost rows
+        lake.write("refresh_report", lake.spark.createDataFrame(rows, REPORT), [], done)
+    new.hashed()
+    return new, lake.read("refresh_report")
+
+
+def _replace(cur: ResaleCuration, new: ResaleCuration, version: int, fps: dict[str, str]) -> dict[str, list[dict]]:
+    lake = cur.lake
+    changes = {}
+    extracts = new.sources.read_extracts(cur.spark)
+    same_digits = len(str(lake.latest("raw").rows - 1)) == len(str(sum(df.count() for df in extracts.values()) - 1))
+    scope = f"{VERSION} >= {version}" if same_digits else "true"
+    old_validated = lake.latest("validated")
+    changes["raw"] = lake.update("raw", resale.unify_extracts(extracts).where(scope), scope, fps["raw"])
+
+    # Raises if rows are lost, like the other checks of the curation.
+    domains = new.learned_domains()
+    raw = lake.read("raw")
+    if cur.inject_faults:
+        raw, _ = resale.inject_default_faults(raw, cur.fault_seed)
+        scope = "true"  # other rows may be drawn for the faults
+    split = resale.validate_raw(raw, domains)
+    for zone, rows in (("validated", split.kept), ("validation_rejects", split.failed)):
+        changes[zone] = lake.update(zone, rows.where(scope), scope, fps[zone])
+
+    in_scope = F.col(MONTH).between(*SCOPE)
+    moved = audit.partition_changes(lake.read_commit(old_validated).where(in_scope), lake.read("validated").where(in_scope), [MONTH])
+    months = any_of(MONTH, {r[MONTH] for r in moved.where("change <> 'kept'").collect()})
+    prepared = resale.prepare(lake.read("validated").where(months), cur.as_of)
+    changes["cleaned"] = lake.update("cleaned", resale.clean(prepared).kept, months, fps["cleaned"])
+    cleaned = lake.read("cleaned")
+    lost = dedup.losers(prepared, cleaned.where(months), RECORD_ID)
+    others = lake.read("composite_rejects").where(f"NOT ({months})")
+    changes["composite_rejects"] = lake.update("composite_rejects", others.unionByName(lost), "true", fps["composite_rejects"])
+
+    later = IdentifierZones(lake, "transformed", "identifier_rejects", "hashed", cur.salt)
+    return changes | later.update(cleaned, {c[MONTH] for c in changes["cleaned"]}, fps)

@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from quarry.functions import WELL_FORMED_MONTH, WHOLE_STOREY_RANGE, seeded_hash, zfill
 from quarry.operators import audit, dedup, derive, relational, sampling, unify, validate
@@ -43,7 +43,7 @@ from quarry.sources.lake import Commit, Lake, fingerprint
 
 # Bumped whenever a stage's output for the same input would change, so that
 # committed zones from older code are recomputed instead of reused.
-LOGIC_VERSION = "resale-1"
+LOGIC_VERSION = "resale-2"
 
 EXTRACT_TABLES = {2: "resale_v2", 3: "resale_v3", 4: "resale_v4"}
 VERSION = "tabling_version"
@@ -174,6 +174,14 @@ def validate_raw(raw: DataFrame, domains: Domains | None = None) -> Split:
     return validate.quarantine_split(raw, RESALE_RULES, domains or Domains.learned())
 
 
+def learned_values(raw: DataFrame) -> DataFrame:
+    """The distinct non-null ``value``s of every domain column in raw, with their ``n`` rows."""
+    values = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in DOMAIN_COLUMNS
+    ])).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull())
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def prepare(validated: DataFrame, as_of: dt.date) -> DataFrame:
     """Scope to 2012-01..2016-12 by text, rename the lease year, recompute lease text."""
     lo, hi = SCOPE
@@ -298,21 +306,36 @@ class ResaleCuration:
             )
         return self._fps["sources"]
 
-    def _ensure(self, zone: str, fp: str, compute) -> Commit:
+    def _ensure(self, zone: str, compute, clustered: bool = False) -> Commit:
+        fp = self.fingerprint_of(zone)
         if self.lake.is_current(zone, fp):
             return self.lake.latest(zone)
-        return self.lake.write(zone, compute(), ZONE_PARTITIONS[zone], fp)
+        return self.lake.write(zone, compute(), ZONE_PARTITIONS.get(zone, []), fp, clustered)
 
     def _audit_once(self, stage: str, commits: list[Commit], audit_stage) -> None:
         """Run ``audit_stage``, which raises if it fails, unless it has passed for these same written zones."""
         name = f"audits/{stage}"
-        fp = fingerprint([(c.zone, c.fingerprint, c.data_dir, c.parts, c.rows) for c in commits])
+        fp = fingerprint([(c.zone, c.fingerprint, c.runs, c.rows) for c in commits])
         if not self.lake.is_current(name, fp):
             audit_stage()
-            self.lake.commit_parts(name, [], StructType([]), [], fp, 0)
-
-    def _fp(self, stage: str, *inputs) -> str:
-        return fingerprint(LOGIC_VERSION, stage, *inputs)
+            self.lake.mark(name, fp)
+
+    def fingerprint_of(self, zone: str) -> str:
+        """What ``zone`` is computed from: the sources, the parameters of its stages and the code."""
+        def of(stage: str, *inputs) -> str:
+            return fingerprint(LOGIC_VERSION, stage, *inputs)
+
+        if zone == "raw":
+            return of(zone, self._source_fp())
+        if zone == "learned_domains":
+            return of(zone, self.fingerprint_of("raw"))
+        if zone in ("validated", "validation_rejects"):
+            return of(zone, self.fingerprint_of("raw"), {"faults": self.inject_faults, "seed": self.fault_seed})
+        if zone in ("cleaned", "composite_rejects"):
+            return of(zone, self.fingerprint_of("validated"), {"as_of": self.as_of.isoformat()})
+        if zone in ("transformed", "identifier_rejects"):
+            return of(zone, self.fingerprint_of("cleaned"))
+        return of(zone, self.fingerprint_of("transformed"), hashlib.sha256(self.salt.encode()).hexdigest() if self.salt else None)
 
     def zone(self, name: str) -> DataFrame:
         return self.lake.read(name)
@@ -324,36 +347,24 @@ class ResaleCuration:
 
     @_memoized
     def _raw_commit(self) -> Commit:
-        fp = self._fp("raw", self._source_fp())
-        if self.lake.is_current("raw", fp):
-            return self.lake.latest("raw")
         # Rows arrive clustered by version and line.
-        return self.lake.write("raw", unify_extracts(self.sources.read_extracts(self.spark)), ZONE_PARTITIONS["raw"], fp,
-                               clustered=True)
+        return self._ensure("raw", lambda: unify_extracts(self.sources.read_extracts(self.spark)), clustered=True)
+
+    def learned_domains(self) -> Domains:
+        """The values of raw's domain columns, written before anything is validated against them."""
+        commit = self._ensure("learned_domains", lambda: learned_values(self.raw()))
+        return Domains.supplied(self.lake.read_commit(commit), "column_name", "value")
 
     @_memoized
     def _validation_commits(self) -> tuple[Commit, Commit]:
         raw_c = self._raw_commit()
-        params = {"faults": self.inject_faults, "seed": self.fault_seed}
-        fp_ok = self._fp("validated", raw_c.fingerprint, params)
-        fp_bad = self._fp("validation_rejects", raw_c.fingerprint, params)
-
-        if self.lake.is_current("validated", fp_ok) and self.lake.is_current("validation_rejects", fp_bad):
-            ok, bad = self.lake.latest("validated"), self.lake.latest("validation_rejects")
-        else:
-            raw = self.lake.read_commit(raw_c)
-            if self.inject_faults:
-                # Domains are learned before corruption, as an owner would supply them.
-                corrupted, _ = inject_default_faults(raw, self.fault_seed)
-                flagged = validate.with_failures(corrupted, RESALE_RULES, Domains.learned_from(raw))
-            else:
-                flagged = validate.with_failures(raw, RESALE_RULES, Domains.learned())
-            flagged = flagged.withColumn("_passed", F.size("_failures") == 0).drop("_failures")
-            written = self.lake.write_split(
-                {"true": "validated", "false": "validation_rejects"}, flagged, "_passed",
-                ZONE_PARTITIONS["validated"], {"validated": fp_ok, "validation_rejects": fp_bad},
-            )
-            ok, bad = written["true"], written["false"]
+        domains = self.learned_domains()
+        raw = self.raw()
+        if self.inject_faults:
+            raw, _ = inject_default_faults(raw, self.fault_seed)
+        split = validate_raw(raw, domains)
+        ok = self._ensure("validated", lambda: split.kept)
+        bad = self._ensure("validation_rejects", lambda: split.failed)
         if ok.rows + bad.rows != raw_c.rows:
             raise InvariantError(
                 f"validation lost rows: {ok.rows} passed + {bad.rows} failed != {raw_c.rows} raw"
@@ -373,13 +384,10 @@ class ResaleCuration:
     @_memoized
     def _clean_commits(self) -> tuple[Commit, Commit]:
         ok_c, _ = self._validation_commits()
-        params = {"as_of": self.as_of.isoformat()}
-        fp_kept = self._fp("cleaned", ok_c.fingerprint, params)
-        fp_lost = self._fp("composite_rejects", ok_c.fingerprint, params)
         prepared = prepare(self.lake.read_commit(ok_c), self.as_of)
-        kept = self._ensure("cleaned", fp_kept, lambda: clean(prepared).kept)
+        kept = self._ensure("cleaned", lambda: clean(prepared).kept)
         lost = self._ensure(
-            "composite_rejects", fp_lost,
+            "composite_rejects",
             lambda: dedup.losers(prepared, self.lake.read_commit(kept), RECORD_ID),
         )
 
@@ -402,11 +410,9 @@ class ResaleCuration:
     @_memoized
     def _transform_commits(self) -> tuple[Commit, Commit]:
         clean_c, _ = self._clean_commits()
-        fp_kept = self._fp("transformed", clean_c.fingerprint)
-        fp_lost = self._fp("identifier_rejects", clean_c.fingerprint)
-        kept = self._ensure("transformed", fp_kept, lambda: transform(self.lake.read_commit(clean_c)).kept)
+        kept = self._ensure("transformed", lambda: transform(self.lake.read_commit(clean_c)).kept)
         lost = self._ensure(
-            "identifier_rejects", fp_lost,
+            "identifier_rejects",
             lambda: dedup.losers(self.lake.read_commit(clean_c), self.lake.read_commit(kept), RECORD_ID),
         )
         if kept.rows + lost.rows != clean_c.rows:
@@ -431,9 +437,7 @@ class ResaleCuration:
     @_memoized
     def _hash_commit(self) -> Commit:
         kept_c, _ = self._transform_commits()
-        salt_fp = hashlib.sha256(self.salt.encode()).hexdigest() if self.salt else None
-        fp = self._fp("hashed", kept_c.fingerprint, salt_fp)
-        hashed_c = self._ensure("hashed", fp, lambda: hash_identifiers(self.lake.read_commit(kept_c), self.salt))
+        hashed_c = self._ensure("hashed", lambda: hash_identifiers(self.lake.read_commit(kept_c), self.salt))
 
         def one_digest_each() -> None:
             # Identifiers were checked unique when transformed was committed, so the

@@ -25,6 +25,7 @@ from quarry.operators.validate import Domains
 from quarry.plans import price_models, resale
 from quarry.plans.feed_fold import fold_feed
 from quarry.plans.lineage import trace_sales
+from quarry.plans.refresh import refresh_version
 from quarry.plans.resale import (
     COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RAW_COLUMNS, RECORD_ID, RESALE_RULES,
     VERSION, ResaleSources, curation_for,
@@ -159,11 +160,9 @@ def inject_faults_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def learned_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct non-null town, flat type and flat model values of raw, with row counts."""
-    raw = _raw(spark, source_dir)
-    long = raw.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in DOMAIN_COLUMNS
-    ])).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    cur = _cur(spark, source_dir)
+    cur.learned_domains()
+    return cur.zone("learned_domains")
 
 
 def domain_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,17 +220,16 @@ def schema_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_landed_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed rows of the landed CSV files of version 1, with the file and record each came from.
 
-    Good records are written to the zone ``landed_csv``.  Broken ones go to
-    ``landed_csv_rejects`` with their original text.
+    All records are written to the zone ``landed_csv``, partitioned by whether they could be
+    ``loaded``.  Broken ones keep their original text there.
     """
     path = f"{source_dir}/landed_csv.parquet"
     lake = _cur(spark, source_dir).lake
-    zones = {"true": "landed_csv", "false": "landed_csv_rejects"}
     fp = fingerprint(resale.LOGIC_VERSION, "landed_csv", source_fingerprint(spark, path))
-    if not all(lake.is_current(zone, fp) for zone in zones.values()):
+    if not lake.is_current("landed_csv", fp):
         records = csv_records(read_extract(spark, path), "content", LANDED_CSV_TYPES)
-        lake.write_split(zones, records.withColumn(VERSION, F.lit(1)), "loaded", [VERSION], dict.fromkeys(zones.values(), fp))
-    return lake.read("landed_csv").drop("record")
+        lake.write("landed_csv", records.withColumn(VERSION, F.lit(1)), ["loaded", VERSION], fp)
+    return lake.read("landed_csv").where("loaded").drop("record", "loaded")
 
 
 def extract_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -810,10 +808,8 @@ def profile_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     Reports are recomputed only when raw has changed.
     """
     cur = _cur(spark, source_dir)
-    raw_fp = cur.lake.latest("raw").fingerprint if cur.lake.latest("raw") else None
-    if raw_fp is None:
-        cur.raw()
-        raw_fp = cur.lake.latest("raw").fingerprint
+    cur.raw()
+    raw_fp = cur.lake.latest("raw").fingerprint
     rows = []
     for name, job in PROFILE_REPORTS.items():
         zone = f"profile/{name}"
@@ -821,7 +817,7 @@ def profile_stage(spark: SparkSession, source_dir: str) -> DataFrame:
         commit = cur.lake.latest(zone) if cur.lake.is_current(zone, fp) else None
         if commit is None:
             commit = cur.lake.write(zone, job(spark, source_dir), [], fp)
-        rows.append((name, commit.rows, commit.data_dir))
+        rows.append((name, commit.rows, f"{commit.path}/run={commit.runs[0][0]}"))
     return spark.createDataFrame(rows, "report string, n_rows bigint, location string")
 
 
@@ -835,6 +831,20 @@ def feed_merge_into_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return fold_feed(_cur(spark, source_dir), validated)
 
 
+def _refreshed(spark: SparkSession, source_dir: str) -> tuple[resale.ResaleCuration, DataFrame]:
+    return refresh_version(_cur(spark, source_dir), 4, f"{source_dir.rstrip('/')}/resale_v4_revised.parquet")
+
+
+def refresh_one_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hashed rows after version 4 is replaced by its republished extract, redoing only what that changes."""
+    return _refreshed(spark, source_dir)[0].hashed()
+
+
+def refresh_one_version_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone, how many partitions the republished version 4 left alone, rewrote and removed."""
+    return _refreshed(spark, source_dir)[1]
+
+
 # ================================================================ added reports
 
 

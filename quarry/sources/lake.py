@@ -1,16 +1,14 @@
-"""Committed lake zones: partitioned Parquet tables that appear all at once.
-
-A zone is a folder under the lake root.  Every write goes to a fresh, hidden
-data folder (``.data-<run>``) that no earlier run used, and only when Spark
-has finished writing it does a small JSON commit record under ``_commits/``
-name it.  Readers always go through the newest commit record, so a zone that
-is half written is never seen as complete, and a rerun replaces a zone as a
-whole by committing a new data folder.  Each commit also stores a fingerprint
-of everything the zone was computed from; a pipeline may skip a zone only
-when its newest commit carries the fingerprint it would write now.
-
-Nothing is ever deleted: superseded data folders stay until an operator
-removes them, which keeps commits safe against concurrent readers.
+"""Lake zones: partitioned Parquet tables that change all at once.
+
+A zone is a plain Parquet table, partitioned by ``run`` and then by its own
+keys.  Every write adds a run.  When Spark has finished it, a small marker says
+which partitions of which runs make up the zone, as conditions on partition
+columns that Spark prunes by.  A run without a marker is never read, so a
+stopped write does no harm, and partitions that an update leaves alone keep their files.
+
+A marker also has a fingerprint of everything the zone was computed from.  A
+pipeline skips a zone only if it has finished with the same fingerprint.
+Nothing is ever deleted, which keeps earlier states readable.
 """
 
 from __future__ import annotations
@@ -19,16 +17,15 @@ import hashlib
 import json
 import time
 import uuid
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from quarry.operators.audit import partition_changes
 
-COMMITS = "_commits"
-#: Spark's folder name for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FINISHED = "_finished"
 
 
 def fingerprint(*parts) -> str:
@@ -107,21 +104,15 @@ class HadoopFiles:
 
 @dataclass(frozen=True)
 class Commit:
-    """A zone's committed content.
-
-    Usually one data folder; a zone assembled from several committed folders
-    lists them in ``parts`` as ``{"path": ..., "values": {partition column: value}}``,
-    where ``values`` gives the partition values a folder stands for when it is
-    itself a partition folder.
-    """
+    """A finished state of a zone: the ``runs`` it is read from, each with the condition its rows must meet."""
 
     zone: str
-    data_dir: str
+    path: str
     fingerprint: str
     partition_by: tuple[str, ...]
     schema_json: str
     rows: int
-    parts: tuple = ()
+    runs: tuple[tuple[int, str], ...]
     extra: str = "{}"
 
     @property
@@ -144,170 +135,104 @@ class Lake:
     def zone_dir(self, zone: str) -> str:
         return f"{self.root}/{zone}"
 
-    def latest(self, zone: str) -> Commit | None:
-        folder = f"{self.zone_dir(zone)}/{COMMITS}"
-        names = sorted(n for n in self.files.list_names(folder) if n.endswith(".json") and not n.startswith("."))
-        if not names:
-            return None
-        record = json.loads(self.files.read_text(f"{folder}/{names[-1]}"))
-        return Commit(
-            zone=zone,
-            data_dir=record["data_dir"],
-            fingerprint=record["fingerprint"],
-            partition_by=tuple(record["partition_by"]),
-            schema_json=record["schema"],
-            rows=int(record["rows"]),
-            parts=tuple(json.dumps(p, sort_keys=True) for p in record.get("parts", [])),
-            extra=json.dumps(record.get("info", {}), sort_keys=True),
-        )
+    def _markers(self, zone: str) -> list[str]:
+        return sorted(n for n in self.files.list_names(f"{self.zone_dir(zone)}/{FINISHED}") if n.endswith(".json") and n[0] != ".")
 
-    def is_current(self, zone: str, fp: str) -> bool:
-        commit = self.latest(zone)
-        return commit is not None and commit.fingerprint == fp
+    def _read_marker(self, zone: str, name: str) -> Commit:
+        record = json.loads(self.files.read_text(f"{self.zone_dir(zone)}/{FINISHED}/{name}"))
+        return Commit(zone, self.zone_dir(zone), record["fingerprint"], tuple(record["partition_by"]), record["schema"],
+                      record["rows"], tuple((run, holds) for run, holds in record["runs"]), json.dumps(record["info"], sort_keys=True))
 
-    def write_split(self, zones: dict[str, str], df: DataFrame, flag: str,
-                    partition_by: list[str], fps: dict[str, str]) -> dict[str, Commit]:
-        """Write both halves of a split in one job and commit each as its own zone.
+    def latest(self, zone: str) -> Commit | None:
+        names = self._markers(zone)
+        return self._read_marker(zone, names[-1]) if names else None
 
-        ``flag`` is a boolean column; ``zones`` maps 'true'/'false' to zone
-        names.  The rows are written once, partitioned by the flag and then by
-        ``partition_by``; each zone's commit names its half's folder.
-        """
-        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        data_dir = f"{self.root}/.split-{run}"
-        columns = [c for c in df.columns if c != flag]
-        observed = Observation(f"split-{run}")
-        counted = df.hint("rebalance", flag, *partition_by).observe(
-            observed,
-            F.count_if(F.col(flag)).alias("true"),
-            F.count_if(~F.col(flag)).alias("false"),
-        )
-        counted.write.mode("errorifexists").partitionBy(flag, *partition_by).parquet(data_dir)
-        counts = observed.get
-        schema = df.select(*columns).schema
-        present = set(self.files.list_names(data_dir))
-        commits = {}
-        for value, zone in zones.items():
-            folder = f"{flag}={value}"
-            parts = [{"path": f"{data_dir}/{folder}", "values": {}}] if folder in present else []
-            commits[value] = self.commit_parts(zone, parts, schema, partition_by, fps[zone], int(counts[value]))
-        return commits
-
-    def write(self, zone: str, df: DataFrame, partition_by: list[str], fp: str,
-              clustered: bool = False) -> Commit:
-        """Write ``df`` as the new content of ``zone`` and commit it.
+    def is_current(self, zone: str, fp: str) -> bool:
+        """Whether the zone is in the state with this fingerprint; an earlier state with it becomes the latest again."""
+        names = self._markers(zone)
+        same = [n for n in names if n.endswith(f"-{fp}.json")]
+        if same and same[-1] != names[-1]:
+            self._finish(self._read_marker(zone, same[-1]))
+        return bool(same)
+
+    def _finish(self, state: Commit) -> Commit:
+        record = {"fingerprint": state.fingerprint, "partition_by": state.partition_by, "schema": state.schema_json,
+                  "rows": state.rows, "runs": state.runs, "info": state.info}
+        name = f"{time.time_ns():020d}-{state.fingerprint}.json"
+        self.files.write_text_atomically(f"{self.zone_dir(state.zone)}/{FINISHED}/{name}", json.dumps(record, sort_keys=True))
+        return state
+
+    def mark(self, name: str, fp: str) -> None:
+        """Record that something without rows of its own is done for the inputs behind ``fp``."""
+        self._finish(Commit(name, self.zone_dir(name), fp, (), StructType([]).json(), 0, ()))
+
+    def _write_run(self, zone: str, df: DataFrame, partition_by: list[str], clustered: bool) -> tuple[int, int]:
+        """Write ``df`` as a new run; returns its number and how many rows it has.
 
         Rows are clustered by the partition keys first so that each key value
         lands in few files instead of one file per task.  The rebalance hint
         lets adaptive execution split a partition key that holds a large share
-        of the rows over several tasks instead of one.  Pass ``clustered`` when
-        ``df`` is already range-partitioned on the partition keys.
+        of the rows over several tasks instead of one.
         """
-        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        data_dir = f"{self.zone_dir(zone)}/.data-{run}"
-        columns = df.columns
-        writer_df = df.hint("rebalance", *partition_by) if partition_by and not clustered else df
+        run = time.time_ns()
         # Rows are counted while they are written.  The observation sits in the
         # final stage (after the last exchange), whose successful tasks are
         # never re-run, so recomputed upstream stages cannot count twice.
         observed = Observation(f"rows-{run}")
-        (
-            writer_df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-            .partitionBy(*partition_by)
-            .parquet(data_dir)
-        )
-        rows = int(observed.get["rows"])
-        record = {
-            "data_dir": data_dir,
-            "fingerprint": fp,
-            "partition_by": list(partition_by),
-            "schema": df.select(*columns).schema.json(),
-            "rows": rows,
-        }
-        return self.commit_record(zone, record)
-
-    def commit_record(self, zone: str, record: dict) -> Commit:
-        """Make ``record`` (data_dir, fingerprint, partition_by, schema, rows) the zone's newest commit."""
-        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        body = dict(record, zone=zone, committed_at_ns=time.time_ns())
-        self.files.write_text_atomically(
-            f"{self.zone_dir(zone)}/{COMMITS}/{run}.json", json.dumps(body, sort_keys=True)
-        )
-        return self.latest(zone)
+        rows = df.hint("rebalance", *partition_by) if partition_by and not clustered else df
+        (rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by)
+         .parquet(f"{self.zone_dir(zone)}/run={run}"))
+        return run, int(observed.get["rows"])
+
+    def write(self, zone: str, df: DataFrame, partition_by: list[str], fp: str, clustered: bool = False,
+              info: dict | None = None) -> Commit:
+        """Write ``df`` as the new content of ``zone``.
+
+        Pass ``clustered`` when ``df`` is already range-partitioned on the partition keys.
+        """
+        run, rows = self._write_run(zone, df, partition_by, clustered)
+        return self._finish(Commit(zone, self.zone_dir(zone), fp, tuple(partition_by), df.schema.json(), rows,
+                                   ((run, "true"),), json.dumps(info or {}, sort_keys=True)))
+
+    def update(self, zone: str, df: DataFrame, scope: str, fp: str, info: dict | None = None) -> list[dict]:
+        """Replace the partitions of ``zone`` that meet ``scope``, a condition on partition columns, by those of ``df``.
+
+        A partition that comes out with the same rows keeps its old files.
+        Returns the other ones as ``audit.partition_changes`` describes them.
+        """
+        old = self.latest(zone)
+        keys = list(old.partition_by)
+        extra = old.extra if info is None else json.dumps(info, sort_keys=True)
+        run, _ = self._write_run(zone, df.select(*old.schema.fieldNames()), keys, False)
+        new = replace(old, runs=((run, "true"),))
+        changes = [r.asDict() for r in partition_changes(
+            self.read_commit(old).where(scope), self.read_commit(new), keys).where("change <> 'kept'").collect()]
+        if not changes:
+            self._finish(replace(old, fingerprint=fp, extra=extra))
+            return changes
+        changed = " OR ".join("(" + " AND ".join(f"{k} <=> {sql_literal(c[k])}" for k in keys) + ")" for c in changes)
+        kept_runs = tuple((r, f"({holds}) AND NOT ({changed})") for r, holds in old.runs)
+        rows = old.rows + sum(c["n_after"] - c["n_before"] for c in changes)
+        self._finish(replace(old, fingerprint=fp, rows=rows, runs=((run, changed), *kept_runs), extra=extra))
+        return changes
 
     def read(self, zone: str) -> DataFrame:
-        """The committed content of ``zone``, columns in their written order."""
+        """The current content of ``zone``, columns in their written order."""
         commit = self.latest(zone)
         if commit is None:
-            raise FileNotFoundError(f"zone {zone!r} has no committed data under {self.root}")
+            raise FileNotFoundError(f"zone {zone!r} has no finished data under {self.root}")
         return self.read_commit(commit)
 
     def read_commit(self, commit: Commit) -> DataFrame:
-        schema = commit.schema
-        if commit.data_dir == "" and not commit.parts:
-            return self.spark.createDataFrame([], schema)
-        if not commit.parts:
-            return self._read_folder(schema, commit.data_dir, {})
-        out = None
-        for text in commit.parts:
-            part = json.loads(text)
-            df = self._read_folder(schema, part["path"], part.get("values", {}))
-            out = df if out is None else out.unionByName(df)
-        return out
-
-    def _read_folder(self, schema: StructType, path: str, values: dict) -> DataFrame:
-        if not values:
-            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-            return df.select(*schema.fieldNames())
-        inner = StructType([f for f in schema.fields if f.name not in values])
-        df = self.spark.read.schema(inner).parquet(path)
-        for name, value in values.items():
-            df = df.withColumn(name, F.lit(value).cast(schema[name].dataType))
-        return df.select(*schema.fieldNames())
-
-    def parts_of(self, commit: Commit) -> list[dict]:
-        """The folders that a commit consists of, none for an empty zone."""
-        if commit.parts:
-            return [json.loads(text) for text in commit.parts]
-        return [{"path": commit.data_dir, "values": {}}] if commit.data_dir else []
-
-    def partitions(self, commit: Commit) -> list[dict]:
-        """The partition folders of all of a commit's parts, each with the values it stands for."""
-        level = self.parts_of(commit)
-        for column in commit.partition_by:
-            deeper = []
-            for part in level:
-                if column in part["values"]:
-                    deeper.append(part)
-                    continue
-                for name in self.files.list_names(part["path"]):
-                    if name.startswith(f"{column}="):
-                        value = unquote(name.split("=", 1)[1])
-                        value = None if value == NULL_PARTITION else value
-                        deeper.append({"path": f"{part['path']}/{name}", "values": {**part["values"], column: value}})
-            level = deeper
-        return level
-
-    def assemble(self, zone: str, parts: list[dict], schema: StructType, partition_by: list[str], fp: str,
-                 expected_rows: int | None = None) -> Commit:
-        """Commit a zone made of written folders after counting it; refuse it if rows are missing or too many."""
-        draft = Commit(zone, parts[0]["path"] if parts else "", fp, tuple(partition_by), schema.json(), -1,
-                       tuple(json.dumps(p, sort_keys=True) for p in parts))
-        rows = self.read_commit(draft).count()
-        if expected_rows is not None and rows != expected_rows:
-            raise RuntimeError(f"zone {zone!r} would hold {rows} rows instead of {expected_rows}")
-        return self.commit_parts(zone, parts, schema, partition_by, fp, rows)
-
-    def commit_parts(self, zone: str, parts: list[dict], schema: StructType, partition_by: list[str],
-                     fp: str, rows: int, info: dict | None = None) -> Commit:
-        """Commit a zone made of already written folders (nothing is copied)."""
-        record = {
-            "data_dir": parts[0]["path"] if parts else "",  # empty zone
-            "parts": parts,
-            "fingerprint": fp,
-            "partition_by": list(partition_by),
-            "schema": schema.json(),
-            "rows": rows,
-            "info": info or {},
-        }
-        return self.commit_record(zone, record)
+        """One scan of the runs that make up a state."""
+        schema = StructType([*commit.schema.fields, StructField("run", LongType())])
+        held = " OR ".join(f"(run = {run} AND ({holds}))" for run, holds in commit.runs)
+        rows = self.spark.read.schema(schema).option("basePath", commit.path).parquet(
+            *[f"{commit.path}/run={run}" for run, _ in commit.runs])
+        return (rows.where(held) if len(commit.runs) > 1 else rows).select(*commit.schema.fieldNames())
+
+
+def sql_literal(value: str | int | None) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(value)

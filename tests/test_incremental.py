@@ -54,12 +54,31 @@ def test_feed_fold_matches_full_recomputation(spark, data_dir, scratch_dir):
     assert _rows(folded) == _rows(want)
 
 
+def plain_changes(before: list, after: list, keys: list[str]) -> tuple:
+    """Kept, rewritten and removed partitions, by comparing their sorted rows."""
+    def partitions(rows: list) -> dict:
+        found: dict = {}
+        for row in rows:
+            found.setdefault(tuple(row[k] for k in keys), []).append(repr(row))
+        return {key: sorted(texts) for key, texts in found.items()}
+
+    old, new = partitions(before), partitions(after)
+    rewritten, removed = {k for k in new if new[k] != old.get(k)}, old.keys() - new.keys()
+    months = sorted({k[1] for k in rewritten | removed}) if len(keys) > 1 else None
+    return len(new) - len(rewritten), len(rewritten), len(removed), months
+
+
 def test_refreshing_twice_and_folding_keep_all_versions(spark, data_dir, scratch_dir):
     sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "sf0.001"))
     revised = os.path.join(data_dir, "sf0.001", "resale_v4_revised.parquet")
     cur = resale.ResaleCuration(spark, sources, Lake(spark, scratch_dir + "/lake"))
-    cur, _ = refresh_version(cur, 4, sources.extracts[4])
-    cur, _ = refresh_version(cur, 4, revised)
+    cur.hashed()
+    before = {zone: cur.zone(zone).collect() for zone in resale.ZONE_PARTITIONS}
+    cur, same = refresh_version(cur, 4, sources.extracts[4])
+    assert all((r.n_rewritten, r.n_removed) == (0, 0) for r in same.collect())
+    cur, report = refresh_version(cur, 4, revised)
+    assert {r.zone: tuple(r)[1:] for r in report.collect()} == {
+        zone: plain_changes(rows, cur.zone(zone).collect(), resale.ZONE_PARTITIONS[zone]) for zone, rows in before.items()}
     fresh_sources = resale.ResaleSources({**sources.extracts, 4: revised})
     fresh = resale.ResaleCuration(spark, fresh_sources, Lake(spark, scratch_dir + "/fresh"))
     fresh.hashed()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import resale
 from quarry.sources.lake import Lake
-from quarry.sources.publish import contract_report, publish
+from quarry.sources.publish import publish
 
 
 def test_zone_commit_and_replace(spark, scratch_dir):
@@ -20,22 +20,37 @@ def test_zone_commit_and_replace(spark, scratch_dir):
     assert first.rows == 3 and lake.is_current("z", "fp1") and not lake.is_current("z", "fp2")
     assert lake.read("z").columns == ["n", "p"]
     second = lake.write("z", df.where("n > 1"), ["p"], "fp2")
-    assert second.data_dir != first.data_dir
+    assert second.runs != first.runs
     assert sorted(r.n for r in lake.read("z").collect()) == [2, 3]
-    # The zone folder itself exposes no data files: readers go through commits.
-    visible = [n for n in os.listdir(lake.zone_dir("z")) if not n.startswith((".", "_"))]
-    assert visible == []
+    assert sorted(r.n for r in lake.read_commit(first).collect()) == [1, 2, 3]
+    # An earlier state with the wanted fingerprint is taken up again instead of written anew.
+    assert lake.is_current("z", "fp1") and lake.latest("z").runs == first.runs
 
 
 def test_uncommitted_write_is_invisible(spark, scratch_dir):
     lake = Lake(spark, scratch_dir + "/lake")
     df = spark.createDataFrame([(1,)], "n int")
     lake.write("z", df, [], "fp1")
-    # A stopped writer leaves a data folder without a commit record.
-    df.write.parquet(lake.zone_dir("z") + "/.data-stopped")
+    # A stopped writer leaves a run without a marker.
+    df.write.parquet(lake.zone_dir("z") + "/run=1")
     assert lake.read("z").count() == 1 and lake.latest("z").fingerprint == "fp1"
 
 
+def test_update_replaces_only_partitions_with_other_rows(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir + "/lake")
+    rows = [(1, "it's"), (1, "it's"), (2, "b"), (3, "c"), (4, "d"), (None, None)]
+    first = lake.write("z", spark.createDataFrame(rows, "n int, p string"), ["p"], "fp1")
+    new = [(1, "it's"), (2, "b"), (5, "e"), (None, None)]  # once instead of twice, the same, new, the same
+    changes = lake.update("z", spark.createDataFrame(new, "n int, p string"), "coalesce(p <> 'd', true)", "fp2")
+    assert {c["p"]: c["change"] for c in changes} == {"it's": "rewritten", "c": "removed", "e": "new"}
+    assert sorted(lake.read("z").collect(), key=str) == sorted([(1, "it's"), (2, "b"), (4, "d"), (5, "e"), (None, None)], key=str)
+    assert lake.latest("z").rows == 5
+    files = {r.p: r.f for r in lake.read("z").select("p", F.input_file_name().alias("f")).collect()}
+    old = f"run={first.runs[0][0]}/"
+    assert {p for p, f in files.items() if old in f} == {"b", "d", None}
+    assert lake.update("z", lake.read("z"), "true", "fp3") == [] and lake.is_current("z", "fp3")
+
+
 def test_empty_zone_reads_back_with_schema(spark, scratch_dir):
     lake = Lake(spark, scratch_dir + "/lake")
     empty = spark.createDataFrame([], "n int, p string")
@@ -49,12 +64,12 @@ def test_rerun_reuses_zones_and_resumes(spark, data_dir, scratch_dir):
     lake = Lake(spark, scratch_dir + "/lake")
     first = resale.ResaleCuration(spark, sources, lake).run()
     rows = sorted(repr(tuple(r)) for r in first.collect())
-    commits = {z: lake.latest(z).data_dir for z in resale.ZONE_PARTITIONS}
+    commits = {z: lake.latest(z).runs for z in resale.ZONE_PARTITIONS}
     # A stop after the cleaned zones: drop the later commits by starting a new lake
     # that shares the committed early zones through a fresh run of the same inputs.
     again = resale.ResaleCuration(spark, sources, lake).run()
     assert sorted(repr(tuple(r)) for r in again.collect()) == rows
-    assert {z: lake.latest(z).data_dir for z in resale.ZONE_PARTITIONS} == commits
+    assert {z: lake.latest(z).runs for z in resale.ZONE_PARTITIONS} == commits
 
 
 def test_resume_after_partial_run(spark, data_dir, scratch_dir):
@@ -64,10 +79,10 @@ def test_resume_after_partial_run(spark, data_dir, scratch_dir):
     lake = Lake(spark, scratch_dir + "/partial")
     partial = resale.ResaleCuration(spark, sources, lake)
     partial.cleaned()  # the run stops here
-    raw_commit = lake.latest("raw").data_dir
+    raw_commit = lake.latest("raw").runs
     got = sorted(repr(tuple(r)) for r in resale.ResaleCuration(spark, sources, lake).run().collect())
     assert got == want
-    assert lake.latest("raw").data_dir == raw_commit
+    assert lake.latest("raw").runs == raw_commit
     for zone in resale.ZONE_PARTITIONS:
         a = sorted(repr(tuple(r)) for r in full.read(zone).collect())
         b = sorted(repr(tuple(r)) for r in lake.read(zone).collect())
@@ -91,10 +106,10 @@ def test_publish_checks_contract(spark, scratch_dir):
     plan = out.getvalue()
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
     bad = [("record_id", "bigint"), ("tabling_version", "int"), ("extra_col", "string")]
-    problems = {r.column_name: r.problem for r in contract_report(spark, lake, "hashed", bad, ["tabling_version"]).collect()}
-    assert problems == {"record_id": "type", "tabling_version": None, "extra_col": "missing", "month": "extra"}
-    with pytest.raises(Exception):
-        spark.sql("SELECT * FROM published_bad").collect()
+    refused = publish(spark, lake, "hashed", "published_bad", bad, ["tabling_version"])
+    assert {r.column_name: r.problem for r in refused.collect()} == {
+        "record_id": "type", "tabling_version": None, "extra_col": "missing", "month": "extra"}
+    assert not spark.catalog.tableExists("published_bad")
 
 
 def test_csv_landed_extracts_give_the_same_raw(spark, data_dir, scratch_dir):
@@ -135,3 +150,14 @@ def test_a_repeated_identifier_stops_the_run(spark, data_dir, scratch_dir, monke
     for _ in range(2):  # a failed audit isn't recorded as passed
         with pytest.raises(resale.InvariantError):
             cur.hashed()
+
+
+def test_domains_are_written_before_rows_are_validated_against_them(spark, data_dir, scratch_dir):
+    sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "odd"))
+    lake = Lake(spark, scratch_dir)
+    cur = resale.ResaleCuration(spark, sources, lake)
+    valid = cur.validated()
+    assert lake.latest("learned_domains").runs[0][0] < lake.latest("validated").runs[0][0]
+    learned = {(r.column_name, r.value) for r in lake.read("learned_domains").collect()}
+    assert learned == {(c, r[c]) for c in resale.DOMAIN_COLUMNS for r in cur.raw().select(c).dropna().distinct().collect()}
+    assert valid.count() + cur.validation_rejects().count() == cur.raw().count()
