@@ -50,10 +50,12 @@ def outside_fences(value: str | Column, lower: str | Column, upper: str | Column
     return F.coalesce(usable_number(v) & ((v < lo) | (v > hi)), F.lit(False))
 
 
-def flag_outliers(df: DataFrame, value: str, by: list[str], k: float = 1.5,
-                  approx_accuracy: int | None = None) -> DataFrame:
-    """Every row with its cohort's statistics and ``is_outlier``; nothing is dropped."""
-    stats = cohort_quartiles(df, value, by, k, approx_accuracy)
+def flag_outliers(df: DataFrame, value: str, by: list[str], stats: DataFrame | None = None) -> DataFrame:
+    """Every row with its cohort's statistics and ``is_outlier``; nothing is dropped.
+
+    ``stats`` are the statistics of :func:`cohort_quartiles` if they are known already.
+    """
+    stats = cohort_quartiles(df, value, by) if stats is None else stats
     stats = stats.select(*[F.col(c).alias(f"_c_{c}") for c in by], *[c for c in stats.columns if c not in by])
     cond = [df[c].eqNullSafe(stats[f"_c_{c}"]) for c in by]
     joined = df.join(stats, cond, "left").drop(*[f"_c_{c}" for c in by])

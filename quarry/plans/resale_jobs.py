@@ -19,12 +19,11 @@ from pyspark.sql.types import StructType
 
 from quarry.functions import well_formed_month
 from quarry.operators import audit, dedup, derive, harmonise, outliers, profile, sampling, unify, validate
-from quarry.operators.components import connected_components
 from quarry.operators.ordering import group_quantiles
 from quarry.operators.validate import Domains
 from quarry.plans import price_models, resale
 from quarry.plans.feed_fold import fold_feed
-from quarry.plans.lineage import trace_sales
+from quarry.plans.lineage import trace_sales, winners_of
 from quarry.plans.refresh import refresh_version
 from quarry.plans.resale import (
     COMPOSITE_KEY, DOMAIN_COLUMNS, EXTRACT_TABLES, NUMERIC_COLUMNS, PRICE, RAW_COLUMNS, RECORD_ID, RESALE_RULES,
@@ -326,9 +325,21 @@ def extract_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # ================================================================ outliers
 
 
-def _outlier_rows(spark: SparkSession, source_dir: str, approx_accuracy: int | None = None) -> DataFrame:
-    raw = _raw(spark, source_dir).select(RECORD_ID, "month", "flat_type", PRICE).withColumn("year", _year())
-    return outliers.flag_outliers(raw, PRICE, ["year", "flat_type"], 1.5, approx_accuracy)
+COHORT = ["year", "flat_type"]
+
+
+def _priced_cohorts(raw: DataFrame) -> DataFrame:
+    return raw.select(RECORD_ID, "month", "flat_type", PRICE).withColumn("year", _year())
+
+
+def _outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw prices with the fences of their cohort, which are written once to the zone ``cohort_fences``."""
+    cur = _cur(spark, source_dir)
+    rows = _priced_cohorts(cur.raw())
+    fp = fingerprint("cohort_fences", cur.fingerprint_of("raw"))
+    if not cur.lake.is_current("cohort_fences", fp):
+        cur.lake.write("cohort_fences", outliers.cohort_quartiles(rows, PRICE, COHORT), [], fp)
+    return outliers.flag_outliers(rows, PRICE, COHORT, cur.zone("cohort_fences"))
 
 
 def iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,7 +384,8 @@ def approx_cohort_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort outlier flags from sketch quartiles: one pass, bounded memory per cohort."""
-    flagged = _outlier_rows(spark, source_dir, approx_accuracy=10000)
+    rows = _priced_cohorts(_raw(spark, source_dir))
+    flagged = outliers.flag_outliers(rows, PRICE, COHORT, outliers.cohort_quartiles(rows, PRICE, COHORT, approx_accuracy=10000))
     return flagged.select(
         RECORD_ID, "month", "flat_type", PRICE, "year", F.col("n").alias("group_samplesize"),
         "q1", F.col("median").alias("group_median"), "q3", "lower_fence", "upper_fence", "is_outlier",
@@ -678,39 +690,16 @@ def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 def sale_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clusters of prepared sales linked by composite key or by shared identifier.
 
-    Each prepared row belongs to its composite-key group; each kept row also
-    belongs to its identifier group.  Connected components of that bipartite
-    membership graph are found by distributed label propagation.  Because
-    every composite key keeps exactly one row, the component of a row is
-    reached in two hops (key -> its kept row's identifier); those two-hop
-    clusters seed the propagation, whose next round then confirms them.
+    A composite key keeps exactly one row, and that row has one identifier.  So
+    all rows that are linked, over however many steps, lead to the same identifier in two; without one, a key's
+    rows are a cluster of their own.
     """
     cur = _cur(spark, source_dir)
-    prepared = cur.prepared()
-    kept_ids = resale.with_identifier(cur.cleaned()).select(RECORD_ID, "resale_identifier")
-    # Groups are named by a digest of the key's JSON form (nulls and NaN included).
-    key_json = F.to_json(F.struct(*[
-        (F.col(c) + F.lit(0.0)).alias(c) if c == "floor_area_sqm" else F.col(c) for c in COMPOSITE_KEY
-    ]))
-    by_key = prepared.select(RECORD_ID, F.concat(F.lit("k:"), F.sha2(key_json, 256)).alias("group"))
-    by_ident = kept_ids.where(F.col("resale_identifier").isNotNull()).select(
-        RECORD_ID, F.concat(F.lit("i:"), "resale_identifier").alias("group")
-    )
-    # Two-hop seed: rows of a key take their kept row's identifier cluster, if any.
-    key_ident = by_key.join(by_ident.withColumnRenamed("group", "ident"), RECORD_ID).select(
-        F.col("group").alias("_kg"), "ident"
-    )
-    cluster = by_key.join(key_ident, by_key["group"] == key_ident["_kg"], "left").select(
-        RECORD_ID, F.coalesce("ident", "group").alias("_cluster")
-    )
-    seed = cluster.join(
-        cluster.groupBy("_cluster").agg(F.min(RECORD_ID).alias("label")), "_cluster"
-    ).select(RECORD_ID, "label")
-    labels = connected_components(by_key.unionByName(by_ident), RECORD_ID, "group", seed=seed)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
-        RECORD_ID, F.col("component").alias("cluster_id"), "cluster_size"
-    )
+    kept = winners_of(cur.composite_rejects(), cur.cleaned(), COMPOSITE_KEY, "kept_id")
+    named = resale.with_identifier(cur.cleaned()).select(F.col(RECORD_ID).alias("kept_id"), "resale_identifier")
+    linked = kept.join(named, "kept_id").select(RECORD_ID, F.coalesce("resale_identifier", "kept_id").alias("group"))
+    clusters = linked.groupBy("group").agg(F.min(RECORD_ID).alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return linked.join(clusters, "group").select(RECORD_ID, "cluster_id", "cluster_size")
 
 
 # ================================================================ delivery feed

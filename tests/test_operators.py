@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import WELL_FORMED_MONTH, WHOLE_STOREY_RANGE, matches_whole, value_shape, zfill
 from quarry.operators import dedup, derive, outliers, profile, unify, validate
-from quarry.operators.components import connected_components
 from quarry.operators.validate import Domains
 from quarry.plans import resale
 
@@ -308,34 +307,6 @@ def test_numeric_profile_moments(spark):
     assert (r.q25, r.median, r.q75) == tuple(np.quantile(arr, [0.25, 0.5, 0.75]))
 
 
-def test_connected_components_match_union_find(spark):
-    rng = random.Random(1)
-    members = [(f"n{i:03d}", f"g{rng.randint(0, 60)}") for i in range(150)]
-    members += [(f"n{rng.randint(0, 149):03d}", f"h{rng.randint(0, 40)}") for _ in range(80)]
-    parent = {}
-
-    def find(x):
-        while parent.setdefault(x, x) != x:
-            x = parent[x]
-        return x
-
-    by_group = {}
-    for node, group in members:
-        by_group.setdefault(group, []).append(node)
-    for nodes in by_group.values():
-        for other in nodes[1:]:
-            ra, rb = find(nodes[0]), find(other)
-            if ra != rb:
-                parent[max(ra, rb)] = min(ra, rb)
-    comps = {}
-    for node, _ in members:
-        comps.setdefault(find(node), set()).add(node)
-    want = {node: min(c) for c in comps.values() for node in c}
-    df = spark.createDataFrame(members, "node string, grp string")
-    got = {r.node: r.component for r in connected_components(df, "node", "grp").collect()}
-    assert got == want
-
-
 def test_distinct_counts_nan_and_null(spark):
     df = spark.createDataFrame([(1.0, "a"), (float("nan"), None), (float("nan"), "a"), (None, "b"), (-0.0, "b"), (0.0, "a")],
                                "x double, s string")
