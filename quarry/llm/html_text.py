@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +37,8 @@ CELLS = frozenset({"td", "th"})
 TABLE_PARTS = CELLS | {"table", "tr", "thead", "tbody", "tfoot"}
 P_LIMITS = CELLS | {"table", "button"}
 WIDEST_COLUMN = 40
+#: How far one cell may reach over others; more is a mistake in the page.
+MOST_COLUMNS, MOST_ROWS = 1000, 100
 LINE_END = re.compile(r"(?:\r\n?|\n)?")
 BLANKS = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 #: A comment, a tag (closing sign, name, attributes) or another declaration.
@@ -41,7 +46,7 @@ MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*(?:>|\Z))|[!?/][^>]*(?:>|\Z))""",
     re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
-TELLING = re.compile("hidden|style|open", re.IGNORECASE)
+TELLING = re.compile("hidden|style|open|span", re.IGNORECASE)
 #: Elements whose content holds no tags.
 RAW = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe")}
 
@@ -50,6 +55,38 @@ class Element(NamedTuple):
     tag: str
     gone: bool  # display: none, here or further up
     dim: bool  # visibility: hidden, unless something further down says otherwise
+    folded: bool = False  # closed details, of which only the summary shows
+    span: tuple[int, int] = (1, 1)  # columns and rows that a cell takes
+
+
+class Cell(NamedTuple):
+    column: int
+    end: int  # the column after its last one
+    text: str
+
+
+@dataclass
+class Table:
+    """Rows of cells, each placed in the first column that cells from rows above leave free."""
+
+    rows: list[list[Cell]] = field(default_factory=list)
+    #: Cells that reach into later rows: by first column, the column after the last and the last row.
+    reaching: dict[int, tuple[int, int]] = field(default_factory=dict)
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self.reaching = {c: r for c, r in self.reaching.items() if r[1] >= len(self.rows) - 1}
+
+    def add(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.start_row()
+        row = len(self.rows) - 1
+        at = self.rows[-1][-1].end if self.rows[-1] else 0
+        while at in self.reaching and self.reaching[at][1] >= row:
+            at = self.reaching[at][0]
+        self.rows[-1].append(Cell(at, at + columns, text))
+        if rows > 1:
+            self.reaching[at] = (at + columns, row + rows - 1)
 
 
 class Flow:
@@ -87,9 +124,10 @@ class PageReader:
 
     def __init__(self):
         self.open = [Element("", False, False)]
-        self.counts: Counter = Counter()
+        #: Where the open elements of each tag stand, innermost last.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.flows = [Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[Table] = []
         self.lists: list[int | None] = []
 
     def read(self, html: str) -> str:
@@ -120,7 +158,7 @@ class PageReader:
     def _start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
             self._pop()
-        if tag in BLOCKS and self.counts["p"]:
+        if tag in BLOCKS and self.places["p"]:
             self._close({"p"}, P_LIMITS)
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
@@ -129,40 +167,40 @@ class PageReader:
             given = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes[:-1])}
         style = re.sub(r"\s", "", given["style"]).lower() if "style" in given else ""
         above = self.open[-1]
-        gone = above.gone or tag in UNSEEN or "hidden" in given or "display:none" in style or (
-            tag == "dialog" and "open" not in given)
+        closed = tag in ("dialog", "details") and "open" not in given
+        gone = (above.gone or tag in UNSEEN or "hidden" in given or "display:none" in style or closed and tag == "dialog"
+                or above.folded and tag != "summary")
         seen = re.search(r"visibility:(\w+)", style) if style else None
-        element = Element(tag, gone, seen[1] != "visible" if seen else above.dim)
+        span = (number(given.get("colspan"), MOST_COLUMNS), number(given.get("rowspan"), MOST_ROWS)) if tag in CELLS else (1, 1)
+        element = Element(tag, gone, seen[1] != "visible" if seen else above.dim, closed, span)
         if not gone:
             self._begin(tag)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
-            self.counts[tag] += 1
 
     def _data(self, data: str) -> None:
         if self.open[-1].tag == "head" and unescape(data).strip(" \t\n\f\r"):
             self._pop()
         element = self.open[-1]
-        if element.gone or element.dim or not data:
+        if element.gone or element.dim or element.folded or not data:
             return
         if "&" in data:
             data = unescape(data)
-        if self.counts["pre"]:
+        if self.places["pre"]:
             self.flows[-1].write(data)
         else:
             self.flows[-1].flowing(data)
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all inside it, unless a limit lies between."""
-        if not any(self.counts[t] for t in tags):
-            return
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                while len(self.open) > at:
-                    self._pop()
-                return
-            if self.open[at].tag in limits:
-                return
+        at = self._innermost(tags)
+        if at and at >= self._innermost(limits):
+            while len(self.open) > at:
+                self._pop()
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
 
     def _begin(self, tag: str) -> None:
         flow = self.flows[-1]
@@ -179,24 +217,22 @@ class PageReader:
                 mark = f"{self.lists[-1]}."
             flow.marker = "  " * (len(self.lists) - 1) + mark + " "
         elif tag == "table":
-            self.tables.append([])
+            self.tables.append(Table())
         elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].start_row()
         elif tag in CELLS and self.tables:
             self.flows.append(Flow())
 
     def _pop(self) -> None:
-        tag, gone, _ = self.open.pop()
-        self.counts[tag] -= 1
-        if gone:
+        element = self.open.pop()
+        tag = element.tag
+        self.places[tag].pop()
+        if element.gone:
             return
         if tag in CELLS and self.tables:
-            cell = "".join(self.flows.pop().parts)
-            if not self.tables[-1]:
-                self.tables[-1].append([])
-            self.tables[-1][-1].append(cell)
+            self.tables[-1].add("".join(self.flows.pop().parts), *element.span)
         elif tag == "table":
-            table = aligned(self.tables.pop())
+            table = aligned(self.tables.pop().rows)
             if table:
                 self.flows[-1].write(table)
         elif tag in ("ul", "ol"):
@@ -205,21 +241,39 @@ class PageReader:
             self.flows[-1].leave_lines(1 + (tag in SPACED and not self.lists))
 
 
-def aligned(rows: list[list[str]]) -> str:
+def number(text: str | None, most: int) -> int:
+    """The whole number an attribute starts with, between 1 and ``most``."""
+    found = re.match(r"\s*\+?([0-9]{1,6})", text or "")
+    return min(max(int(found[1]), 1), most) if found else 1
+
+
+def aligned(rows: list[list[Cell]]) -> str:
     """Rows of cells as lines whose columns start below each other.
 
-    A cell with several lines takes as many; a cell wider than
+    A cell with several lines takes as many.  Of several columns that a cell
+    takes, the last is made wide enough for it.  A cell wider than
     ``WIDEST_COLUMN`` is kept whole and moves only the rest of its own line.
     """
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), min(WIDEST_COLUMN, max(map(len, cell.split("\n")))))
+    needed: dict[tuple[int, int], int] = {}
+    for cell in (cell for row in rows for cell in row):
+        own = min(WIDEST_COLUMN, max(map(len, cell.text.split("\n"))))
+        needed[cell[:2]] = max(needed.get(cell[:2], 0), own)
+    # Only columns in which a cell starts take up space, two blanks apart.
+    starts = sorted({column for column, _ in needed})
+    widths = [0] * len(starts)
+    for column, end in sorted(needed, key=lambda place: (place[1], -place[0])):
+        first, after = bisect_left(starts, column), bisect_left(starts, end)
+        missing = needed[column, end] - sum(widths[first:after]) - 2 * (after - first - 1)
+        widths[after - 1] += max(0, missing)
+    offsets = [0, *accumulate(width + 2 for width in widths)]
     out = []
     for row in rows:
-        cells = [c.split("\n") for c in row]
-        for k in range(max(map(len, cells), default=0)):
-            line = "  ".join((c[k] if k < len(c) else "").ljust(widths[i]) for i, c in enumerate(cells))
+        cells = [(offsets[bisect_left(starts, c.column)], offsets[bisect_left(starts, c.end)] - 2, c.text.split("\n")) for c in row]
+        for k in range(max((len(lines) for *_, lines in cells), default=0)):
+            line, moved = "", 0
+            for start, end, lines in cells:
+                line = line.ljust(start + moved) + (lines[k] if k < len(lines) else "")
+                moved = max(moved, len(line) - end)
             out.append(line.rstrip(" "))
     return "\n".join(line for line in out if line)
 
@@ -235,7 +289,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", html: str = "html")
     Hidden elements and those that are never shown (scripts, styles, the head)
     are left out.  Missing and misplaced end tags are handled as browsers do.
     Paragraphs are set apart by an empty line, list items get markers, and
-    table cells are aligned in columns.
+    table cells are aligned in columns, also below and beside cells that take several.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

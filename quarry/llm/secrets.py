@@ -60,14 +60,15 @@ def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[
     if not named and not any(kind == "access" for _, _, kind in base):
         return []  # Every credential has an identifier.
     weak = named + [(m.start(), m.end(), kind) for kind in ("secret", "endpoint") for m in WEAK[kind].finditer(text)]
-    covered = sorted(base)
+    covered = merged(base)
     role = {"access": "identifier", "assign": "secret", "hex": "secret"}
     parts: dict[str, list[Span]] = {"identifier": [], "secret": [], "endpoint": []}
     for span in sorted(weak + base):
         parts[role.get(span[2], span[2])].append(span)
     keys = [s for s in parts["identifier"] if s[2] == "access" or KEY_NAME.match(text, s[0])]
+    beside = merged(keys)
     # The value of a key's name may look like a secret, but is none to go with it.
-    beside_keys = {"identifier": [s for s in parts["secret"] if not overlaps(s, keys)], "secret": keys}
+    beside_keys = {"identifier": [s for s in parts["secret"] if not overlaps(s, beside)], "secret": keys}
 
     def meets(span: Span, others: list[Span]) -> bool:
         at = bisect_left(others, span)
@@ -75,17 +76,28 @@ def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[
 
     def is_linked(span: Span) -> bool:
         kind = span[2]
-        fits_key = kind == "secret" and not overlaps(span, keys) or kind == "identifier" and KEY_NAME.match(text, span[0])
+        fits_key = kind == "secret" and not overlaps(span, beside) or kind == "identifier" and KEY_NAME.match(text, span[0])
         return bool(fits_key) and meets(span, beside_keys[kind]) or all(
             meets(span, parts[other]) for other in parts if other != kind)
 
     return [s for s in weak if not overlaps(s, covered) and is_linked(s)]
 
 
-def overlaps(span: Span, others: list[Span]) -> bool:
-    """Whether one of the sorted ``others`` shares characters with ``span``."""
-    at = bisect_left(others, (span[1], 0, ""))
-    return any(o[1] > span[0] for o in others[max(0, at - 3):at])
+def merged(spans: list[Span]) -> list[Span]:
+    """The parts of the text that ``spans`` cover, in order and apart from each other."""
+    covered: list[Span] = []
+    for start, end, kind in sorted(spans):
+        if covered and start < covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(end, covered[-1][1]), kind)
+        else:
+            covered.append((start, end, kind))
+    return covered
+
+
+def overlaps(span: Span, covered: list[Span]) -> bool:
+    """Whether ``span`` shares characters with one of the ``merged`` spans: only the last that begins before its end can."""
+    at = bisect_left(covered, (span[1], 0, ""))
+    return at > 0 and covered[at - 1][1] > span[0]
 
 
 def in_order(spans: list[Span]) -> str:

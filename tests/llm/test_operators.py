@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import duckdb
 import numpy as np
@@ -264,3 +265,30 @@ def test_without_examples_scores_are_even(docs):
     stats = document_statistics(docs)
     model = learn_quality(stats.withColumn("label", F.lit(1)).where("false"))
     assert {r["score"] for r in score_quality(stats, model).collect()} == {0.5}
+
+
+def test_no_part_of_a_base_span_is_reported_again(spark):
+    # Made-up credentials: the assigned value holds five runs of hexadecimal digits.
+    runs = "/".join("0123456789abcdef01234567" for _ in range(5))
+    text = f"AKIA{'Q7' * 8} secret={runs}/Mad3UpForTheTest{'Q7x' * 5} end"
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found["n_hex"] == 5 and found["spans"] == found["base_spans"]
+
+
+def test_cells_that_span_columns_and_rows_keep_the_others_in_place():
+    page = """<table><tr><th>name<th colspan=2>size in metres<th>note
+      <tr><td rowspan="2">plank<td>1<td>2<td>a<tr><td>3<td>4<td>b<tr><td colspan=3>all<td>c</table>"""
+    assert visible_text(page).split("\n") == [
+        
+        "name   size in metres  note", "plank  1  2            a", "       3  4            b", "all                    c"]
+    assert visible_text("<table><tr><td colspan=x rowspan=-1>a<td colspan=99999999>b<tr><td>c<td>d</table>") == "a  b\nc  d"
+
+
+def test_closed_details_show_their_summary_only():
+    assert visible_text("<details>no<summary>Yes</summary><p>no</details><details open>x</details>after") == "Yes\nx\nafter"
+
+
+def test_many_unclosed_tags_take_time_in_proportion():
+    started = time.perf_counter()
+    text = visible_text("<p><button>" + "<b>x<div>" * 110_000)
+    assert text.count("x") == 110_000 and time.perf_counter() - started < 20
