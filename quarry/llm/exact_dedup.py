@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import settled
+from quarry.llm.common import join_groups, settled
 
 #: A chunk ends after one of these letter pairs, at 1024 characters or later, and at 8192 at the latest.
 CHUNK = r"(?s).{1022,8190}?(?:er|en|on|re)|.{1,8192}"
@@ -31,7 +31,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Texts are equal when they are identical without white space; a null text
     counts as empty.  Of equal texts the longest original stays, then the one
-    with the smallest id (``keep_id``).
+    with the smallest id (``keep_id``).  Exactly one row per text is ``kept``,
+    also where rows are repeated with their id or have none.
 
     A text is cut into chunks where its own letters say so, so equal texts are
     cut alike wherever they lie.  Its recipe is the list of its chunks' 64-bit
@@ -51,28 +52,33 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 F.regexp_extract_all("bare", F.lit(CHUNK), F.lit(0)).alias("chunks"))
         .select("doc_id", "length", "text_sha256",
                 F.transform("chunks", lambda c: F.xxhash64(c)).alias("ids"),
-                F.transform("chunks", lambda c: F.unhex(F.sha2(c, 256))).alias("digests")))
+                F.transform("chunks", lambda c: F.unhex(F.sha2(c, 256))).alias("digests"),
+                F.monotonically_increasing_id().alias("row")))
     return _groups(_verified(recipes))
 
 
 def _verified(recipes: DataFrame) -> DataFrame:
     """Adds ``recipe``: the chunk identifiers, or the digests where an identifier is ambiguous."""
     chunk = F.explode(F.arrays_zip("ids", "digests")).alias("chunk")
-    ambiguous = (recipes.select(chunk).select("chunk.ids", "chunk.digests").distinct()
-                 .groupBy("ids").count().where("count > 1").select(F.col("ids").alias("id")))
-    doubtful = (recipes.select("doc_id", F.explode("ids").alias("id")).join(ambiguous, "id")
-                .select("doc_id").distinct().withColumn("doubtful", F.lit(True)))
+    ambiguous = settled(recipes.select(chunk).select("chunk.ids", "chunk.digests").distinct()
+                        .groupBy("ids").count().where("count > 1").select(F.col("ids").alias("id")))
     by_digest = F.transform("digests", lambda d: F.hex(d))
     by_id = F.transform("ids", lambda i: F.hex(i))
-    return recipes.join(doubtful, "doc_id", "left").select(
-        "doc_id", "length", "text_sha256",
+    if ambiguous.isEmpty():
+        # The usual case: no chunk needs to be sent to the list of ambiguous identifiers.
+        return recipes.select("row", "doc_id", "length", "text_sha256", F.array_join(by_id, ",").alias("recipe"))
+    doubtful = (recipes.select("row", F.explode("ids").alias("id")).join(ambiguous, "id")
+                .select("row").distinct().withColumn("doubtful", F.lit(True)))
+    return recipes.join(doubtful, "row", "left").select(
+        "row", "doc_id", "length", "text_sha256",
         F.array_join(F.when(F.col("doubtful"), by_digest).otherwise(by_id), ",").alias("recipe"))
 
 
 def _groups(recipes: DataFrame) -> DataFrame:
-    # Written first, so that the join may split a recipe that many documents share.
     groups = settled(recipes.groupBy("recipe").agg(
-        F.count("*").alias("group_size"), F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("best")))
-    return recipes.join(groups, "recipe").select(
+        F.count("*").alias("group_size"),
+        F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))).alias("best")))
+    # The row spreads the documents of a text that a large part of all share.
+    return join_groups(recipes, groups, "recipe", "group_size", "row").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("doc_id") == F.col("best.doc_id")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")

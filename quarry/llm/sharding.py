@@ -47,8 +47,9 @@ def kd_shards(rows: DataFrame, row_id: str, weight: str, dimensions: list[str],
     ``dimensions`` are numeric columns; nulls count as the lowest value.  Rows
     with equal values are told apart by a hash of ``row_id``, so a value shared
     by a third of all rows is cut as evenly as any other.  Rows repeated with
-    their id stay together.  An empty table gives an empty result.  ``rows``
-    should hold the metadata only, without the texts.
+    their id stay together.  An empty table gives an empty result.  Columns
+    that are named ``shard`` or ``slot`` already are replaced.  ``rows`` should
+    hold the metadata only, without the texts.
     """
     spread = _ranges(rows, dimensions)
     tie = F.shiftrightunsigned(F.xxhash64(row_id), 64 - TIE_BITS)
@@ -82,7 +83,9 @@ def kd_shards(rows: DataFrame, row_id: str, weight: str, dimensions: list[str],
             node.low, node.high = Node(node.first, half), Node(node.first + half, node.shards - half)
             following += [side for side in (node.low, node.high) if side.shards > 1]
         open_nodes = following
-    return _with_slots(keyed.select("row.*", root.leaf_of(keys).alias("shard")), row_id, shards)
+    placed = _with_slots(keyed.select("row", root.leaf_of(keys).alias("shard")), row_id, shards)
+    own = [F.col("row").getField(c).alias(c) for c in rows.columns if c not in ("shard", "slot")]
+    return placed.select(*own, "shard", "slot")
 
 
 def _ranges(rows: DataFrame, dimensions: list[str]) -> list[tuple[float, float]]:
@@ -139,12 +142,13 @@ def _cuts(keyed: DataFrame, leaf: Column, dimension: dict[int, int], wanted: dic
 
 
 def _with_slots(rows: DataFrame, row_id: str, shards: int) -> DataFrame:
-    """Number the rows of each shard, in blocks that one task can sort."""
+    """Number the rows (``row`` and ``shard``) of each shard, in blocks that one task can sort."""
+    own_id = F.col("row").getField(row_id)
     n_blocks = max(1, -(-rows.count() // (shards * ROWS_PER_BLOCK)))
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64(row_id), F.lit(n_blocks)))
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64(own_id), F.lit(n_blocks)))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (blocked.groupBy("shard", "block").count()
               .select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
-    inside = Window.partitionBy("shard", "block").orderBy(row_id)
+    inside = Window.partitionBy("shard", "block").orderBy(own_id)
     return (blocked.withColumn("place", F.row_number().over(inside) - 1).join(starts, ["shard", "block"])
-            .withColumn("slot", F.col("start") + F.col("place")).drop("block", "start", "place"))
+            .select("row", "shard", (F.col("start") + F.col("place")).alias("slot")))
