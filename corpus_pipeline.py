@@ -1,7 +1,8 @@
 """Prepares a document corpus for training: poor text, copies and benchmark passages go, the rest is encoded.
 
 ``STAGES`` lists the steps in order.  Each takes the documents that the step
-before kept, and decides about all of them.
+before kept, and decides about all of them.  Rows that share an id count as one
+document and stay or go together; rows without an id always stay.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.common import read_table
 from quarry.llm.decontaminate import contamination
@@ -30,8 +32,9 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with the same text one stays."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """Of documents with the same text one stays, with all rows of its id."""
+    ids = exact_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return without(docs, ids.where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
