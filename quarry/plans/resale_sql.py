@@ -550,8 +550,23 @@ known AS (SELECT DISTINCT resale_identifier AS digest FROM hashed WHERE resale_i
 SELECT (SELECT count(*) FROM candidates) AS n_candidates, count(*) AS n_digests, count(c.digest) AS n_recovered,
        count(c.digest) / nullif(count(*), 0) AS pcnt_recovered
 FROM known k LEFT JOIN candidates c USING (digest)"""
+_FEED_SALE = (
+    "month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, lease_commence_date, remaining_lease"
+)
+FEED_PRICE_HISTORY_STREAM_SQL = f"""
+WITH messages AS (SELECT DISTINCT * FROM resale_feed),
+followed AS (
+    SELECT *, row_number() OVER sale AS place, lag(resale_price) OVER sale AS price_before
+    FROM messages WINDOW sale AS (PARTITION BY {_FEED_SALE} ORDER BY delivered_at, msg_id)
+),
+opening AS (SELECT * FROM followed WHERE place = 1 OR resale_price IS DISTINCT FROM price_before)
+SELECT msg_id, {_FEED_SALE}, resale_price, row_number() OVER sale AS version_no, delivered_at AS valid_from,
+       lead(delivered_at) OVER sale AS valid_to
+FROM opening WINDOW sale AS (PARTITION BY {_FEED_SALE} ORDER BY delivered_at, msg_id)"""
+
 
 ORACLE_SQL = {
+    "feed_price_history_stream": FEED_PRICE_HISTORY_STREAM_SQL,
     "trace_published_sales": TRACE_PUBLISHED_SALES_SQL,
     "harmonise_to_owner_values": HARMONISE_TO_OWNER_VALUES_SQL,
     "unmatched_values": UNMATCHED_VALUES_SQL,
