@@ -136,9 +136,20 @@ def test_languages_are_told_apart(spark):
 
 
 def test_code_lengths_are_those_of_a_distribution(spark):
-    trees = learn_languages(spark.createDataFrame([("abcabd", "x"), ("aab", "x")], "text string, lang string"))
-    shares = np.exp2(-trees.bits.reshape(trees.size, trees.size, trees.size))
-    assert np.allclose(shares.sum(axis=-1), 1, atol=1e-5)
+    trees = learn_languages(spark.createDataFrame([("abcabd", "x"), ("aab", "x"), ("abz", "y")], "text string, lang string"))
+    for before in (b"    a", b"  zab", b"caabc", b"qqqqq", b"bcabc"):
+        shares = np.zeros(2)
+        for byte in range(256):
+            nodes = trees.longest(np.frombuffer(b" " + before + bytes([byte]), dtype=np.uint8))
+            shares += np.exp2(-(trees.own[nodes[-1]] + trees.escapes[nodes[-2]]))
+        assert np.allclose(shares, 1, atol=1e-5)
+
+
+def test_code_lengths_follow_the_longest_context(spark):
+    trees = learn_languages(spark.createDataFrame([("thin thick " * 50, "x")], "text string, lang string"))
+    thin, both, thik = trees.code_lengths([b"thin", b"thin thick", b"thik"])[:, 0]
+    # "n" follows "thi" half of the time, "k" never does, although it is as frequent as "n".
+    assert thin < both < thik and thik > thin + 4
 
 
 def test_urls_follow_the_longest_rule(spark):
