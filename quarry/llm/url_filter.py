@@ -52,9 +52,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     smoothed towards that of the same kind of path on all hosts, and this
     towards the share overall; from one half on, the url is blocked.
 
-    The tree grows as deep as any kind of path has enough urls to be split;
-    further segments are wildcards.  Statistics are summed per distinct path
-    before they are joined, so a host with a third of all pages is no hot key.
+    All levels of the tree are computed together, so long paths take no more
+    passes than short ones.  Statistics are summed per distinct path before
+    they are joined, so a host with a third of all pages is no hot key.  Rows
+    that share a ``page_id`` are judged each by its own url.
     """
     host, path = host_and_path(F.col(url))
     read = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -62,15 +63,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
         "segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     labelled = F.col("found").isNotNull().cast("long")
     blocked = F.coalesce((F.col("found.verdict") == "block").cast("long"), F.lit(0))
-    leaves = settled(judged.groupBy("host", "segments").agg(
+    paths = settled(judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.sum(labelled).alias("labelled"), F.sum(blocked).alias("blocked"))
-        .withColumn("kind", F.lit("")).withColumn("template", F.lit("")))
-    depth = 0
-    while _can_split(leaves, depth):
-        leaves = _grown(leaves, depth)
-        depth += 1
-    rest = F.repeat(F.lit("/" + WILDCARD), F.size("segments") - depth)
-    shares = _block_shares(leaves.withColumns({c: F.concat(c, rest) for c in ("kind", "template")}))
+        .withColumn("row", F.monotonically_increasing_id()))
+    named = settled(paths.join(_names(paths), "row", "left").withColumn("names", F.coalesce("names", F.array())))
+    kinds = settled(named.groupBy("host", "names").agg(*_sums()).withColumn("row", F.monotonically_increasing_id()))
+    shares = named.select("host", "segments", "names").join(_block_shares(_templates(kinds)), ["host", "names"])
     return judged.join(shares, ["host", "segments"]).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(F.col("block_share") >= 0.5, "block").otherwise("allow")).alias("verdict"),
@@ -81,73 +79,86 @@ def _sums() -> list[Column]:
     return [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
 
 
-def _can_split(leaves: DataFrame, depth: int) -> bool:
-    """Whether enough urls of any kind go on after ``depth`` segments for one of their segments to be frequent."""
-    longer = leaves.where(F.size("segments") > depth).groupBy("kind").agg(F.sum("n").alias("n"))
-    return not longer.where(F.col("n") >= MIN_SUPPORT).isEmpty()
+def _names(paths: DataFrame) -> DataFrame:
+    """``row`` and ``names``: the path's segments, with a wildcard for each that few urls share.
 
-
-def _grown(leaves: DataFrame, depth: int) -> DataFrame:
-    """Kinds and templates one segment longer.
-
-    A kind is the path with its variable segments as wildcards; a template is
-    the same with the host's similar branches merged.  A segment keeps its name
-    if it is frequent on its host or among all urls of the kind, so that small
-    hosts are split like large ones.
+    A segment keeps its name if it is frequent in its place: after the segment
+    before it, on its host, or on all hosts, so that both large sections and
+    small hosts are split.
     """
-    here = leaves.withColumn("segment", F.try_element_at("segments", F.lit(depth + 1)))
-    # Frequent segments and names are written first, so that the joins may split a segment or host that holds many pages.
-    on_host = settled(_frequent(here, ["host", "kind"]).withColumn("on_host", F.lit(True)))
-    anywhere = settled(_frequent(here, ["kind"]).withColumn("anywhere", F.lit(True)))
-    named = here.join(on_host, ["host", "kind", "segment"], "left").join(anywhere, ["kind", "segment"], "left")
-    named = settled(named.select(
-        *leaves.columns, F.when(F.coalesce("on_host", "anywhere"), F.col("segment"))
-        .when(F.col("segment").isNotNull(), WILDCARD).alias("name")))
+    steps = F.transform("segments", lambda s, i: F.struct(
+        s.alias("segment"), F.when(i > 0, F.get("segments", i - 1)).otherwise("").alias("before")))
+    parts = paths.select("row", "host", "n", F.posexplode(steps).alias("place", "step")).select(
+        "row", "host", "n", "place", "step.before", "step.segment")
+    branches = settled(parts.groupBy("host", "place", "before", "segment").agg(F.sum("n").alias("n")))
+    # Written first, so that the joins may split a segment that holds many pages.
+    known = branches.select("host", "place", "before", "segment")
+    for i, parent in enumerate((["host", "place", "before"], ["host", "place"], ["place"])):
+        frequent = settled(_frequent(branches, parent).withColumn(f"frequent_{i}", F.lit(True)))
+        known = known.join(frequent, [*parent, "segment"], "left")
+    known = settled(known.where(F.coalesce("frequent_0", "frequent_1", "frequent_2")).select(
+        "host", "place", "before", "segment", F.col("segment").alias("name")))
+    name = F.struct("place", F.coalesce("name", F.lit(WILDCARD)).alias("name"))
+    return parts.join(known, ["host", "place", "before", "segment"], "left").groupBy("row").agg(
+        F.array_sort(F.collect_list(name))["name"].alias("names"))
+
+
+def _frequent(branches: DataFrame, parent: list[str]) -> DataFrame:
+    """``parent`` and ``segment`` where a segment holds enough of its parent's urls."""
+    sums = branches.groupBy(*parent, "segment").agg(F.sum("n").alias("n"))
+    parents = branches.groupBy(*parent).agg(F.sum("n").alias("all_n"))
+    return sums.where(F.col("n") >= MIN_SUPPORT).join(parents, parent).where(
+        F.col("n") >= MIN_SHARE * F.col("all_n")).select(*parent, "segment")
 
-    def longer(path: str, *names: str) -> Column:
-        return F.concat(path, F.coalesce(F.concat(F.lit("/"), F.coalesce(*names)), F.lit(""))).alias(path)
 
-    return settled(named.join(_merged(named), ["host", "template", "name"], "left").select(
-        "host", "segments", "n", "labelled", "blocked", longer("kind", "name"), longer("template", "merged", "name")))
+def _templates(kinds: DataFrame) -> DataFrame:
+    """``kinds`` with ``kind``, the path of its names, and ``template``, the same with the host's similar branches merged."""
+    steps = F.transform("names", lambda n, i: F.struct(F.xxhash64(i, F.slice("names", F.lit(1), i)).alias("parent"), n.alias("name")))
+    parts = kinds.select("row", "host", "labelled", "blocked", F.posexplode(steps).alias("place", "step")).select(
+        "row", "host", "labelled", "blocked", "place", "step.parent", "step.name")
+    merged = settled(_merged(parts))
+    name = F.struct("place", F.coalesce("merged", "name").alias("name"))
+    joined = parts.join(merged, ["host", "parent", "name"], "left").groupBy("row").agg(
+        F.array_sort(F.collect_list(name))["name"].alias("merged_names"))
 
+    def path(names: Column) -> Column:
+        return F.array_join(F.transform(names, lambda n: F.concat(F.lit("/"), n)), "")
 
-def _frequent(here: DataFrame, parent: list[str]) -> DataFrame:
-    """``parent`` and ``segment`` where a segment holds enough of its parent's urls."""
-    branches = here.where("segment is not null").groupBy(*parent, "segment").agg(F.sum("n").alias("n"))
-    parents = here.where("segment is not null").groupBy(*parent).agg(F.sum("n").alias("all_n"))
-    return branches.where(F.col("n") >= MIN_SUPPORT).join(parents, parent).where(
-        F.col("n") >= MIN_SHARE * F.col("all_n")).select(*parent, "segment")
+    return kinds.join(joined, "row", "left").select(
+        "host", "names", "n", "labelled", "blocked", path(F.col("names")).alias("kind"),
+        F.coalesce(path(F.col("merged_names")), F.lit("")).alias("template"))
 
 
-def _merged(named: DataFrame) -> DataFrame:
-    """``host``, ``template``, ``name`` and the ``merged`` name of branches whose labelled urls are blocked alike.
+def _merged(parts: DataFrame) -> DataFrame:
+    """``host``, ``parent``, ``name`` and the ``merged`` name of branches whose labelled urls are blocked alike.
 
     Only branches on the same side of one half are merged, so no branch is
     outvoted by its siblings.  Of these, the ones whose share doesn't differ
     significantly from that of all together become one.
     """
-    branches = named.where("name is not null").groupBy("host", "template", "name").agg(*_sums()).where("labelled > 0")
-    side = Window.partitionBy("host", "template", F.col("blocked") * 2 >= F.col("labelled"))
+    branches = parts.groupBy("host", "parent", "name").agg(
+        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).where("labelled > 0")
+    side = Window.partitionBy("host", "parent", F.col("blocked") * 2 >= F.col("labelled"))
     share = F.sum("blocked").over(side) / F.sum("labelled").over(side)
     alike = branches.withColumn("share", share).where(
         F.abs(F.col("blocked") - F.col("labelled") * F.col("share"))
         <= SIMILAR_Z * F.sqrt(F.col("labelled") * F.col("share") * (1 - F.col("share"))))
-    return alike.select("host", "template", "name",
+    return alike.select("host", "parent", "name",
                         F.array_join(F.array_sort(F.collect_list("name").over(side)), "|").alias("merged"))
 
 
-def _block_shares(leaves: DataFrame) -> DataFrame:
-    """``host``, ``segments``, ``template`` and the smoothed ``block_share`` of its template."""
-    branches = settled(leaves.groupBy("host", "template", "kind").agg(*_sums()))
+def _block_shares(kinds: DataFrame) -> DataFrame:
+    """``host``, ``names``, ``template`` and the smoothed ``block_share`` of its template."""
+    branches = settled(kinds.groupBy("host", "template", "kind").agg(*_sums()))
     templates = branches.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    kinds = branches.groupBy("kind").agg(F.sum("labelled").alias("kind_labelled"), F.sum("blocked").alias("kind_blocked"))
-    total = kinds.agg(F.sum("kind_labelled"), F.sum("kind_blocked")).first()
+    everywhere = branches.groupBy("kind").agg(F.sum("labelled").alias("kind_labelled"), F.sum("blocked").alias("kind_blocked"))
+    total = everywhere.agg(F.sum("kind_labelled"), F.sum("kind_blocked")).first()
     overall = (total[1] or 0) / (total[0] or 1)
 
     def smoothed(blocked: str, labelled: str, prior: Column) -> Column:
         return (F.col(blocked) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
 
     kind = smoothed("kind_blocked", "kind_labelled", F.lit(overall))
-    judged = settled(branches.select("host", "template", "kind").join(templates, ["host", "template"]).join(kinds, "kind").select(
+    judged = settled(branches.select("host", "template", "kind").join(templates, ["host", "template"]).join(everywhere, "kind").select(
         "host", "template", "kind", smoothed("blocked", "labelled", kind).alias("block_share")))
-    return leaves.join(judged, ["host", "template", "kind"]).select("host", "segments", "template", "block_share")
+    return kinds.join(judged, ["host", "template", "kind"]).select("host", "names", "template", "block_share")

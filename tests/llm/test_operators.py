@@ -179,6 +179,19 @@ def test_url_templates_reach_deep_branches(spark):
         ("/a/b/c/d/e/ads/*", "block"), ("/a/b/c/d/e/news/*", "allow")}
 
 
+def test_long_paths_take_no_more_jobs(spark):
+    def jobs(depth: int) -> int:
+        rules = [Rule("block", "h.net", "/ads/"), Rule("allow", "h.net", "/news/")]
+        pages = [(i, f"http://h.net/{'ads' if i % 2 else 'news'}" + "".join(f"/{i % 30 + d}" for d in range(depth)))
+                 for i in range(60)]
+        spark.sparkContext.setJobGroup(f"paths-{depth}", "")
+        found = by_id(judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules), "page_id")
+        assert all(r["verdict"] == ("block" if i % 2 else "allow") for i, r in found.items())
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"paths-{depth}"))
+
+    assert 0 < jobs(300) <= jobs(2) + 5
+
+
 def test_urls_without_labels_follow_their_kind_on_other_hosts(spark):
     rules = [Rule("block", "a.com", "/de/"), Rule("allow", "a.com", "/fr/"), Rule("allow", "a.com", "/it/")]
     pages = [(i, f"http://{'ab'[i // 4 % 2]}.com/{('de', 'en', 'fr', 'it')[i % 4]}/{i}") for i in range(480)]
