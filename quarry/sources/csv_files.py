@@ -34,12 +34,15 @@ def csv_records(files: DataFrame, content: str, types: dict[str, str]) -> DataFr
     value that is no number where ``types`` wants one.
     """
     kept = [c for c in files.columns if c != content]
-    records = files.select(
-        *kept, _fields(F.regexp_extract(content, RECORD, 0)).alias("_header"),
-        F.posexplode(F.regexp_extract_all(content, F.lit(RECORD), F.lit(0))).alias("record_no", "record"),
+    # A few files may fill one partition, so their texts are dealt out before they are parsed.
+    dealt = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The header is read before the records are listed; beside them it would be sought in the whole file for every record.
+    named = dealt.withColumn("_names", F.transform(_fields(F.regexp_extract(content, RECORD, 0)), _text))
+    records = named.select(
+        *kept, "_names", F.posexplode(F.regexp_extract_all(content, F.lit(RECORD), F.lit(0))).alias("record_no", "record"),
     ).where("record_no > 0 AND record <> ''")
     split = records.withColumn("_fields", _fields(F.col("record")))
-    texts = split.withColumn("_names", F.transform("_header", _text)).select(
+    texts = split.select(
         *kept, "record_no", "record", (F.size("_fields") == F.size("_names")).alias("_whole"),
         *[_text(F.get("_fields", (F.array_position("_names", name) - 1).cast("int"))).alias(name) for name in types],
     )

@@ -38,6 +38,13 @@ def test_files_without_records_and_long_values(spark):
     assert [(r[0], len(r[2])) for r in found] == [(4, 350_000)]
 
 
+def test_no_record_carries_its_whole_file(spark):
+    files = spark.createDataFrame([(1, "town,price,year\na,1,2\n")], "file_id long, content string")
+    plan = csv_records(files, "content", TYPES)._jdf.queryExecution().optimizedPlan().toString()
+    per_record, listed, _ = plan.partition("Generate posexplode")
+    assert listed and "content#" not in per_record
+
+
 def test_landed_files_load_as_the_csv_reader_reads_them(spark, data_dir):
     source = os.path.join(data_dir, "odd")
     expected = {}
