@@ -7,9 +7,12 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators import unify
 from quarry.plans import resale
 from quarry.plans import resale_jobs as jobs
+from quarry.sources.lake import Lake
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 
@@ -55,3 +58,34 @@ def test_raw_scans_are_pruned(spark, data_dir):
     assert "ReadSchema: struct<>" in plan
     plan = _plan(jobs.month_span_per_version(spark, src))
     assert "ReadSchema: struct<month:string>" in plan
+
+
+def test_raw_is_numbered_in_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(unify, "ROWS_PER_TASK", 10)
+    lines = spark.range(1000).select(F.lit(2).alias("version"), F.col("id").alias("line_no"))
+    numbered = unify.with_row_index(lines, "version", "line_no", block_lines=5)
+    assert "REPARTITION_BY_NUM" in _plan(numbered) and ", 100), REPARTITION_BY_NUM" in _plan(numbered)
+    assert numbered.where("row_index <> line_no OR _n_rows <> 1000").count() == 0
+
+
+def test_validated_rows_are_written_where_they_are_read(spark, data_dir, scratch_dir, monkeypatch):
+    moved, write = {}, Lake._write_run
+
+    def watched(self, zone, df, partition_by, clustered):
+        moved[zone] = not clustered
+        return write(self, zone, df, partition_by, clustered)
+
+    monkeypatch.setattr(Lake, "_write_run", watched)
+    sources = resale.ResaleSources.in_folder(os.path.join(data_dir, "sf0.001"))
+    resale.ResaleCuration(spark, sources, Lake(spark, scratch_dir)).validated()
+    assert not moved["validated"]
+
+
+def test_group_means_go_to_the_sales(spark, data_dir):
+    cleaned = resale.curation_for(spark, os.path.join(data_dir, "sf0.001")).cleaned()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(resale.with_identifier(cleaned))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
