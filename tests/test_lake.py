@@ -161,3 +161,11 @@ def test_domains_are_written_before_rows_are_validated_against_them(spark, data_
     learned = {(r.column_name, r.value) for r in lake.read("learned_domains").collect()}
     assert learned == {(c, r[c]) for c in resale.DOMAIN_COLUMNS for r in cur.raw().select(c).dropna().distinct().collect()}
     assert valid.count() + cur.validation_rejects().count() == cur.raw().count()
+
+
+def test_files_have_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("quarry.sources.lake.ROWS_PER_FILE", 10)
+    lake = Lake(spark, scratch_dir)
+    lake.write("numbers", spark.range(0, 100, 1, 1), [], "fp")
+    per_file = lake.read("numbers").groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in per_file] == [10] * 10
