@@ -89,3 +89,8 @@ def test_group_means_go_to_the_sales(spark, data_dir):
         assert "SortMergeJoin" not in _plan(resale.with_identifier(cleaned))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_collisions_copy_kinds_of_sales_and_not_sales(spark, data_dir):
+    plan = _plan(jobs.identifier_collisions(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
+    assert "HashAggregate(keys=[resale_identifier" in plan.partition("Expand")[2]
