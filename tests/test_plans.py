@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import unify
+from quarry.operators import dedup, unify
 from quarry.plans import resale
 from quarry.plans import resale_jobs as jobs
 from quarry.sources.lake import Lake
@@ -94,3 +94,11 @@ def test_group_means_go_to_the_sales(spark, data_dir):
 def test_collisions_copy_kinds_of_sales_and_not_sales(spark, data_dir):
     plan = _plan(jobs.identifier_collisions(spark, os.path.join(data_dir, "sf0.001"))).split("== Physical Plan ==")[1]
     assert "HashAggregate(keys=[resale_identifier" in plan.partition("Expand")[2]
+
+
+def test_rows_find_their_key_by_its_hash(spark):
+    rows = spark.createDataFrame([(1, 0.0, None), (2, -0.0, None), (3, float("nan"), "a"), (4, float("nan"), "a"), (5, 1.0, "a")],
+                                 "id int, x double, y string")
+    found = dedup.duplicate_rows(rows, ["x", "y"])
+    assert "xxhash64" in _plan(found)
+    assert sorted((r.id, r.nb_rows) for r in found.collect()) == [(i, 2) for i in range(1, 5)]
