@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.plans import resale
@@ -169,3 +170,20 @@ def test_files_have_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
     lake.write("numbers", spark.range(0, 100, 1, 1), [], "fp")
     per_file = lake.read("numbers").groupBy(F.input_file_name()).count().collect()
     assert [r["count"] for r in per_file] == [10] * 10
+
+
+def test_rows_are_not_sorted_by_partition_before_they_are_written(spark, scratch_dir, monkeypatch):
+    name, parquet, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(self, path, *args, **kwargs):
+        open_files.append(int(spark.conf.get(name)))
+        return parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(name)
+    # More partitions than a task keeps open.
+    rows = spark.range(400).selectExpr("id", "cast(id % 40 as int) AS k")
+    lake = Lake(spark, scratch_dir)
+    lake.write("zone", rows, ["k"], "f")
+    assert open_files[0] > 0 and spark.conf.get(name) == before
+    assert sorted(map(tuple, lake.read("zone").collect())) == sorted(map(tuple, rows.collect()))

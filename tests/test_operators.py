@@ -204,6 +204,19 @@ def test_row_index_matches_sorted_order(spark):
     assert sorted(got, key=lambda r: r[2]) == [(v, ln, i, len(rows)) for i, (v, ln) in enumerate(want)]
 
 
+@pytest.mark.parametrize("lines", [
+    [n for n in range(-200, 9000) if n % 3 and n // 500 != 7],  # gaps within words and whole words missing
+    [n // 2 for n in range(300)],
+    [n * 977 for n in range(300)],
+    [],
+], ids=["gaps", "repeated", "far apart", "none"])
+def test_row_index_for_any_line_numbers(spark, lines):
+    rows = [(v, line) for line in reversed(lines) for v in (3, 2)]
+    indexed = unify.with_row_index(spark.createDataFrame(rows, "v int, line_no bigint").repartition(3), "v", "line_no", "idx")
+    got = sorted((r.idx, r.v, r.line_no, r._n_rows) for r in indexed.collect())
+    assert got == [(i, v, line, len(rows)) for i, (v, line) in enumerate(sorted(rows))]
+
+
 def test_record_id_padding_never_truncates(spark):
     df = spark.createDataFrame([(2, 5, 11), (12, 10, 11), (1234, 0, 1)], "v int, i bigint, n bigint")
     got = [r.rid for r in df.select(unify.record_id("v", "i", "n").alias("rid")).collect()]

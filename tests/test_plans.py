@@ -64,8 +64,13 @@ def test_raw_is_numbered_in_as_many_tasks_as_its_rows_need(spark, monkeypatch):
     monkeypatch.setattr(unify, "ROWS_PER_TASK", 10)
     lines = spark.range(1000).select(F.lit(2).alias("version"), F.col("id").alias("line_no"))
     numbered = unify.with_row_index(lines, "version", "line_no", block_lines=5)
-    assert "REPARTITION_BY_NUM" in _plan(numbered) and ", 100), REPARTITION_BY_NUM" in _plan(numbered)
+    # Rows stay in the tasks that read them; only those that must be sorted are dealt out.
+    assert "REPARTITION_BY_NUM" not in _plan(numbered) and "row_number" not in _plan(numbered)
     assert numbered.where("row_index <> line_no OR _n_rows <> 1000").count() == 0
+    far_apart = lines.withColumn("line_no", F.col("line_no") * 1000)
+    dealt = unify.with_row_index(far_apart, "version", "line_no", block_lines=5000)
+    assert "REPARTITION_BY_NUM" in _plan(dealt) and ", 100), REPARTITION_BY_NUM" in _plan(dealt)
+    assert dealt.where("row_index * 1000 <> line_no OR _n_rows <> 1000").count() == 0
 
 
 def test_validated_rows_are_written_where_they_are_read(spark, data_dir, scratch_dir, monkeypatch):
