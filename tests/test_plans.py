@@ -86,6 +86,21 @@ def test_validated_rows_are_written_where_they_are_read(spark, data_dir, scratch
     assert not moved["validated"]
 
 
+def test_digests_and_rejects_are_written_where_they_are_made(spark, data_dir, scratch_dir, monkeypatch):
+    moved, write = {}, Lake._write_run
+
+    def watched(self, zone, df, partition_by, clustered):
+        moved.setdefault(zone, set()).add(not clustered)
+        return write(self, zone, df, partition_by, clustered)
+
+    monkeypatch.setattr(Lake, "_write_run", watched)
+    src = os.path.join(data_dir, "sf0.001")
+    cur = resale.ResaleCuration(spark, resale.ResaleSources.in_folder(src), Lake(spark, scratch_dir))
+    cur.hashed()
+    for zone in ("raw", "validated", "composite_rejects", "identifier_rejects", "hashed"):
+        assert moved[zone] == {False}, zone
+
+
 def test_group_means_go_to_the_sales(spark, data_dir):
     cleaned = resale.curation_for(spark, os.path.join(data_dir, "sf0.001")).cleaned()
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
