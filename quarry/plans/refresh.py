@@ -62,9 +62,9 @@ class IdentifierZones:
         kept = self.lake.read(self.transformed)
         lost = dedup.losers(within, kept.where(scope), RECORD_ID)
         others = self.lake.read(self.rejects).where(f"NOT ({scope})")
-        changes[self.rejects] = self.lake.update(self.rejects, others.unionByName(lost), "true", fps[self.rejects])
+        changes[self.rejects] = self.lake.update(self.rejects, others.unionByName(lost), "true", fps[self.rejects], clustered=True)
         changes[self.hashed] = self.lake.update(
-            self.hashed, resale.hash_identifiers(kept.where(scope), self.salt), scope, fps[self.hashed], info)
+            self.hashed, resale.hash_identifiers(kept.where(scope), self.salt), scope, fps[self.hashed], info, clustered=True)
         return changes
 
 
@@ -103,7 +103,7 @@ def _replace(cur: ResaleCuration, new: ResaleCuration, version: int, fps: dict[s
     same_digits = len(str(lake.latest("raw").rows - 1)) == len(str(sum(df.count() for df in extracts.values()) - 1))
     scope = f"{VERSION} >= {version}" if same_digits else "true"
     old_validated = lake.latest("validated")
-    changes["raw"] = lake.update("raw", resale.unify_extracts(extracts).where(scope), scope, fps["raw"])
+    changes["raw"] = lake.update("raw", resale.unify_extracts(extracts).where(scope), scope, fps["raw"], clustered=True)
 
     # Raises if rows are lost, like the other checks of the curation.
     domains = new.learned_domains()
@@ -113,7 +113,7 @@ def _replace(cur: ResaleCuration, new: ResaleCuration, version: int, fps: dict[s
         scope = "true"  # other rows may be drawn for the faults
     split = resale.validate_raw(raw, domains)
     for zone, rows in (("validated", split.kept), ("validation_rejects", split.failed)):
-        changes[zone] = lake.update(zone, rows.where(scope), scope, fps[zone])
+        changes[zone] = lake.update(zone, rows.where(scope), scope, fps[zone], clustered=zone == "validated")
 
     in_scope = F.col(MONTH).between(*SCOPE)
     moved = audit.partition_changes(lake.read_commit(old_validated).where(in_scope), lake.read("validated").where(in_scope), [MONTH])
@@ -123,7 +123,8 @@ def _replace(cur: ResaleCuration, new: ResaleCuration, version: int, fps: dict[s
     cleaned = lake.read("cleaned")
     lost = dedup.losers(prepared, cleaned.where(months), RECORD_ID)
     others = lake.read("composite_rejects").where(f"NOT ({months})")
-    changes["composite_rejects"] = lake.update("composite_rejects", others.unionByName(lost), "true", fps["composite_rejects"])
+    changes["composite_rejects"] = lake.update(
+        "composite_rejects", others.unionByName(lost), "true", fps["composite_rejects"], clustered=True)
 
     later = IdentifierZones(lake, "transformed", "identifier_rejects", "hashed", cur.salt)
     return changes | later.update(cleaned, {c[MONTH] for c in changes["cleaned"]}, fps)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import dedup, unify
 from quarry.plans import resale
 from quarry.plans import resale_jobs as jobs
+from quarry.plans.refresh import refresh_version
 from quarry.sources.lake import Lake
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
@@ -96,7 +97,7 @@ def test_digests_and_rejects_are_written_where_they_are_made(spark, data_dir, sc
     monkeypatch.setattr(Lake, "_write_run", watched)
     src = os.path.join(data_dir, "sf0.001")
     cur = resale.ResaleCuration(spark, resale.ResaleSources.in_folder(src), Lake(spark, scratch_dir))
-    cur.hashed()
+    refresh_version(cur, 4, f"{src}/resale_v4_revised.parquet")
     for zone in ("raw", "validated", "composite_rejects", "identifier_rejects", "hashed"):
         assert moved[zone] == {False}, zone
 
