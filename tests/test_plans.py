@@ -102,6 +102,14 @@ def test_digests_and_rejects_are_written_where_they_are_made(spark, data_dir, sc
         assert moved[zone] == {False}, zone
 
 
+def test_ties_are_matched_once(spark):
+    rows = spark.createDataFrame([(1, "a", 2.0), (2, "a", 2.0), (3, "a", 1.0), (4, None, float("nan")), (5, None, 9.0), (6, "b", None),
+                                  (7, "c", 0.0), (8, "c", -0.0)], "id int, k string, v double")
+    found = dedup.keep_max_ties(rows, ["k"], "v")
+    assert _plan(found).split("== Physical Plan ==")[1].count("Join") == 1
+    assert sorted((r.id, r.n_at_max) for r in found.collect()) == [(1, 2), (2, 2), (4, 1), (7, 2), (8, 2)]
+
+
 def test_group_means_go_to_the_sales(spark, data_dir):
     cleaned = resale.curation_for(spark, os.path.join(data_dir, "sf0.001")).cleaned()
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
