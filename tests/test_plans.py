@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import dedup, unify
+from quarry.operators import dedup, sampling, unify
 from quarry.plans import resale
 from quarry.plans import resale_jobs as jobs
 from quarry.plans.refresh import refresh_version
@@ -110,6 +110,14 @@ def test_ties_are_matched_once(spark):
     assert sorted((r.id, r.n_at_max) for r in found.collect()) == [(1, 2), (2, 2), (4, 1), (7, 2), (8, 2)]
 
 
+def test_a_stratified_sample_ranks_ids_alone(spark):
+    rows = spark.range(100).selectExpr("cast(id as string) AS id", "id % 2 AS part", "repeat('x', 100) AS long_text")
+    drawn = sampling.stratified_sample(rows, "part", 10, "id", 1)
+    ranked = _plan(drawn).split("== Physical Plan ==")[1].split("Window", 1)[1]
+    assert "repeat" not in ranked and "xxx" not in ranked
+    assert drawn.columns == rows.columns and sorted(r.part for r in drawn.collect()) == [0] * 5 + [1] * 5
+
+
 def test_group_means_go_to_the_sales(spark, data_dir):
     cleaned = resale.curation_for(spark, os.path.join(data_dir, "sf0.001")).cleaned()
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
