@@ -1,17 +1,20 @@
 """Table profiling: counts, time coverage, column statistics and associations.
 
-Every profile is a DataFrame.  Wide statistics are computed in a single
-aggregation over the table and then turned into one row per column, so the
-table is scanned once; per-value statistics unpivot the profiled columns
-and aggregate with map-side combining.  Totals that a share is divided by
-come in as scalar subqueries, not through the driver.
+Every profile is a DataFrame.  Moments are computed in a single aggregation
+over the table and then turned into one row per column.  Whatever depends on
+values alone is computed from the distinct ones and their row counts, for
+which each column is read and counted by itself.  Totals that a share is
+divided by come in as scalar subqueries, not through the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from quarry.functions import normal_form, usable_number, value_shape, well_formed_month
 from quarry.operators.ordering import centred_ranks, group_quantiles
@@ -131,36 +134,30 @@ def schema_summary(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")
 
 
-def _as_text(df: DataFrame, column: str) -> Column:
-    """A column's values as text for exact distinct counting (-0.0 folded into 0.0)."""
-    c = F.col(column)
-    if df.schema[column].dataType.simpleString() in ("double", "float"):
-        c = c + F.lit(0.0)
-    return c.cast("string")
+def _counted(df: DataFrame, column: str) -> DataFrame:
+    """The distinct ``value``s of a column with their ``n`` rows; null and NaN are one value each, and -0.0 is 0.0."""
+    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _per_column(df: DataFrame, figures: Callable[[Column, StructField], list[Column]]) -> DataFrame:
+    """One row per column: its ``column_name`` and the ``figures``, aggregates over its distinct values with ``n`` rows each."""
+    return reduce(DataFrame.unionByName, [
+        _counted(df, f.name).agg(*figures(F.col("value"), f)).withColumn("column_name", F.lit(f.name)) for f in df.schema.fields])
+
+
+def _rows_with(condition: Column) -> Column:
+    """The rows whose value meets ``condition``, for :func:`_per_column`."""
+    return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
 
 
 def distinct_counts(df: DataFrame, columns: list[str] | None = None, include_null: bool = False) -> DataFrame:
     """Exact distinct values per column: ``(column_name, n_distinct)``.
 
-    All columns are unpivoted into (column, value) pairs and de-duplicated in
-    one hash aggregation with map-side combining, instead of one distinct
-    aggregate per column (which Spark would expand into a copy of the table
-    per column).  NaN counts as one value; null counts only when
-    ``include_null``.
+    NaN counts as one value; null counts only when ``include_null``.
     """
-    columns = columns or df.columns
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in columns
-    ])).alias("_kv")).select("_kv.*")
-    if not include_null:
-        long = long.where(F.col("value").isNotNull())
-    per_column = long.distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct")
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(per_column, "column_name", "left").select(
-        "column_name", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct")
-    )
+    found = F.count(F.lit(1) if include_null else F.col("value"))
+    return _per_column(df.select(*(columns or df.columns)), lambda value, field: [found.alias("n_distinct")]).select(
+        "column_name", "n_distinct")
 
 
 def profile_overview(df: DataFrame, exclude_from_duplicates: list[str]) -> DataFrame:
@@ -184,41 +181,42 @@ def profile_overview(df: DataFrame, exclude_from_duplicates: list[str]) -> DataF
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: type, nulls, distinct non-null values and ratio, range as text, text lengths."""
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        exprs += [
-            F.count_if(c.isNull()).alias(f"_null{i}"),
-            F.min(c).cast("string").alias(f"_min{i}"),
-            F.max(c).cast("string").alias(f"_max{i}"),
+    def figures(value: Column, field: StructField) -> list[Column]:
+        length = F.length(value) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")
+        return [
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            _rows_with(F.lit(True)).alias("_rows"),
+            _rows_with(value.isNull()).alias("n_null"),
+            F.count(value).alias("n_distinct"),
+            F.min(value).cast("string").alias("min_value"),
+            F.max(value).cast("string").alias("max_value"),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
         ]
-        if isinstance(f.dataType, StringType):
-            exprs += [F.min(F.length(c)).alias(f"_minl{i}"), F.max(F.length(c)).alias(f"_maxl{i}")]
-        else:
-            exprs += [F.lit(None).cast("int").alias(f"_minl{i}"), F.lit(None).cast("int").alias(f"_maxl{i}")]
-    wide = df.agg(*exprs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_null{i}").alias("n_null"),
-            F.col("_n").alias("_rows"),
-            F.col(f"_min{i}").alias("min_value"),
-            F.col(f"_max{i}").alias("max_value"),
-            F.col(f"_minl{i}").cast("int").alias("min_length"),
-            F.col(f"_maxl{i}").cast("int").alias("max_length"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    table = _rows_to_table(wide, rows)
-    distinct = distinct_counts(df)
-    return table.join(distinct, "column_name").select(
+
+    return _per_column(df, figures).select(
         "column_name", "data_type", "n_null", "n_distinct",
         F.try_divide(F.col("n_distinct"), F.col("_rows")).cast("double").alias("distinct_ratio"),
         "min_value", "max_value", "min_length", "max_length",
     )
 
 
+def _unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                            for c in columns])).alias("_kv")
+    ).select("_kv.*")
+
+
+def _unpivot_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) for every usable numeric value of ``columns``."""
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                            for c in columns])).alias("_kv")
+    ).select("_kv.*")
+    return long.where(usable_number("value"))
+
+
 def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distribution statistics of usable (non-null, non-NaN) values per column.
 
@@ -260,15 +258,6 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         "column_name", "n", "mean", "std", "min", q25, median, q75, "max", "n_zero", "n_negative", "skewness", "kurtosis")
 
 
-def _unpivot_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) for every usable numeric value of ``columns``."""
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                            for c in columns])).alias("_kv")
-    ).select("_kv.*")
-    return long.where(usable_number("value"))
-
-
 def profile_histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     """Equal-width bins between each column's min and max; the max falls in the last bin."""
     long = _unpivot_numbers(df, columns)
@@ -293,13 +282,6 @@ def profile_histogram(df: DataFrame, columns: list[str], bins: int = 10) -> Data
     )
 
 
-def _unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                            for c in columns])).alias("_kv")
-    ).select("_kv.*")
-
-
 def profile_top_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent values per column (null is a value), ties by value."""
     total = _total(df)

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import dedup, sampling, unify
+from quarry.operators import dedup, profile, sampling, unify
 from quarry.plans import resale
 from quarry.plans import resale_jobs as jobs
 from quarry.plans.refresh import refresh_version
@@ -139,3 +139,17 @@ def test_rows_find_their_key_by_its_hash(spark):
     found = dedup.duplicate_rows(rows, ["x", "y"])
     assert "xxhash64" in _plan(found)
     assert sorted((r.id, r.nb_rows) for r in found.collect()) == [(i, 2) for i in range(1, 5)]
+
+
+@pytest.mark.parametrize("name", ["profile_columns"])
+def test_profiles_copy_no_row_per_column(spark, name):
+    rows = spark.createDataFrame([("a1", 1.0), ("b2", None), ("a1", 1.0)], "t string, x double")
+    found = {
+        "profile_columns": lambda: [profile.profile_columns(rows)],
+        "profile_alerts": lambda: [profile.profile_alerts(rows)],
+        "value_shapes": lambda: [profile.value_shapes(rows, ["t"])],
+        "frequent_values": lambda: [profile.profile_top_values(rows, ["t"]), profile.case_variants(rows, ["t"])],
+    }[name]()
+    for df in found:
+        plan = _plan(df).split("== Physical Plan ==")[1]
+        assert "Generate" not in plan and "HashAggregate(keys=[t#" in plan
