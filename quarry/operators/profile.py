@@ -441,31 +441,25 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def profile_alerts(df: DataFrame, share: float = 0.95, high_cardinality: float = 0.5) -> DataFrame:
     """(column_name, alert) for constant, unique, high-cardinality, missing,
     numbers-as-text and dates-as-text columns."""
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        exprs += [F.count_if(c.isNull()).alias(f"_null{i}"), F.count(c).alias(f"_nn{i}")]
-        if isinstance(f.dataType, StringType):
-            is_date = well_formed_month(c) | (
-                F.coalesce(c.rlike(ISO_DATE), F.lit(False)) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    def figures(value: Column, field: StructField) -> list[Column]:
+        is_text = isinstance(field.dataType, StringType)
+        is_number = is_date = F.lit(False)
+        if is_text:
+            is_number = F.trim(value).rlike(DECIMAL_NUMBER)
+            is_date = well_formed_month(value) | (
+                F.coalesce(value.rlike(ISO_DATE), F.lit(False)) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
             )
-            exprs += [F.count_if(F.trim(c).rlike(DECIMAL_NUMBER)).alias(f"_num{i}"),
-                      F.count_if(is_date).alias(f"_date{i}")]
-        else:
-            exprs += [F.lit(0).alias(f"_num{i}"), F.lit(0).alias(f"_date{i}")]
-    per_column = _rows_to_table(df.agg(*exprs), [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-            F.col("_n").alias("n"),
-            F.col(f"_null{i}").alias("n_null"),
-            F.col(f"_nn{i}").alias("n_present"),
-            F.col(f"_num{i}").cast("bigint").alias("n_number"),
-            F.col(f"_date{i}").cast("bigint").alias("n_date"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ])
-    stats = per_column.join(distinct_counts(df), "column_name")
+        return [
+            F.lit(is_text).alias("is_text"),
+            F.count(value).alias("n_distinct"),
+            _rows_with(F.lit(True)).alias("n"),
+            _rows_with(value.isNull()).alias("n_null"),
+            _rows_with(value.isNotNull()).alias("n_present"),
+            _rows_with(is_number).alias("n_number"),
+            _rows_with(is_date).alias("n_date"),
+        ]
+
+    stats = _per_column(df, figures)
     d, n, nn = F.col("n_distinct"), F.col("n"), F.col("n_present")
     text = F.col("is_text")
     checks = [
