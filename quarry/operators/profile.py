@@ -160,15 +160,26 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None, include_nul
         "column_name", "n_distinct")
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """128 bits that are equal for equal rows: null equals null, NaN equals NaN and -0.0 equals 0.0."""
+    # The hash passes over nulls, so where they stand is hashed too.
+    nulls = [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*columns, *nulls), F.xxhash64(*nulls, *reversed(columns)))
+
+
 def profile_overview(df: DataFrame, exclude_from_duplicates: list[str]) -> DataFrame:
-    """Rows, columns, missing cells (NaN is not missing) and fully duplicated rows."""
+    """Rows, columns, missing cells (NaN is not missing) and fully duplicated rows.
+
+    Rows are compared by a digest of all their values, so that tasks needn't remember and exchange whole rows.
+    That any two of a billion different rows have the same one has a probability of about 10^-21.
+    """
     compared = [c for c in df.columns if c not in exclude_from_duplicates]
     missing = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
     n_cols = len(df.columns)
     out = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         missing.cast("bigint").alias("n_missing_cells"),
-        F.count_distinct(F.struct(*compared)).alias("_distinct"),
+        F.count_distinct(_row_digest(compared)).alias("_distinct"),
     )
     return out.select(
         "n_rows",

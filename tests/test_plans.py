@@ -153,3 +153,13 @@ def test_profiles_copy_no_row_per_column(spark, name):
     for df in found:
         plan = _plan(df).split("== Physical Plan ==")[1]
         assert "Generate" not in plan and "HashAggregate(keys=[t#" in plan
+
+
+def test_duplicated_rows_are_found_by_their_digest(spark):
+    nan = float("nan")
+    rows = spark.createDataFrame([
+        (1, "a", None, 0.0), (2, "a", None, -0.0), (3, None, "a", 0.0), (4, "a", "a", nan), (5, "a", "a", nan), (6, None, None, None),
+    ], "id int, s string, t string, x double")
+    overview = profile.profile_overview(rows, ["id"])
+    assert "xxhash64" in _plan(overview)
+    assert overview.first().n_duplicate_rows == 2
