@@ -139,6 +139,16 @@ def _counted(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def counted_values(df: DataFrame, columns: list[str], as_type: str = "string") -> DataFrame:
+    """The distinct values of ``columns`` with their row counts: ``(column_name, value, n)``.
+
+    Tables are stored by column, so each one is read and counted alone.  No row
+    is copied once per column, and a task remembers the values of one column only.
+    """
+    return reduce(DataFrame.unionByName, [
+        _counted(df, c).select(F.lit(c).alias("column_name"), F.col("value").cast(as_type).alias("value"), "n") for c in columns])
+
+
 def _per_column(df: DataFrame, figures: Callable[[Column, StructField], list[Column]]) -> DataFrame:
     """One row per column: its ``column_name`` and the ``figures``, aggregates over its distinct values with ``n`` rows each."""
     return reduce(DataFrame.unionByName, [
@@ -308,9 +318,8 @@ def profile_top_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFr
 
 def value_shapes(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column, the shapes of its values, their counts and the least example."""
-    long = _unpivot_text(df, columns)
-    return long.groupBy("column_name", value_shape("value").alias("shape")).agg(
-        F.count(F.lit(1)).alias("count"), F.min("value").alias("example")
+    return counted_values(df, columns).groupBy("column_name", value_shape("value").alias("shape")).agg(
+        F.sum("n").alias("count"), F.min("value").alias("example")
     )
 
 
