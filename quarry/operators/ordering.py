@@ -63,17 +63,19 @@ def centred_ranks(values: DataFrame, partition_by: list[str], value: str, weight
     return summed.withColumn(out, F.col("_before") + (F.col(weight) - F.col("_total")) / 2.0).drop("_before", "_total")
 
 
-def group_quantiles(df: DataFrame, value: str, by: list[str], probabilities: list[float]) -> DataFrame:
+def group_quantiles(df: DataFrame, value: str, by: list[str], probabilities: list[float], weight: str | None = None) -> DataFrame:
     """Per ``by`` group: ``n`` rows, ``n_usable``, ``mean`` and exact ``quantiles`` (array of double).
 
     Usable values are neither null nor NaN.  Quantiles interpolate linearly at
     position p(n_usable-1); they and the mean are null where no value is usable.
     Rows are counted per value before anything moves, and running sums of the
     counts find the values at the wanted positions, so that no task holds a whole group.
+    A row of ``df`` stands for as many rows as its ``weight`` says, for one without it.
     """
+    rows = F.col(weight) if weight else F.lit(1)
     counts = (
-        df.select(*by, F.when(usable_number(value), F.col(value).cast("double")).alias("_value"))
-        .groupBy(*by, "_value").agg(F.count(F.lit(1)).alias("_rows"))
+        df.select(*by, F.when(usable_number(value), F.col(value).cast("double")).alias("_value"), rows.alias("_weight"))
+        .groupBy(*by, "_value").agg(F.sum("_weight").alias("_rows"))
         .withColumn("_usable", F.when(F.col("_value").isNull(), 0).otherwise(F.col("_rows")))
     )
     summed = running_sum(counts, by, "_value", "_usable", "_before", "_total")

@@ -222,22 +222,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                            for c in columns])).alias("_kv")
-    ).select("_kv.*")
-
-
-def _unpivot_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) for every usable numeric value of ``columns``."""
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                            for c in columns])).alias("_kv")
-    ).select("_kv.*")
-    return long.where(usable_number("value"))
-
-
 def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distribution statistics of usable (non-null, non-NaN) values per column.
 
@@ -273,15 +257,20 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         )
         for i, c in enumerate(columns)
     ]
-    quartiles = group_quantiles(_unpivot_numbers(df, columns), "value", ["column_name"], [0.25, 0.5, 0.75])
+    quartiles = group_quantiles(_counted_numbers(df, columns), "value", ["column_name"], [0.25, 0.5, 0.75], "n")
     q25, median, q75 = (F.col("quantiles")[i].alias(name) for i, name in enumerate(["q25", "median", "q75"]))
     return _rows_to_table(wide, rows).join(quartiles.select("column_name", "quantiles"), "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", q25, median, q75, "max", "n_zero", "n_negative", "skewness", "kurtosis")
 
 
+def _counted_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, n) for every usable numeric value of ``columns``."""
+    return counted_values(df, columns, "double").where(usable_number("value"))
+
+
 def profile_histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     """Equal-width bins between each column's min and max; the max falls in the last bin."""
-    long = _unpivot_numbers(df, columns)
+    long = _counted_numbers(df, columns)
     ranges = long.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     # One row per profiled column, so the range table is as small as the column list.
     with_range = long.join(F.broadcast(ranges), "column_name")
@@ -289,7 +278,7 @@ def profile_histogram(df: DataFrame, columns: list[str], bins: int = 10) -> Data
     binned = with_range.withColumn(
         "bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
     )
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy("column_name", "bin").agg(F.sum("n").alias("count"))
     grid = ranges.select("column_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     width = (F.col("hi") - F.col("lo")) / bins
     return (
@@ -306,7 +295,7 @@ def profile_histogram(df: DataFrame, columns: list[str], bins: int = 10) -> Data
 def profile_top_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent values per column (null is a value), ties by value."""
     total = _total(df)
-    counts = _unpivot_text(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = counted_values(df, columns).withColumnRenamed("n", "count")
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -329,13 +318,10 @@ def case_variants(df: DataFrame, columns: list[str]) -> DataFrame:
     Distinct spellings are counted first, so each normal form gathers only its
     handful of spellings, never its rows.
     """
-    spellings = (
-        _unpivot_text(df, columns).where(F.col("value").isNotNull())
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    )
+    spellings = counted_values(df, columns).where(F.col("value").isNotNull())
     return (
         spellings.groupBy("column_name", normal_form("value").alias("normal_form"))
-        .agg(F.sort_array(F.collect_list("value")).alias("variants"), F.sum("_n").alias("n_rows"))
+        .agg(F.sort_array(F.collect_list("value")).alias("variants"), F.sum("n").alias("n_rows"))
         .where(F.size("variants") >= 2)
     )
 
@@ -422,15 +408,16 @@ def categorical_association(df: DataFrame, columns: list[str]) -> DataFrame:
     identity already accounts for, so the r x c grid is never materialised.
     """
     pairs = _pairs(columns)
-    cells = df.select(
-        F.explode(F.array(*[
+    # Equal rows are counted first, so that each combination of values is paired once.
+    cells = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_n", F.explode(F.array(*[
             F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
                    F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                             F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y")))
             for a, b in pairs
         ])).alias("_c")
-    ).where(F.col("_c").isNotNull()).select("_c.*").groupBy("col_a", "col_b", "x", "y").agg(
-        F.count(F.lit(1)).alias("o")
+    ).where(F.col("_c").isNotNull()).select("_n", "_c.*").groupBy("col_a", "col_b", "x", "y").agg(
+        F.sum("_n").alias("o")
     )
     row_tot = cells.groupBy("col_a", "col_b", "x").agg(F.sum("o").alias("r_tot"))
     col_tot = cells.groupBy("col_a", "col_b", "y").agg(F.sum("o").alias("c_tot"))

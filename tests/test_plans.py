@@ -141,7 +141,7 @@ def test_rows_find_their_key_by_its_hash(spark):
     assert sorted((r.id, r.nb_rows) for r in found.collect()) == [(i, 2) for i in range(1, 5)]
 
 
-@pytest.mark.parametrize("name", ["profile_columns", "profile_alerts", "value_shapes"])
+@pytest.mark.parametrize("name", ["profile_columns", "profile_alerts", "value_shapes", "frequent_values"])
 def test_profiles_copy_no_row_per_column(spark, name):
     rows = spark.createDataFrame([("a1", 1.0), ("b2", None), ("a1", 1.0)], "t string, x double")
     found = {
