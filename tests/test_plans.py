@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import dedup, profile, sampling, unify
+from quarry.operators import audit, dedup, profile, sampling, unify
 from quarry.plans import resale
 from quarry.plans import resale_jobs as jobs
 from quarry.plans.refresh import refresh_version
@@ -163,3 +163,9 @@ def test_duplicated_rows_are_found_by_their_digest(spark):
     overview = profile.profile_overview(rows, ["id"])
     assert "xxhash64" in _plan(overview)
     assert overview.first().n_duplicate_rows == 2
+
+
+def test_digests_are_compared_as_bytes(spark):
+    digests = spark.createDataFrame([("00ff",), ("00ff",), ("ff00",), (None,)], "d string")
+    found = audit.distinct_digests(digests, "d")
+    assert "unhex" in _plan(found) and found.first()[0] == 3
