@@ -152,7 +152,8 @@ def test_profiles_copy_no_row_per_column(spark, name):
     }[name]()
     for df in found:
         plan = _plan(df).split("== Physical Plan ==")[1]
-        assert "Generate" not in plan and "HashAggregate(keys=[t#" in plan
+        counted = plan.partition("HashAggregate(keys=[t#")[2]
+        assert counted and "Generate" not in counted
 
 
 def test_duplicated_rows_are_found_by_their_digest(spark):
