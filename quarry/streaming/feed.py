@@ -26,7 +26,7 @@ from quarry.functions import usable_number
 from quarry.operators import dedup, outliers, validate
 from quarry.operators.validate import Domains, Rule, RuleSet
 from quarry.plans.resale import RESALE_RULES
-from quarry.sources.lake import HadoopFiles
+from quarry.sources.lake import ROWS_PER_FILE, HadoopFiles
 
 FEED_SCHEMA = StructType(
     [
@@ -76,7 +76,7 @@ class FeedJob:
         """The table ``name`` under the job's root, after adding what the stream ``rows`` holds since the last run."""
         path = f"{self.root}/{name}"
         (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{self.root}/{name}-progress")
-         .trigger(availableNow=True).start(path).awaitTermination())
+         .option("maxRecordsPerFile", ROWS_PER_FILE).trigger(availableNow=True).start(path).awaitTermination())
         if not HadoopFiles(self.spark).list_names(f"{path}/_spark_metadata"):
             return self.spark.createDataFrame([], rows.schema)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -187,3 +187,22 @@ def test_rows_are_not_sorted_by_partition_before_they_are_written(spark, scratch
     lake.write("zone", rows, ["k"], "f")
     assert open_files[0] > 0 and spark.conf.get(name) == before
     assert sorted(map(tuple, lake.read("zone").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_tasks_of_a_write_do_not_grow_with_the_tables_it_reads(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("quarry.sources.lake.ROWS_PER_FILE", 10)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    partitions, was_merged = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(merged)
+    lake = Lake(spark, scratch_dir)
+    lake.write("numbers", spark.range(0, 4000, 1, 1), [], "fp")  # 400 files
+    numbers = lake.read("numbers")
+    spark.conf.set(merged, "false")
+    try:
+        lake.write("read", numbers.withColumn("task", F.spark_partition_id()), [], "fp")
+        lake.write("shuffled", numbers.repartition("id").withColumn("task", F.spark_partition_id()), [], "fp")
+    finally:
+        spark.conf.set(merged, was_merged)
+    for zone in ("read", "shuffled"):
+        per_task = [r["count"] for r in lake.read(zone).groupBy("task").count().collect()]
+        assert sum(per_task) == 4000 and max(per_task) <= 150, zone
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions

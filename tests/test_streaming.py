@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.streaming import feed
 from quarry.streaming.feed import FEED_SCHEMA, FeedJob
 
@@ -43,6 +45,16 @@ def test_feed_jobs_survive_restart(spark, scratch_dir):
     assert counts == {"2017-01": (2, 2), "2017-02": (1, 0)}
 
 
+def test_message_files_have_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("quarry.streaming.feed.ROWS_PER_FILE", 10)
+    _domains(spark, scratch_dir + "/domains")
+    rows = [_msg(i, 0, "2017-01") for i in range(400)]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(scratch_dir + "/feed/part=1")
+    stored = FeedJob(spark, scratch_dir + "/feed", scratch_dir + "/domains", scratch_dir + "/jobs").received()
+    per_file = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 400 and max(per_file) <= 10
+
+
 def test_upsert_keeps_best_message_per_sale(spark, scratch_dir):
     feed_dir = scratch_dir + "/feed"
     dom = scratch_dir + "/domains"
